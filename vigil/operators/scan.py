@@ -57,17 +57,20 @@ def default_buckets(df: DataFrame) -> int:
 def with_order_buckets(df: DataFrame, order: str, buckets: int) -> DataFrame:
     """Add ``_scan_bucket``: a monotone bucket of ``order`` from global quantiles."""
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(order, probs, 1.0 / (4 * buckets)) if probs else []
+    src = "_scan_order_value"
+    value = F.col(order)
+    if dict(df.dtypes)[order].startswith("timestamp"):
+        value = F.unix_micros(value)
+    df = df.withColumn(src, value.cast("double"))
+    bounds = df.approxQuantile(src, probs, 1.0 / (4 * buckets)) if probs else []
     splits = [float("-inf")]
     for b in sorted(set(bounds)):
         if b > splits[-1]:
             splits.append(b)
     splits.append(float("inf"))
     if len(splits) < 3:
-        return df.withColumn(_BUCKET, F.lit(0.0))
-    src = "_scan_order_value"
-    out = Bucketizer(splits=splits, inputCol=src, outputCol=_BUCKET).transform(
-        df.withColumn(src, F.col(order).cast("double")))
+        return df.withColumn(_BUCKET, F.lit(0.0)).drop(src)
+    out = Bucketizer(splits=splits, inputCol=src, outputCol=_BUCKET).transform(df)
     return out.drop(src)
 
 

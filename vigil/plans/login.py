@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import login as L
 from vigil.functions import risk as R
+from vigil.functions.formatting import decimal_text
 from vigil.functions.timeutil import utc_format
 from vigil.operators.ordering import element_at_position
 from vigil.operators.scan import count_rows, prefix_scan
@@ -178,9 +179,25 @@ def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEE
         today = _attempts_today(attempts)
         joined = joined.join(today, joined["seq"] == today["a_seq"], "left").drop("a_seq")
 
+    joined = joined.withColumn(
+        "city_seen", F.coalesce(F.col("city_first_seq") < F.col("seq"), F.lit(False)))
+    if not all_rules:
+        joined = joined.withColumn("earlier_today", F.lit(None).cast("long"))
+    return apply_rules(joined, all_rules, min_timeslot_logins, daily_limit)
+
+
+def apply_rules(history: DataFrame, all_rules: bool = False, min_timeslot_logins: int = R.MIN_TIMESLOT_LOGINS,
+                daily_limit: int = R.DAILY_ATTEMPT_LIMIT) -> DataFrame:
+    """Flags from an attempt and its point-in-time history columns.
+
+    Expects ``n``, ``city_seen``, ``hist_features``, ``hist_devices``,
+    ``last_ts``/``last_lon``/``last_lat``, ``familiar_password``,
+    ``slot_counts`` and ``earlier_today`` beside the attempt's own fields.
+    Both the batch and the streaming report end here.
+    """
     has_history = F.col("n") > 0
     flags = {
-        "risk_area": has_history & (F.col("city_first_seq").isNull() | (F.col("city_first_seq") > F.col("seq"))),
+        "risk_area": has_history & ~F.col("city_seen"),
         "risk_inputfeature": has_history & R.typing_outlier(F.col("features"), F.col("hist_features")),
         "risk_similarity": has_history & ~F.coalesce(F.col("familiar_password"), F.lit(False)),
         "risk_speed": has_history & R.impossible_travel(F.col("ts"), F.col("lon"), F.col("lat"),
@@ -194,7 +211,7 @@ def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEE
     else:
         flags["risk_device"] = F.lit(False)
         flags["risk_total"] = F.lit(False)
-    return joined.withColumns(flags).select(*REPORT_COLUMNS)
+    return history.withColumns(flags).select(*REPORT_COLUMNS)
 
 
 def write_report_table(report: DataFrame, path: str) -> DataFrame:
@@ -227,7 +244,9 @@ def _slot_map(slot_rows: DataFrame) -> DataFrame:
     per_day = (slot_rows.groupBy(*KEY, "weekday")
                .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("hour", "cnt")))).alias("hours")))
     return (per_day.groupBy(*KEY)
-            .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("weekday", "hours")))).alias("slots")))
+            .agg(F.map_from_entries(F.array_sort(
+                F.collect_list(F.struct("weekday", "hours")),
+                lambda a, b: (a["weekday"] - b["weekday"]).cast("int"))).alias("slots")))
 
 
 def _profile_state(events: DataFrame, keep: int) -> DataFrame:
@@ -247,8 +266,9 @@ def _profile_state(events: DataFrame, keep: int) -> DataFrame:
                 .groupBy(*KEY)
                 .agg(F.count_if(F.col("seq") < F.coalesce(F.col("last_seq"), F.lit(-1))).alias("attempts"),
                      F.count_if(F.col("seq") > F.coalesce(F.col("last_seq"), F.lit(-1))).alias("pending")))
-    cities = succ.groupBy(*KEY, "city").agg().groupBy(*KEY).agg(F.array_sort(F.collect_list("city")).alias("cities"))
-    passwords = (succ.groupBy(*KEY, "password").agg().groupBy(*KEY)
+    cities = (succ.select(*KEY, "city").distinct().groupBy(*KEY)
+              .agg(F.array_sort(F.collect_list("city")).alias("cities")))
+    passwords = (succ.select(*KEY, "password").distinct().groupBy(*KEY)
                  .agg(F.array_sort(F.collect_list("password")).alias("passwords")))
     latest = Window.partitionBy(*KEY).orderBy(F.col("seq").desc())
     recent = (succ.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") <= keep)
@@ -289,7 +309,7 @@ def _merge_slots(old: str, new: str):
     empty = F.create_map().cast("map<int,map<int,bigint>>")
     merged = F.map_zip_with(F.coalesce(F.col(old), empty), F.coalesce(F.col(new), empty), add_hours)
     return F.when(F.col(old).isNull(), F.col(new)).when(F.col(new).isNull(), F.col(old)).otherwise(
-        F.map_from_entries(F.array_sort(F.map_entries(merged))))
+        F.map_from_entries(F.array_sort(F.map_entries(merged), lambda a, b: (a["key"] - b["key"]).cast("int"))))
 
 
 def merge_profile_state(state: DataFrame, later_events: DataFrame, keep: int = R.KEEP_LAST) -> DataFrame:
@@ -363,29 +383,27 @@ def login_profile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports
 
-def _shortest_double(c):
-    """Shortest decimal text that reads back as the same double, at least one fraction digit."""
-    text = c.cast("string")
-    return F.when(text.rlike(r"^-?\d+$"), F.concat(text, F.lit(".0"))).otherwise(text)
-
-
 def report_text(reports: DataFrame) -> DataFrame:
     """Reports as space-separated lines: ids, epoch ms, city, point, then the seven flags."""
-    point = F.concat(F.lit("GeoPoint{longitude="), _shortest_double(F.col("lon")),
-                     F.lit(", latitude="), _shortest_double(F.col("lat")), F.lit("}"))
+    point = F.concat(F.lit("GeoPoint{longitude="), decimal_text(F.col("lon")),
+                     F.lit(", latitude="), decimal_text(F.col("lat")), F.lit("}"))
     parts = [F.col("app"), F.col("username"), F.col("uuid"), F.unix_millis("ts").cast("string"),
              F.col("city"), point] + [F.col(f"risk_{f}").cast("string") for f in FLAG_ORDER]
     return reports.select("seq", F.concat_ws(" ", *parts).alias("line"))
 
 
-def report_json(reports: DataFrame) -> DataFrame:
-    """Reports as JSON documents with the report bean's field names (no password)."""
-    doc = F.struct(
+def report_json_column():
+    """The JSON document of a report row, with the report bean's field names (no password)."""
+    return F.to_json(F.struct(
         F.col("app").alias("appName"), F.col("username"), F.col("uuid"),
         F.unix_millis("ts").alias("time"), F.col("city"),
         F.struct(F.col("lon").alias("longitude"), F.col("lat").alias("latitude")).alias("geoPoint"),
-        F.struct(*[F.col(f"risk_{f}").alias(f.upper()) for f in FLAG_ORDER]).alias("risk"))
-    return reports.select("seq", F.to_json(doc).alias("json"))
+        F.struct(*[F.col(f"risk_{f}").alias(f.upper()) for f in FLAG_ORDER]).alias("risk")))
+
+
+def report_json(reports: DataFrame) -> DataFrame:
+    """Reports as JSON documents."""
+    return reports.select("seq", report_json_column().alias("json"))
 
 
 def login_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,15 +424,16 @@ def report_lookup(reports: DataFrame, requests: DataFrame, retention_ms: int = 5
     A report is retained from its attempt time for ``retention_ms``; among
     several, the one with the greatest seq answers.
     """
-    docs = reports.join(report_json(reports), "seq").select(
-        *KEY, "uuid", "seq", "ts", "json")
-    cond = ([requests[k] == docs[k] for k in KEY + ["uuid"]]
-            + [docs["ts"] <= requests["asked_at"],
-               requests["asked_at"] < docs["ts"] + F.make_dt_interval(secs=F.lit(retention_ms / 1000.0))])
-    hits = (requests.join(docs, cond, "left")
-            .groupBy(*[requests[k] for k in KEY + ["uuid"]], requests["asked_at"])
-            .agg(F.max_by(docs["json"], docs["seq"]).alias("report")))
-    return hits.select(*KEY, "uuid", "asked_at", "report")
+    ids = KEY + ["uuid"]
+    docs = reports.select(*[F.col(c).alias(f"_d_{c}") for c in ids], F.col("seq").alias("_d_seq"),
+                          F.col("ts").alias("_d_ts"), report_json_column().alias("_d_json"))
+    asks = requests.select(*ids, "asked_at")
+    retention = F.make_dt_interval(secs=F.lit(retention_ms / 1000.0))
+    cond = ([asks[c] == docs[f"_d_{c}"] for c in ids]
+            + [docs["_d_ts"] <= asks["asked_at"], asks["asked_at"] < docs["_d_ts"] + retention])
+    return (asks.join(docs, cond, "left")
+            .groupBy(*ids, "asked_at")
+            .agg(F.max_by("_d_json", "_d_seq").alias("report")))
 
 
 def daily_summary(reports: DataFrame) -> DataFrame:
