@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigil.operators.ordering import top_rows
+from vigil.session import ship_package
 
 
 def filter_suffix(df: DataFrame, column: str, suffixes: list[str]) -> DataFrame:
@@ -78,6 +79,7 @@ def partition_contents(df: DataFrame, item: str) -> DataFrame:
     Each partition is gathered inside its own task, so the list is bounded by
     the partition size that Spark already enforces; nothing is shuffled.
     """
+    ship_package(df.sparkSession)
     item_type = df.schema[item].dataType.simpleString()
     schema = f"partition int, rows long, items array<{item_type}>"
 
@@ -95,6 +97,7 @@ def partition_contents(df: DataFrame, item: str) -> DataFrame:
 def partition_map(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                   schema: StructType | str) -> DataFrame:
     """Apply a caller's iterator-to-iterator function to every partition (Arrow batches)."""
+    ship_package(df.sparkSession)
     return df.mapInPandas(fn, schema)
 
 
@@ -104,6 +107,8 @@ def partition_sink(df: DataFrame, open_writer: Callable[[int], object]) -> None:
     ``open_writer(partition_id)`` returns an object with ``write(row)`` and
     ``close()``; it is called once per partition on the executors.
     """
+    ship_package(df.sparkSession)
+
     def per_partition(rows):
         from pyspark import TaskContext
         writer = open_writer(TaskContext.get().partitionId())

@@ -155,3 +155,23 @@ def cumulative_visits(spark: SparkSession, data_dir: str) -> DataFrame:
                sum(visits) OVER (PARTITION BY id ORDER BY month
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS to_date
         FROM vigil_monthly_visits""")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+CHAT_TOKENS_SQL = """
+WITH t AS (SELECT seq, list_filter(regexp_split_to_array(text, '\\s+'), lambda x: length(x) > 0) AS toks
+           FROM chat_messages WHERE text IS NOT NULL)
+SELECT seq, CAST(i AS INTEGER) AS position, toks[i] AS word FROM t, range(1, len(toks) + 1) AS r(i)
+"""
+
+CUMULATIVE_VISITS_SQL = """
+WITH l AS (SELECT DISTINCT line_id, value FROM visit_lines),
+     f AS (SELECT regexp_split_to_array(trim(value), '\\s+') AS p FROM l),
+     v AS (SELECT TRY_CAST(p[2] AS BIGINT) AS id, try_strptime(p[3], '%Y/%-m/%-d') AS day,
+                  TRY_CAST(p[4] AS BIGINT) AS visits
+           FROM f WHERE len(p) >= 4 AND regexp_full_match(p[2], '[+-]?[0-9]+') AND regexp_full_match(p[4], '[+-]?[0-9]+')),
+     m AS (SELECT id, strftime(day, '%Y-%m') AS month, sum(visits)::BIGINT AS visits
+           FROM v WHERE id IS NOT NULL AND day IS NOT NULL AND visits IS NOT NULL GROUP BY 1, 2)
+SELECT id, month, visits, sum(visits) OVER (PARTITION BY id ORDER BY month)::BIGINT AS to_date FROM m
+"""

@@ -19,7 +19,7 @@ from vigil.operators.ordering import top_rows, with_positions
 from vigil.operators.relational import (partition_contents, partition_map, partition_sink,
                                         repartition_rows)
 from vigil.operators.scan import Scan, count_rows, prefix_scan
-from vigil.session import work_path
+from vigil.session import ship_package, work_path
 from vigil.sources.tables import load
 
 
@@ -411,8 +411,58 @@ def coupon_awards(orders_df: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("rule_seq").isNotNull().alias("has_rule"),
         A.to_cents(F.col("threshold")).alias("threshold_cents"),
         "coupon")
+    ship_package(orders_df.sparkSession)
     return prepared.groupBy("user_id", "category").applyInPandas(_award_coupons, COUPON_SCHEMA)
 
 
 def coupon_awards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coupon_awards(orders(spark, data_dir), load(spark, data_dir, "coupon_rules"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_AMOUNTS = "(SELECT DISTINCT * FROM shop_orders WHERE amount IS NOT NULL)"
+
+USER_AMOUNTS_MAP_FILTER_SQL = f"""
+SELECT user_id, coalesce(list(CAST(round(amount::DECIMAL(38,10) * 100) AS BIGINT) ORDER BY seq)
+       FILTER (WHERE round(amount::DECIMAL(38,10) * 100) >= 10000), []) AS cents
+FROM {_AMOUNTS} GROUP BY user_id
+"""
+
+USER_AMOUNTS_FOLD_SQL = f"""
+SELECT user_id, list_reduce(list_prepend(10.0, list(amount ORDER BY seq)), lambda a, b: a + b) AS folded,
+       string_agg(CAST(CAST(round(amount::DECIMAL(38,10) * 100) AS BIGINT) AS VARCHAR), ',' ORDER BY seq) AS joined
+FROM {_AMOUNTS} GROUP BY user_id
+"""
+
+USER_ORDERS_SORTED_SQL = f"""
+SELECT user_id, list({{'seq': seq, 'category': category, 'amount': amount}} ORDER BY amount DESC, seq) AS orders
+FROM {_AMOUNTS} GROUP BY user_id
+"""
+
+USER_AMOUNTS_CHUNKS_SQL = f"""
+WITH l AS (SELECT user_id, list(amount ORDER BY seq) AS a FROM {_AMOUNTS} GROUP BY user_id)
+SELECT user_id, list_transform(range(0, len(a), 3), lambda s: a[s + 1:s + 3]) AS chunks FROM l
+"""
+
+USER_DAILY_AMOUNTS_FLATTEN_SQL = f"""
+WITH d AS (SELECT user_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, list(amount ORDER BY seq) AS a
+           FROM {_AMOUNTS} GROUP BY 1, 2),
+     u AS (SELECT user_id, list(a ORDER BY day) AS days FROM d GROUP BY user_id)
+SELECT user_id, days, flatten(days) AS flat, CAST(len(days) AS INTEGER) AS n_days FROM u
+"""
+
+ORDER_RUNNING_CATEGORIES_SQL = """
+WITH o AS (SELECT DISTINCT seq, user_id, category FROM shop_orders WHERE category IS NOT NULL),
+     f AS (SELECT user_id, category, min(seq) AS first_seq FROM o GROUP BY 1, 2)
+SELECT o.seq, o.user_id, list(f.category ORDER BY f.first_seq) AS categories
+FROM o JOIN f ON f.user_id = o.user_id AND f.first_seq <= o.seq GROUP BY o.seq, o.user_id
+"""
+
+ORDER_RUNNING_HISTOGRAM_SQL = """
+WITH o AS (SELECT DISTINCT seq, user_id, category FROM shop_orders WHERE category IS NOT NULL),
+     c AS (SELECT a.seq, a.user_id, b.category, count(*) AS n
+           FROM o a JOIN o b ON a.user_id = b.user_id AND b.seq <= a.seq GROUP BY 1, 2, 3)
+SELECT seq, user_id, map(list(category ORDER BY category), list(n ORDER BY category)) AS histogram
+FROM c GROUP BY seq, user_id
+"""

@@ -11,6 +11,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from vigil.operators import analytic as W
+from vigil.session import ship_package
 from vigil.sources.tables import load
 
 
@@ -54,6 +55,7 @@ def average_of_parts(part_sum: pd.Series, part_count: pd.Series) -> float:
 
 def register_average(spark: SparkSession, name: str = "avg_of_parts") -> str:
     """Register the merging aggregate so SQL can call it by name."""
+    ship_package(spark)
     spark.udf.register(name, average_of_parts)
     return name
 

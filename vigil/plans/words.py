@@ -284,3 +284,90 @@ def word_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     side = work_path(spark, "word_too_late")
     late_side_output(rows).write.parquet(side)
     return spark.read.parquet(side)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_WORDS = "(SELECT DISTINCT * FROM word_stream)"
+
+
+def _window_sql(size_us: int) -> str:
+    return f"make_timestamp((epoch_us(arrived_at) // {size_us}) * {size_us})"
+
+
+WORD_SLIDING_COUNT_SQL = f"""
+WITH r AS (SELECT * FROM {_WORDS} WHERE word IS NOT NULL),
+     w AS (SELECT word, {_window_sql(5000000)} AS window_start FROM r
+           UNION ALL SELECT word, {_window_sql(5000000)} - INTERVAL 5 SECOND FROM r)
+SELECT word, window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS n FROM w GROUP BY 1, 2
+"""
+
+WORD_WINDOW_AGGREGATE_SQL = f"""
+SELECT word, {_window_sql(10000000)} AS window_start, count(*) AS n,
+       word || '{COUNT_SENTENCE}' || CAST(count(*) AS VARCHAR) AS result
+FROM {_WORDS} WHERE word IS NOT NULL GROUP BY 1, 2
+"""
+
+WORD_WINDOW_BOUNDS_SQL = f"""
+SELECT word, {_window_sql(10000000)} AS window_start, count(*) AS n,
+       strftime({_window_sql(10000000)}, '%Y-%m-%d %H:%M:%S') AS start_text,
+       strftime({_window_sql(10000000)} + INTERVAL 10 SECOND, '%Y-%m-%d %H:%M:%S') AS end_text
+FROM {_WORDS} WHERE word IS NOT NULL GROUP BY 1, 2
+"""
+
+WORD_WINDOW_CUMULATIVE_SQL = f"""
+WITH c AS (SELECT word, {_window_sql(10000000)} AS window_start, count(*) AS n
+           FROM {_WORDS} WHERE word IS NOT NULL GROUP BY 1, 2)
+SELECT word, window_start, n, sum(n) OVER (PARTITION BY word ORDER BY window_start)::BIGINT AS total FROM c
+"""
+
+WORD_SLIDING_ROWS_SQL = f"""
+WITH r AS (SELECT seq, word, {_window_sql(5000000)} AS s FROM {_WORDS})
+SELECT s AS window_start, s + INTERVAL 10 SECOND AS window_end, seq, word FROM r
+UNION ALL SELECT s - INTERVAL 5 SECOND, s + INTERVAL 5 SECOND, seq, word FROM r
+"""
+
+MICROBATCH_WORD_COUNT_SQL = f"""
+SELECT {_window_sql(2000000)} AS batch_start, word, count(*) AS n FROM {_WORDS} WHERE word IS NOT NULL GROUP BY 1, 2
+"""
+
+WORD_SESSION_COUNT_SQL = f"""
+WITH r AS (SELECT word, arrived_at FROM {_WORDS} WHERE word IS NOT NULL),
+     g AS (SELECT *, CASE WHEN lag(arrived_at) OVER (PARTITION BY word ORDER BY arrived_at) IS NULL
+                           OR arrived_at - lag(arrived_at) OVER (PARTITION BY word ORDER BY arrived_at)
+                              > INTERVAL 5 SECOND THEN 1 ELSE 0 END AS brk FROM r),
+     s AS (SELECT *, sum(brk) OVER (PARTITION BY word ORDER BY arrived_at ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT word, min(arrived_at) AS session_start, max(arrived_at) + INTERVAL 5 SECOND AS session_end, count(*) AS n
+FROM s GROUP BY word, sid
+"""
+
+WORD_TTL_COUNT_SQL = f"""
+WITH r AS (SELECT seq, word, arrived_at,
+                  lag(arrived_at) OVER (PARTITION BY word ORDER BY seq) AS prev FROM {_WORDS} WHERE word IS NOT NULL),
+     g AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(arrived_at) - epoch_us(prev) >= 10000000 THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY word ORDER BY seq ROWS UNBOUNDED PRECEDING) AS seg FROM r)
+SELECT seq, word, row_number() OVER (PARTITION BY word, seg ORDER BY seq) AS n FROM g
+"""
+
+WORD_WINDOW_EVICT_CONCAT_SQL = f"""
+SELECT {_window_sql(5000000)} AS window_start,
+       coalesce(string_agg(CASE WHEN NOT contains(word, 'a') THEN word END, '|' ORDER BY seq), '') AS value
+FROM {_WORDS} WHERE word IS NOT NULL GROUP BY 1
+"""
+
+_CLASSIFIED = f"""
+WITH r AS (SELECT seq, event_ms, word FROM {_WORDS} WHERE word IS NOT NULL),
+     c AS (SELECT *, max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS w,
+                  (event_ms // 5000) * 5000 AS start_ms FROM r),
+     k AS (SELECT *, CASE WHEN w IS NULL OR w < start_ms + 4999 THEN 'on_time'
+                          WHEN w < start_ms + 4999 + {{lateness}} THEN 'late' ELSE 'too_late' END AS status FROM c)
+"""
+
+WORD_EVENT_WINDOW_CONCAT_SQL = _CLASSIFIED.format(lateness=0) + """
+SELECT make_timestamp(start_ms * 1000) AS window_start, string_agg(word, '|' ORDER BY seq) AS value
+FROM k WHERE status = 'on_time' GROUP BY start_ms
+"""
+
+WORD_LATE_SIDE_OUTPUT_SQL = _CLASSIFIED.format(lateness=2000) + """
+SELECT seq, event_ms, word, make_timestamp(start_ms * 1000) AS window_start FROM k WHERE status = 'too_late'
+"""

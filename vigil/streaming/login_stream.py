@@ -27,7 +27,7 @@ from vigil.functions import login as L
 from vigil.functions import risk as R
 from vigil.functions.timeutil import utc_format
 from vigil.plans.login import KEY, REPORT_COLUMNS, apply_rules, report_text
-from vigil.session import work_path
+from vigil.session import ship_package, work_path
 from vigil.sources.tables import load
 from vigil.streaming.replay import Feeder, replay
 
@@ -110,6 +110,7 @@ def score_snapshots(snapshots: DataFrame, all_rules: bool = False) -> DataFrame:
 def risk_stream(lines: DataFrame, reports_path: str, text_path: str, rejects_path: str, checkpoint: str,
                 all_rules: bool = False):
     """Start the streaming report over a stream of ``login_log`` rows (seq, received_at, line)."""
+    ship_package(lines.sparkSession)
     converted = L.with_conversions(L.captured(lines))
     events = L.login_events(converted).withColumn("ts_ms", F.unix_millis("ts"))
     rejects = L.login_rejects(converted)

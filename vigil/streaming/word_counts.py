@@ -139,3 +139,20 @@ def word_batch_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = ["cumulative_word_count", "resumable_word_count", "state_lookup", "word_global_count",
            "word_account_stream_join", "word_batch_folders", "run_available"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+WORD_TOTALS_SQL = """
+SELECT word, count(*) AS n FROM (SELECT DISTINCT * FROM word_stream) WHERE word IS NOT NULL GROUP BY word
+"""
+
+WORD_ACCOUNT_STREAM_JOIN_SQL = """
+SELECT w.seq, w.word, w.user_id, a.app, a.username
+FROM (SELECT DISTINCT * FROM word_stream) w JOIN accounts a ON a.id = w.user_id
+"""
+
+WORD_BATCH_FOLDERS_SQL = """
+SELECT (epoch_ms(arrived_at) // 2000 + 1) * 2000 AS batch_ms, word
+FROM (SELECT DISTINCT * FROM word_stream) WHERE word IS NOT NULL
+"""
