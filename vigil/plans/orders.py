@@ -295,9 +295,10 @@ def user_daily_amounts_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its user's running average amount (nulls left out)."""
     rows = orders(spark, data_dir).where(F.col("amount").isNotNull()).select("seq", "user_id", "amount")
+    # Exact decimal sums make the two-level scan independent of summation order.
     scanned = prefix_scan(rows, ["user_id"], ["seq"],
-                          [Scan("_sum", "sum", F.col("amount")), count_rows("_cnt")])
-    return scanned.select("seq", "user_id", (F.col("_sum") / F.col("_cnt")).alias("avg_amount"))
+                          [Scan("_sum", "sum", F.col("amount").cast("decimal(38,10)")), count_rows("_cnt")])
+    return scanned.select("seq", "user_id", (F.col("_sum").cast("double") / F.col("_cnt")).alias("avg_amount"))
 
 
 ORDER_RUNNING_AVERAGE_SQL = """

@@ -153,6 +153,6 @@ FROM (SELECT DISTINCT * FROM word_stream) w JOIN accounts a ON a.id = w.user_id
 """
 
 WORD_BATCH_FOLDERS_SQL = """
-SELECT (epoch_ms(arrived_at) // 2000 + 1) * 2000 AS batch_ms, word
+SELECT (epoch_us(arrived_at) // 2000000 + 1) * 2000 AS batch_ms, word
 FROM (SELECT DISTINCT * FROM word_stream) WHERE word IS NOT NULL
 """
