@@ -372,7 +372,7 @@ COUPON_SCHEMA = ("seq bigint, user_id bigint, category string, amount double, st
                  "total double, shortfall double, coupon double")
 
 
-def _award_coupons(key, group: pd.DataFrame) -> pd.DataFrame:
+def _award_coupons(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
     """Sequential accrual for one (user, category) in whole cents, resetting after an award."""
     g = group.sort_values("seq", kind="stable")
     accrual = 0
