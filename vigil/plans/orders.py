@@ -372,26 +372,34 @@ COUPON_SCHEMA = ("seq bigint, user_id bigint, category string, amount double, st
                  "total double, shortfall double, coupon double")
 
 
-def _award_coupons(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-    """Sequential accrual for one (user, category) in whole cents, resetting after an award."""
-    g = group.sort_values("seq", kind="stable")
-    accrual = 0
-    status, total, shortfall, coupon = [], [], [], []
-    for cents, has_rule, threshold, value in zip(g["cents"].tolist(), g["has_rule"].tolist(),
-                                                 g["threshold_cents"].tolist(), g["coupon"].tolist()):
-        accrual += int(cents)
-        total.append(accrual / 100.0)
-        if not has_rule:
-            status.append("no_rule"), shortfall.append(None), coupon.append(None)
-        elif accrual >= int(threshold):
-            status.append("award"), shortfall.append(None), coupon.append(value)
-            accrual = 0
-        else:
-            status.append("short"), shortfall.append((int(threshold) - accrual) / 100.0), coupon.append(None)
-    return pd.DataFrame({"seq": g["seq"].values, "user_id": g["user_id"].values, "category": g["category"].values,
-                         "amount": g["amount"].values, "status": status, "total": total,
-                         "shortfall": pd.array(shortfall, dtype="Float64"),
-                         "coupon": pd.array(coupon, dtype="Float64")})
+def _award_coupons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sequential accrual in whole cents over one partition sorted by (user, category, seq).
+
+    A key's rows are contiguous, so the accrual is carried across Arrow
+    batches and reset at each new key or after an award; no key's rows are
+    ever held in memory together.
+    """
+    current, accrual = None, 0
+    for b in batches:
+        status, total, shortfall, coupon = [], [], [], []
+        for user, cat, cents, has_rule, threshold, value in zip(
+                b["user_id"].tolist(), b["category"].tolist(), b["cents"].tolist(), b["has_rule"].tolist(),
+                b["threshold_cents"].tolist(), b["coupon"].tolist()):
+            if (user, cat) != current:
+                current, accrual = (user, cat), 0
+            accrual += int(cents)
+            total.append(accrual / 100.0)
+            if not has_rule:
+                status.append("no_rule"), shortfall.append(None), coupon.append(None)
+            elif accrual >= int(threshold):
+                status.append("award"), shortfall.append(None), coupon.append(value)
+                accrual = 0
+            else:
+                status.append("short"), shortfall.append((int(threshold) - accrual) / 100.0), coupon.append(None)
+        yield pd.DataFrame({"seq": b["seq"], "user_id": b["user_id"], "category": b["category"],
+                            "amount": b["amount"], "status": status, "total": total,
+                            "shortfall": pd.array(shortfall, dtype="Float64"),
+                            "coupon": pd.array(coupon, dtype="Float64")})
 
 
 def coupon_awards(orders_df: DataFrame, rules: DataFrame) -> DataFrame:
@@ -399,8 +407,9 @@ def coupon_awards(orders_df: DataFrame, rules: DataFrame) -> DataFrame:
 
     The rule in force is attached as of each order (a rule applies to strictly
     later orders). Accrual is a sequential scan per (user, category) with a
-    reset after each award, which no associative aggregate expresses, so it
-    runs per key in ``applyInPandas``; keys are spread over all tasks.
+    reset after each award, which no associative aggregate expresses. Keys
+    are hash-partitioned, each partition is sorted by (key, seq), and one
+    ``mapInPandas`` call per partition streams through it.
     """
     rows = (orders_df.where(F.col("category").isNotNull() & F.col("amount").isNotNull())
             .select("seq", "user_id", "category", "amount"))
@@ -413,7 +422,8 @@ def coupon_awards(orders_df: DataFrame, rules: DataFrame) -> DataFrame:
         A.to_cents(F.col("threshold")).alias("threshold_cents"),
         "coupon")
     ship_package(orders_df.sparkSession)
-    return prepared.groupBy("user_id", "category").applyInPandas(_award_coupons, COUPON_SCHEMA)
+    ordered = prepared.repartition("user_id", "category").sortWithinPartitions("user_id", "category", "seq")
+    return ordered.mapInPandas(_award_coupons, COUPON_SCHEMA)
 
 
 def coupon_awards_job(spark: SparkSession, data_dir: str) -> DataFrame:
