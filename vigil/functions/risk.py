@@ -62,12 +62,23 @@ def char_signature(text: Column) -> Column:
     return F.array_join(F.array_sort(F.split(text, "")), "")
 
 
+def char_norm(counts: Column) -> Column:
+    """Euclidean length of a character-count map (a sum of small integers, so exact)."""
+    return F.sqrt(F.aggregate(F.map_values(counts), F.lit(0.0), lambda acc, v: acc + v * v))
+
+
+def count_dot(m1: Column, m2: Column) -> Column:
+    return F.aggregate(F.map_keys(m1), F.lit(0.0),
+                       lambda acc, k: acc + F.element_at(m1, k) * F.coalesce(F.try_element_at(m2, k), F.lit(0)))
+
+
+def cosine_of_counts(m1: Column, n1: Column, m2: Column, n2: Column) -> Column:
+    """Cosine of two count maps whose norms are already known."""
+    return count_dot(m1, m2) / (n1 * n2)
+
+
 def cosine(m1: Column, m2: Column) -> Column:
-    dot = F.aggregate(F.map_keys(m1), F.lit(0.0),
-                      lambda acc, k: acc + F.element_at(m1, k) * F.coalesce(F.try_element_at(m2, k), F.lit(0)))
-    n1 = F.sqrt(F.aggregate(F.map_values(m1), F.lit(0.0), lambda acc, v: acc + v * v))
-    n2 = F.sqrt(F.aggregate(F.map_values(m2), F.lit(0.0), lambda acc, v: acc + v * v))
-    return dot / (n1 * n2)
+    return cosine_of_counts(m1, char_norm(m1), m2, char_norm(m2))
 
 
 def great_circle_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:

@@ -112,19 +112,29 @@ def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> Dat
 
 
 def _password_similarity(attempts: DataFrame, successes: DataFrame) -> DataFrame:
-    """Per attempt with history: whether some earlier password has cosine above the threshold."""
+    """Per attempt with history: whether some earlier password has cosine above the threshold.
+
+    Anagrams have equal count vectors (cosine 1), so an earlier success with
+    the same sorted-character signature settles it by an equi-join. Only the
+    remaining attempts are compared with the user's other signatures, each
+    side's count map and norm computed once.
+    """
     sig = R.char_signature(F.col("password"))
     first_seen = (successes.select(*KEY, "seq", "password").withColumn("sig", sig)
                   .groupBy(*KEY, "sig")
                   .agg(F.min("seq").alias("first_seq"), F.min("password").alias("sample")))
     probes = attempts.where(F.col("n") > 0).select("seq", *KEY, "password").withColumn("sig", sig)
-    exact = (probes.join(first_seen, KEY + ["sig"], "left")
+    exact = (probes.join(first_seen.select(*KEY, "sig", "first_seq"), KEY + ["sig"], "left")
              .select("seq", *KEY, "password",
                      F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False)).alias("exact")))
-    others = first_seen.select(*KEY, F.col("first_seq"), F.col("sample"))
-    fuzzy = (exact.where(~F.col("exact")).join(others, KEY)
+    others = (first_seen.withColumn("s_counts", R.char_counts(F.col("sample")))
+              .select(*KEY, "first_seq", "s_counts", R.char_norm(F.col("s_counts")).alias("s_norm")))
+    open_probes = (exact.where(~F.col("exact")).withColumn("p_counts", R.char_counts(F.col("password")))
+                   .withColumn("p_norm", R.char_norm(F.col("p_counts"))))
+    fuzzy = (open_probes.join(others, KEY)
              .where(F.col("first_seq") < F.col("seq"))
-             .withColumn("cos", R.cosine(R.char_counts(F.col("password")), R.char_counts(F.col("sample"))))
+             .withColumn("cos", R.cosine_of_counts(F.col("p_counts"), F.col("p_norm"),
+                                                   F.col("s_counts"), F.col("s_norm")))
              .groupBy("seq").agg(F.max(F.col("cos") > R.SIMILARITY_THRESHOLD).alias("near")))
     return (exact.join(fuzzy, "seq", "left")
             .select(F.col("seq").alias("a_seq"),

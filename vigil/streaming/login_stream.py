@@ -16,6 +16,7 @@ profile table.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,7 +36,7 @@ SNAPSHOT_SCHEMA = (
     "seq long, app string, username string, uuid string, ts_ms long, city string, lon double, lat double, "
     "features array<double>, device string, password string, hour int, n long, city_seen boolean, "
     "hist_features array<array<double>>, hist_devices array<string>, last_ts_ms long, last_lon double, "
-    "last_lat double, hist_samples array<string>, slot_counts array<struct<slot_hour:int,cnt:long>>, "
+    "last_lat double, exact_password boolean, hist_counts array<map<string,bigint>>, slot_counts array<struct<slot_hour:int,cnt:long>>, "
     "earlier_today long")
 STATE_SCHEMA = "profile string"
 
@@ -65,7 +66,7 @@ def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -
                 profile["cities"].append(r.city)
             profile["recent"] = (profile["recent"] + [[r.device, features]])[-keep:]
             profile["last"] = [int(r.ts_ms), float(r.lon), float(r.lat)]
-            profile["sigs"].setdefault(_signature(r.password), r.password)
+            profile["sigs"].setdefault(_signature(r.password), dict(Counter(r.password)))
             slot = f"{int(r.weekday)}:{int(r.hour)}"
             profile["slots"][slot] = profile["slots"].get(slot, 0) + 1
         else:
@@ -84,7 +85,9 @@ def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -
                 "hist_features": [f for _, f in profile["recent"]],
                 "hist_devices": [d for d, _ in profile["recent"]],
                 "last_ts_ms": last[0], "last_lon": last[1], "last_lat": last[2],
-                "hist_samples": list(profile["sigs"].values()),
+                "exact_password": _signature(r.password) in profile["sigs"],
+                "hist_counts": ([] if _signature(r.password) in profile["sigs"]
+                                else list(profile["sigs"].values())),
                 "slot_counts": slot_counts, "earlier_today": earlier_today,
             })
         profile["max_seq"] = int(r.seq)
@@ -95,11 +98,12 @@ def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -
 
 def score_snapshots(snapshots: DataFrame, all_rules: bool = False) -> DataFrame:
     """Turn emitted history snapshots into report rows with the batch rule expressions."""
-    sig = R.char_signature(F.col("password"))
-    familiar = F.exists(F.coalesce(F.col("hist_samples"), F.array().cast("array<string>")),
-                        lambda s: (R.char_signature(s) == sig)
-                        | (R.cosine(R.char_counts(F.col("password")), R.char_counts(s)) > R.SIMILARITY_THRESHOLD))
-    history = snapshots.withColumns({
+    counts = R.char_counts(F.col("password"))
+    familiar = F.col("exact_password") | F.exists(
+        F.coalesce(F.col("hist_counts"), F.array().cast("array<map<string,bigint>>")),
+        lambda c: R.cosine_of_counts(F.col("_p_counts"), R.char_norm(F.col("_p_counts")), c, R.char_norm(c))
+        > R.SIMILARITY_THRESHOLD)
+    history = snapshots.withColumn("_p_counts", counts).withColumns({
         "ts": F.timestamp_millis("ts_ms"),
         "last_ts": F.timestamp_millis("last_ts_ms"),
         "familiar_password": familiar,
