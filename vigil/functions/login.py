@@ -84,38 +84,40 @@ LOGIN_COLUMNS = ["seq", "ts", "app", "kind", "username", "uuid", "password", "ci
                  "lon", "lat", "features", "device"]
 
 
-def login_events(converted: DataFrame) -> DataFrame:
-    """Accepted rows as typed login events, plus UTC calendar helpers.
+def event_columns() -> list:
+    """Typed event columns of converted rows, plus UTC calendar helpers.
 
     ``day`` is the UTC date, ``weekday`` the UTC weekday (1 = Sunday) and
     ``hour`` the UTC hour of the logged time.
     """
-    good = converted.where(F.col("reject_reason").isNull())
-    day = F.to_date(F.col("day_text"))
-    return good.select(
-        "seq", "ts",
+    day = F.when(F.col("ts").isNotNull(), F.to_date(F.col("day_text")))
+    return [
+        F.col("seq"), F.col("ts"),
         F.col("g_app").alias("app"),
         F.upper(F.col("g_kind")).alias("kind"),
         F.col("g_username").alias("username"),
         F.col("g_uuid").alias("uuid"),
         F.col("g_password").alias("password"),
         F.col("g_city").alias("city"),
-        "lon", "lat", "features",
+        F.col("lon"), F.col("lat"), F.col("features"),
         F.col("g_device").alias("device"),
         day.alias("day"),
         F.dayofweek(day).alias("weekday"),
-        "hour",
-    )
+        F.col("hour"),
+    ]
 
 
-def login_rejects(converted: DataFrame) -> DataFrame:
-    """Lines in the login format whose values cannot be converted.
+def redacted_line() -> Column:
+    """The raw line with its password group blanked out (rejected lines are read by people)."""
+    return F.replace(F.col("line"), F.concat(F.lit('"'), F.col("g_password"), F.lit('"')), F.lit('"***"'))
 
-    The line text is kept with its password group blanked out, since rejected
-    lines are often inspected by people.
-    """
+
+def login_events(converted: DataFrame) -> DataFrame:
+    """Accepted rows as typed login events."""
+    return converted.where(F.col("reject_reason").isNull()).select(*event_columns())
+
+
+def login_rejects(converted: DataFrame) -> DataFrame:
+    """Lines in the login format whose values cannot be converted, password blanked out."""
     bad = converted.where(F.col("reject_reason").isNotNull())
-    redacted = F.replace(F.col("line"), F.concat(F.lit('"'), F.col("g_password"), F.lit('"')),
-                         F.lit('"***"'))
-    return bad.select("seq", "received_at", F.col("reject_reason").alias("reason"),
-                      redacted.alias("line"))
+    return bad.select("seq", "received_at", F.col("reject_reason").alias("reason"), redacted_line().alias("line"))

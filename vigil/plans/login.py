@@ -26,7 +26,7 @@ from vigil.functions.formatting import decimal_text
 from vigil.functions.timeutil import utc_format
 from vigil.operators.ordering import element_at_position
 from vigil.operators.scan import count_rows, prefix_scan
-from vigil.session import shared_dir, work_path
+from vigil.session import work_path
 from vigil.sources.tables import load
 
 KEY = ["app", "username"]
@@ -36,10 +36,11 @@ REPORT_COLUMNS = ["seq", "app", "username", "uuid", "ts", "city", "lon", "lat",
 FLAG_ORDER = ["area", "device", "inputfeature", "similarity", "speed", "timeslot", "total"]
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Cut lineage by writing ``df`` once to the shared folder and reading it back."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # ---------------------------------------------------------------- parsing
@@ -59,28 +60,42 @@ def reject_login_log(log: DataFrame) -> DataFrame:
     return L.login_rejects(convert_log(log))
 
 
-def write_rejects(log: DataFrame, path: str) -> str:
-    reject_login_log(log).write.mode("errorifexists").parquet(path)
-    return path
+def parse_to_table(log: DataFrame, name: str = "login_parsed") -> DataFrame:
+    """Parse ``login_log`` once into a written table of events and rejects.
+
+    One regex pass per line feeds both outputs: accepted rows carry typed
+    event columns, rejected rows their reason and the redacted line.
+    """
+    converted = convert_log(log)
+    table = converted.select(*L.event_columns(), "received_at", "reject_reason",
+                             F.when(F.col("reject_reason").isNotNull(), L.redacted_line()).alias("reject_line"))
+    return materialized(table, name)
+
+
+def events_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reject_reason").isNull()).drop("received_at", "reject_reason", "reject_line")
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reject_reason").isNotNull()).select(
+        "seq", "received_at", F.col("reject_reason").alias("reason"), F.col("reject_line").alias("line"))
 
 
-def parsed_events(spark: SparkSession, data_dir: str, write_reject_table: bool = True) -> DataFrame:
-    """Parse ``login_log`` once, keep the rejects as a table, and reuse the events."""
-    log = load(spark, data_dir, "login_log")
-    if write_reject_table:
-        write_rejects(log, work_path(spark, "login_rejects"))
-    return checkpointed(parse_login_log(log))
+def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of ``login_log``, parsed once; the rejects stay in the same written table."""
+    return events_of(parse_to_table(load(spark, data_dir, "login_log")))
 
 
 def login_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted login lines as typed events; unconvertible lines go to a reject table."""
-    return parsed_events(spark, data_dir).select(*L.LOGIN_COLUMNS)
+    parsed = parse_to_table(load(spark, data_dir, "login_log"))
+    rejects_of(parsed).write.parquet(work_path(spark, "login_rejects"))
+    return events_of(parsed).select(*L.LOGIN_COLUMNS)
 
 
 def login_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with the login format whose time or numbers cannot be converted."""
-    path = write_rejects(load(spark, data_dir, "login_log"), work_path(spark, "login_rejects"))
-    return spark.read.parquet(path).select("seq", "received_at", "reason")
+    return rejects_of(parse_to_table(load(spark, data_dir, "login_log"))).select("seq", "received_at", "reason")
 
 
 # ---------------------------------------------------------------- scoring
@@ -172,7 +187,7 @@ def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEE
     remembered-device and too-many-attempts-today rules are on as well;
     otherwise those two flags are false.
     """
-    scanned = checkpointed(with_success_ordinals(events))
+    scanned = materialized(with_success_ordinals(events), "login_ordinals")
     successes = scanned.where(F.col("kind") == "SUCCESS")
     attempts = scanned.where(F.col("kind") == "EVALUATE")
 
@@ -307,7 +322,7 @@ def profiles(events: DataFrame, keep: int = R.KEEP_LAST) -> DataFrame:
 def login_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's profile from all successes; written as a (sensitive) table."""
     path = work_path(spark, "login_profiles")
-    profiles(parsed_events(spark, data_dir, write_reject_table=False)).write.parquet(path)
+    profiles(parsed_events(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path).select(*PROFILE_COLUMNS)
 
 
@@ -373,7 +388,7 @@ def merge_profile_state(state: DataFrame, later_events: DataFrame, keep: int = R
 
 def login_profile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the profile table from the first half of the log, then upsert the rest."""
-    events = parsed_events(spark, data_dir, write_reject_table=False)
+    events = parsed_events(spark, data_dir)
     seqs = events.select("seq")
     total = seqs.count()
     split_seq = None
