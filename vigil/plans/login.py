@@ -408,13 +408,18 @@ def login_profile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports
 
-def report_text(reports: DataFrame) -> DataFrame:
-    """Reports as space-separated lines: ids, epoch ms, city, point, then the seven flags."""
+def report_text_column():
+    """The report line: ids, epoch ms, city, point, then the seven flags in name order."""
     point = F.concat(F.lit("GeoPoint{longitude="), decimal_text(F.col("lon")),
                      F.lit(", latitude="), decimal_text(F.col("lat")), F.lit("}"))
     parts = [F.col("app"), F.col("username"), F.col("uuid"), F.unix_millis("ts").cast("string"),
              F.col("city"), point] + [F.col(f"risk_{f}").cast("string") for f in FLAG_ORDER]
-    return reports.select("seq", F.concat_ws(" ", *parts).alias("line"))
+    return F.concat_ws(" ", *parts)
+
+
+def report_text(reports: DataFrame) -> DataFrame:
+    """Reports as space-separated text lines, with their seq."""
+    return reports.select("seq", report_text_column().alias("line"))
 
 
 def report_json_column():

@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from vigil.functions import login as L
 from vigil.functions import risk as R
 from vigil.functions.timeutil import utc_format
-from vigil.plans.login import KEY, REPORT_COLUMNS, apply_rules, report_text
+from vigil.plans.login import KEY, REPORT_COLUMNS, apply_rules, report_text_column
 from vigil.session import ship_package, work_path
 from vigil.sources.tables import load
 from vigil.streaming.replay import Feeder, replay
@@ -126,13 +127,18 @@ def risk_stream(lines: DataFrame, reports_path: str, text_path: str, rejects_pat
         profile_snapshots, SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def write_reports(batch: DataFrame, batch_id: int) -> None:
-        reports = score_snapshots(batch, all_rules).withColumn("batch_id", F.lit(batch_id))
-        reports.write.mode("overwrite").parquet(f"{reports_path}/batch_id={batch_id}")
-        lines_out = (report_text(reports).join(reports.select("seq", "ts"), "seq")
-                     .select("line", utc_format(F.col("ts"), "yyyy-MM").alias("month"),
-                             F.lit(batch_id).alias("batch_id")))
-        (lines_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month", "batch_id").text(text_path))
+        # Two outputs come from one micro-batch: persist it so the stateful step runs once.
+        reports = score_snapshots(batch, all_rules).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            reports.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+                f"{reports_path}/batch_id={batch_id}")
+            lines_out = reports.select(report_text_column().alias("line"),
+                                       utc_format(F.col("ts"), "yyyy-MM").alias("month"),
+                                       F.lit(batch_id).alias("batch_id"))
+            (lines_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month", "batch_id").text(text_path))
+        finally:
+            reports.unpersist()
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
