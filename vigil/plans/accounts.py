@@ -23,7 +23,7 @@ def account_paged_search(spark: SparkSession, data_dir: str, column: str = "name
                          page: int = 1, size: int = 1000) -> DataFrame:
     """One page of accounts whose ``column`` contains ``value``, by id; no passwords."""
     page_rows = paged_search(accounts(spark, data_dir), column, value, page, size)
-    return page_rows.select("position", "id", "app", "username", "name")
+    return page_rows.select(F.col("position").cast("long"), "id", "app", "username", "name")
 
 
 ACCOUNT_PAGED_SEARCH_SQL = """
