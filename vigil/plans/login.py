@@ -25,7 +25,7 @@ from vigil.functions import risk as R
 from vigil.functions.formatting import decimal_text
 from vigil.functions.timeutil import utc_format
 from vigil.operators.ordering import element_at_position
-from vigil.operators.scan import count_rows, prefix_scan
+from vigil.operators.scan import Scan, count_rows, prefix_scan
 from vigil.session import work_path
 from vigil.sources.tables import load
 
@@ -112,15 +112,14 @@ def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> Dat
               .select(F.col("seq").alias("a_seq"), *KEY,
                       F.explode(F.sequence(F.greatest(F.col("n") - (keep - 1), F.lit(1)), F.col("n"))).alias("ord"),
                       "n"))
-    hist = successes.select(*KEY, F.col("n").alias("ord"), "device", "features",
+    hist = successes.select(*KEY, F.col("n").alias("ord"), "features",
                             F.col("ts").alias("h_ts"), F.col("lon").alias("h_lon"), F.col("lat").alias("h_lat"))
     rows = wanted.join(hist, KEY + ["ord"])
-    kept = F.array_sort(F.collect_list(F.struct("ord", "device", "features")))
+    kept = F.array_sort(F.collect_list(F.struct("ord", "features")))
     return (rows.groupBy("a_seq")
             .agg(kept.alias("kept"),
                  F.max_by(F.struct("h_ts", "h_lon", "h_lat"), F.col("ord")).alias("last"))
             .select("a_seq",
-                    F.transform("kept", lambda k: k["device"]).alias("hist_devices"),
                     F.transform("kept", lambda k: k["features"]).alias("hist_features"),
                     F.col("last.h_ts").alias("last_ts"), F.col("last.h_lon").alias("last_lon"),
                     F.col("last.h_lat").alias("last_lat")))
@@ -172,6 +171,21 @@ def _slot_counts(attempts: DataFrame, successes: DataFrame, min_logins: int) ->
             .agg(F.collect_list(F.struct("slot_hour", F.col("cnt").cast("long").alias("cnt"))).alias("slot_counts")))
 
 
+def _device_last_seen(attempts: DataFrame, successes: DataFrame) -> DataFrame:
+    """Per attempt: the ordinal of the latest earlier success from the same device (exact string).
+
+    The device is among the last ``keep`` history rows exactly when that
+    ordinal is above ``n - keep``, so device strings never travel with the
+    history window.
+    """
+    marks = successes.select(*KEY, "device", "seq", F.col("n").alias("ord"), F.lit(None).cast("long").alias("a_seq"))
+    probes = attempts.where(F.col("n") > 0).select(*KEY, "device", "seq", F.lit(None).cast("long").alias("ord"),
+                                                    F.col("seq").alias("a_seq"))
+    scanned = prefix_scan(marks.unionByName(probes), KEY + ["device"], ["seq"],
+                          [Scan("device_ord", "last", F.col("ord"))])
+    return scanned.where(F.col("a_seq").isNotNull()).select("a_seq", "device_ord")
+
+
 def _attempts_today(attempts: DataFrame) -> DataFrame:
     counted = prefix_scan(attempts.select("seq", *KEY, "day"), KEY + ["day"], ["seq"],
                           [count_rows("earlier_today", inclusive=False)])
@@ -202,20 +216,25 @@ def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEE
               .join(slots, base["seq"] == slots["a_seq"], "left").drop("a_seq"))
     if all_rules:
         today = _attempts_today(attempts)
-        joined = joined.join(today, joined["seq"] == today["a_seq"], "left").drop("a_seq")
+        devices = _device_last_seen(attempts, successes)
+        joined = (joined.join(today, joined["seq"] == today["a_seq"], "left").drop("a_seq")
+                  .join(devices, joined["seq"] == devices["a_seq"], "left").drop("a_seq"))
+    else:
+        joined = joined.withColumn("device_ord", F.lit(None).cast("long"))
 
     joined = joined.withColumn(
         "city_seen", F.coalesce(F.col("city_first_seq") < F.col("seq"), F.lit(False)))
     if not all_rules:
         joined = joined.withColumn("earlier_today", F.lit(None).cast("long"))
-    return apply_rules(joined, all_rules, min_timeslot_logins, daily_limit)
+    return apply_rules(joined, all_rules, min_timeslot_logins, daily_limit, keep)
 
 
 def apply_rules(history: DataFrame, all_rules: bool = False, min_timeslot_logins: int = R.MIN_TIMESLOT_LOGINS,
-                daily_limit: int = R.DAILY_ATTEMPT_LIMIT) -> DataFrame:
+                daily_limit: int = R.DAILY_ATTEMPT_LIMIT, keep: int = R.KEEP_LAST) -> DataFrame:
     """Flags from an attempt and its point-in-time history columns.
 
-    Expects ``n``, ``city_seen``, ``hist_features``, ``hist_devices``,
+    Expects ``n``, ``city_seen``, ``hist_features``, ``device_ord`` (latest
+    earlier success ordinal from the same device),
     ``last_ts``/``last_lon``/``last_lat``, ``familiar_password``,
     ``slot_counts`` and ``earlier_today`` beside the attempt's own fields.
     Both the batch and the streaming report end here.
@@ -230,8 +249,7 @@ def apply_rules(history: DataFrame, all_rules: bool = False, min_timeslot_logins
         "risk_timeslot": R.odd_timeslot(F.col("n"), F.col("hour"), F.col("slot_counts"), min_timeslot_logins),
     }
     if all_rules:
-        flags["risk_device"] = has_history & ~F.coalesce(
-            F.array_contains(F.col("hist_devices"), F.col("device")), F.lit(False))
+        flags["risk_device"] = has_history & ~F.coalesce(F.col("device_ord") > F.col("n") - keep, F.lit(False))
         flags["risk_total"] = F.coalesce(F.col("earlier_today") > daily_limit, F.lit(False))
     else:
         flags["risk_device"] = F.lit(False)

@@ -36,7 +36,7 @@ from vigil.streaming.replay import Feeder, replay
 SNAPSHOT_SCHEMA = (
     "seq long, app string, username string, uuid string, ts_ms long, city string, lon double, lat double, "
     "features array<double>, device string, password string, hour int, n long, city_seen boolean, "
-    "hist_features array<array<double>>, hist_devices array<string>, last_ts_ms long, last_lon double, "
+    "hist_features array<array<double>>, device_ord long, last_ts_ms long, last_lon double, "
     "last_lat double, exact_password boolean, hist_counts array<map<string,bigint>>, slot_counts array<struct<slot_hour:int,cnt:long>>, "
     "earlier_today long")
 STATE_SCHEMA = "profile string"
@@ -48,7 +48,7 @@ def _signature(password: str) -> str:
 
 def _new_profile() -> dict:
     return {"max_seq": None, "n": 0, "cities": [], "recent": [], "last": None, "sigs": {},
-            "slots": {}, "days": {}}
+            "slots": {}, "days": {}, "devices": {}}
 
 
 def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -65,7 +65,8 @@ def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -
             profile["n"] += 1
             if r.city not in profile["cities"]:
                 profile["cities"].append(r.city)
-            profile["recent"] = (profile["recent"] + [[r.device, features]])[-keep:]
+            profile["recent"] = (profile["recent"] + [features])[-keep:]
+            profile["devices"][r.device] = profile["n"]
             profile["last"] = [int(r.ts_ms), float(r.lon), float(r.lat)]
             profile["sigs"].setdefault(_signature(r.password), dict(Counter(r.password)))
             slot = f"{int(r.weekday)}:{int(r.hour)}"
@@ -83,8 +84,8 @@ def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -
                 "city": r.city, "lon": float(r.lon), "lat": float(r.lat), "features": features,
                 "device": r.device, "password": r.password, "hour": int(r.hour), "n": profile["n"],
                 "city_seen": r.city in profile["cities"],
-                "hist_features": [f for _, f in profile["recent"]],
-                "hist_devices": [d for d, _ in profile["recent"]],
+                "hist_features": list(profile["recent"]),
+                "device_ord": profile["devices"].get(r.device),
                 "last_ts_ms": last[0], "last_lon": last[1], "last_lat": last[2],
                 "exact_password": _signature(r.password) in profile["sigs"],
                 "hist_counts": ([] if _signature(r.password) in profile["sigs"]
