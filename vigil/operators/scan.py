@@ -54,35 +54,51 @@ def default_buckets(df: DataFrame) -> int:
     return max(8, 2 * shuffle_partitions(df.sparkSession))
 
 
-def with_order_buckets(df: DataFrame, order: str, buckets: int) -> DataFrame:
-    """Add ``_scan_bucket``: a monotone bucket of ``order`` from global quantiles."""
-    probs = [i / buckets for i in range(1, buckets)]
-    src = "_scan_order_value"
+def _order_value(df: DataFrame, order: str) -> Column:
     value = F.col(order)
     if dict(df.dtypes)[order].startswith("timestamp"):
         value = F.unix_micros(value)
-    df = df.withColumn(src, value.cast("double"))
-    bounds = df.approxQuantile(src, probs, 1.0 / (4 * buckets)) if probs else []
+    return value.cast("double")
+
+
+def order_splits(df: DataFrame, order: str, buckets: int) -> list[float]:
+    """Bucket split points of ``order`` from global quantiles (one distributed job).
+
+    Tables that share an order axis can reuse one list of splits.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    src = "_scan_order_value"
+    bounds = df.select(_order_value(df, order).alias(src)).approxQuantile(src, probs, 1.0 / (4 * buckets)) \
+        if probs else []
     splits = [float("-inf")]
     for b in sorted(set(bounds)):
         if b > splits[-1]:
             splits.append(b)
     splits.append(float("inf"))
+    return splits
+
+
+def with_order_buckets(df: DataFrame, order: str, buckets: int, splits: list[float] | None = None) -> DataFrame:
+    """Add ``_scan_bucket``: a monotone bucket of ``order`` from global quantiles."""
+    splits = splits or order_splits(df, order, buckets)
     if len(splits) < 3:
-        return df.withColumn(_BUCKET, F.lit(0.0)).drop(src)
-    out = Bucketizer(splits=splits, inputCol=src, outputCol=_BUCKET).transform(df)
+        return df.withColumn(_BUCKET, F.lit(0.0))
+    src = "_scan_order_value"
+    out = Bucketizer(splits=splits, inputCol=src, outputCol=_BUCKET).transform(
+        df.withColumn(src, _order_value(df, order)))
     return out.drop(src)
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, splits: list[float] | None = None) -> DataFrame:
     """Add one column per ``Scan``: its running value per ``keys`` in ``order``.
 
     ``order`` must be unique within a key (add tie-breakers otherwise); its
-    first column drives the bucketing.
+    first column drives the bucketing; ``splits`` from ``order_splits`` may be
+    passed to reuse the bounds of a table on the same order axis.
     """
     buckets = buckets or default_buckets(df)
-    data = with_order_buckets(df, order[0], buckets)
+    data = with_order_buckets(df, order[0], buckets, splits)
     part = [*keys, _BUCKET]
     ordered = Window.partitionBy(*part).orderBy(*order)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -25,7 +25,7 @@ from vigil.functions import risk as R
 from vigil.functions.formatting import decimal_text
 from vigil.functions.timeutil import utc_format
 from vigil.operators.ordering import element_at_position
-from vigil.operators.scan import Scan, count_rows, prefix_scan
+from vigil.operators.scan import Scan, count_rows, default_buckets, order_splits, prefix_scan
 from vigil.session import work_path
 from vigil.sources.tables import load
 
@@ -100,10 +100,10 @@ def login_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def with_success_ordinals(events: DataFrame) -> DataFrame:
+def with_success_ordinals(events: DataFrame, splits: list[float] | None = None) -> DataFrame:
     """Add ``n``: successes of the key up to this row (a success's own ordinal)."""
-    return prefix_scan(events, KEY, ["seq"],
-                       [count_rows("n", when=F.col("kind") == "SUCCESS")]).withColumn("n", F.col("n").cast("long"))
+    return prefix_scan(events, KEY, ["seq"], [count_rows("n", when=F.col("kind") == "SUCCESS")],
+                       splits=splits).withColumn("n", F.col("n").cast("long"))
 
 
 def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> DataFrame:
@@ -155,7 +155,8 @@ def _password_similarity(attempts: DataFrame, successes: DataFrame) -> DataFrame
                     (F.col("exact") | F.coalesce(F.col("near"), F.lit(False))).alias("familiar_password")))
 
 
-def _slot_counts(attempts: DataFrame, successes: DataFrame, min_logins: int) -> DataFrame:
+def _slot_counts(attempts: DataFrame, successes: DataFrame, min_logins: int,
+                 splits: list[float] | None = None) -> DataFrame:
     """Per attempt with n > min_logins: earlier success counts of each used hour on its weekday."""
     used = successes.select(*KEY, "weekday", F.col("hour").alias("slot_hour")).distinct()
     probes = (attempts.where(F.col("n") > min_logins)
@@ -165,13 +166,13 @@ def _slot_counts(attempts: DataFrame, successes: DataFrame, min_logins: int) ->
                              F.lit(None).cast("long").alias("a_seq"))
     both = marks.unionByName(probes.withColumn("seq", F.col("a_seq")))
     counted = prefix_scan(both, KEY + ["weekday", "slot_hour"], ["seq"],
-                          [count_rows("cnt", when=F.col("a_seq").isNull())])
+                          [count_rows("cnt", when=F.col("a_seq").isNull())], splits=splits)
     return (counted.where(F.col("a_seq").isNotNull())
             .groupBy("a_seq")
             .agg(F.collect_list(F.struct("slot_hour", F.col("cnt").cast("long").alias("cnt"))).alias("slot_counts")))
 
 
-def _device_last_seen(attempts: DataFrame, successes: DataFrame) -> DataFrame:
+def _device_last_seen(attempts: DataFrame, successes: DataFrame, splits: list[float] | None = None) -> DataFrame:
     """Per attempt: the ordinal of the latest earlier success from the same device (exact string).
 
     The device is among the last ``keep`` history rows exactly when that
@@ -182,13 +183,13 @@ def _device_last_seen(attempts: DataFrame, successes: DataFrame) -> DataFrame:
     probes = attempts.where(F.col("n") > 0).select(*KEY, "device", "seq", F.lit(None).cast("long").alias("ord"),
                                                     F.col("seq").alias("a_seq"))
     scanned = prefix_scan(marks.unionByName(probes), KEY + ["device"], ["seq"],
-                          [Scan("device_ord", "last", F.col("ord"))])
+                          [Scan("device_ord", "last", F.col("ord"))], splits=splits)
     return scanned.where(F.col("a_seq").isNotNull()).select("a_seq", "device_ord")
 
 
-def _attempts_today(attempts: DataFrame) -> DataFrame:
+def _attempts_today(attempts: DataFrame, splits: list[float] | None = None) -> DataFrame:
     counted = prefix_scan(attempts.select("seq", *KEY, "day"), KEY + ["day"], ["seq"],
-                          [count_rows("earlier_today", inclusive=False)])
+                          [count_rows("earlier_today", inclusive=False)], splits=splits)
     return counted.select(F.col("seq").alias("a_seq"), "earlier_today")
 
 
@@ -201,7 +202,8 @@ def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEE
     remembered-device and too-many-attempts-today rules are on as well;
     otherwise those two flags are false.
     """
-    scanned = materialized(with_success_ordinals(events), "login_ordinals")
+    splits = order_splits(events, "seq", default_buckets(events))
+    scanned = materialized(with_success_ordinals(events, splits), "login_ordinals")
     successes = scanned.where(F.col("kind") == "SUCCESS")
     attempts = scanned.where(F.col("kind") == "EVALUATE")
 
@@ -209,14 +211,14 @@ def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEE
     base = attempts.join(first_city, KEY + ["city"], "left")
     hist = _history_window(attempts, successes, keep)
     similar = _password_similarity(attempts, successes)
-    slots = _slot_counts(attempts, successes, min_timeslot_logins)
+    slots = _slot_counts(attempts, successes, min_timeslot_logins, splits)
 
     joined = (base.join(hist, base["seq"] == hist["a_seq"], "left").drop("a_seq")
               .join(similar, base["seq"] == similar["a_seq"], "left").drop("a_seq")
               .join(slots, base["seq"] == slots["a_seq"], "left").drop("a_seq"))
     if all_rules:
-        today = _attempts_today(attempts)
-        devices = _device_last_seen(attempts, successes)
+        today = _attempts_today(attempts, splits)
+        devices = _device_last_seen(attempts, successes, splits)
         joined = (joined.join(today, joined["seq"] == today["a_seq"], "left").drop("a_seq")
                   .join(devices, joined["seq"] == devices["a_seq"], "left").drop("a_seq"))
     else:
