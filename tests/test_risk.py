@@ -168,3 +168,19 @@ def test_daily_summary_matches_report(spark, small_dir):
         for f in five:
             assert s[f] == sum(r[f"risk_{f}"] for r in rows)
         assert s.flagged == sum(any(r[f"risk_{f}"] for f in five) for r in rows)
+
+
+def test_user_risk_summary_matches_report(spark, small_dir):
+    report = login.login_risk_report(spark, small_dir).collect()
+    got = {(r.app, r.username): r for r in login.user_risk_summary(spark.createDataFrame(report)).collect()}
+    groups = defaultdict(list)
+    for r in report:
+        groups[(r.app, r.username)].append(r)
+    assert set(got) == set(groups)
+    five = ["area", "inputfeature", "similarity", "speed", "timeslot"]
+    for key, rows in groups.items():
+        g = got[key]
+        flagged = sum(any(r[f"risk_{f}"] for f in five) for r in rows)
+        assert (g.attempts, g.flagged) == (len(rows), flagged)
+        assert g.first_attempt == min(r.ts for r in rows) and g.last_attempt == max(r.ts for r in rows)
+        assert abs(g.flagged_share - flagged / len(rows)) < 1e-12

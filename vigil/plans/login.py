@@ -502,3 +502,21 @@ def daily_summary(reports: DataFrame) -> DataFrame:
 
 def login_risk_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_summary(login_risk_report(spark, data_dir))
+
+
+def user_risk_summary(reports: DataFrame) -> DataFrame:
+    """Per user: attempts, attempts flagged by any of the five scored rules, counts per rule,
+    the flagged share, and the first and last attempt times."""
+    five = ["area", "inputfeature", "similarity", "speed", "timeslot"]
+    any_flag = F.lit(False)
+    for f in five:
+        any_flag = any_flag | F.col(f"risk_{f}")
+    summary = (reports.groupBy(*KEY)
+               .agg(F.count("*").alias("attempts"), F.count_if(any_flag).alias("flagged"),
+                    *[F.count_if(F.col(f"risk_{f}")).alias(f) for f in five],
+                    F.min("ts").alias("first_attempt"), F.max("ts").alias("last_attempt")))
+    return summary.withColumn("flagged_share", F.col("flagged") / F.col("attempts"))
+
+
+def login_user_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_risk_summary(login_risk_report(spark, data_dir))
