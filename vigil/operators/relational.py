@@ -21,6 +21,24 @@ def filter_suffix(df: DataFrame, column: str, suffixes: list[str]) -> DataFrame:
     return df.where(F.coalesce(cond, F.lit(False)))
 
 
+def filter_like(df: DataFrame, column: str, pattern: str) -> DataFrame:
+    """SQL ``LIKE`` filter (``%`` any run, ``_`` one character)."""
+    return df.where(F.col(column).like(pattern))
+
+
+def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Reorder, cast and check columns against a declared schema (fails on missing columns)."""
+    return df.to(schema)
+
+
+def reuse_result(df: DataFrame, checkpoint: bool = False) -> DataFrame:
+    """Compute once for several actions: cache in memory and disk, or cut lineage with a checkpoint."""
+    if checkpoint:
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def case_label(column: Column, mapping: dict, default: str) -> Column:
     """CASE on a code column; null and unlisted codes take the default."""
     expr = None
