@@ -223,3 +223,20 @@ def test_partition_jobs_keep_every_order(spark, small_dir):
     assert sorted(r.seq for r in orders.order_partition_map(spark, small_dir).collect()) == seqs
     assert sorted(r.seq for r in orders.order_partition_sink(spark, small_dir).collect()) == seqs
     assert json.dumps(len(seqs))
+
+
+def test_small_sources_and_filters(spark):
+    from vigil.operators.relational import conform_schema, filter_like, subtract_rows
+    from vigil.sources.files import collection_source, delimited_scan
+    # Made-up visit-style lines for the test, one with a non-numeric count.
+    lines = collection_source(spark, [("v1 7 2024/7/3 4",), ("v2  8\t2024/7/4 x",)], "value string", partitions=2)
+    parsed = delimited_scan(lines, {"tag": "string", "id": "bigint", "day": "string", "n": "bigint"})
+    assert sorted((r.id, r.n) for r in parsed.collect()) == [(7, 4), (8, None)]
+    names = spark.createDataFrame([("alpha",), ("beta",), (None,)], "name string")
+    assert [r.name for r in filter_like(names, "name", "%ph%").collect()] == ["alpha"]
+    conformed = conform_schema(spark.createDataFrame([(1, "x")], "b int, a string"),
+                               spark.createDataFrame([], "a string, b bigint").schema)
+    assert conformed.columns == ["a", "b"] and dict(conformed.dtypes)["b"] == "bigint"
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    b = spark.createDataFrame([(1, None)], "k int, v string")
+    assert [tuple(r) for r in subtract_rows(a, b).collect()] == [(2, "x")]
