@@ -240,3 +240,12 @@ def test_small_sources_and_filters(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
     b = spark.createDataFrame([(1, None)], "k int, v string")
     assert [tuple(r) for r in subtract_rows(a, b).collect()] == [(2, "x")]
+
+
+def test_keyed_state_streams_equal_batch(spark, folder):
+    from oracle import bag
+    from vigil.streaming import keyed_state
+    assert bag(keyed_state.word_running_count_stream(spark, folder).collect()) == \
+        bag(words.word_running_count(spark, folder).collect())
+    assert bag(keyed_state.word_ttl_count_stream(spark, folder).collect()) == \
+        bag(words.word_ttl_count(spark, folder).collect())
