@@ -249,3 +249,10 @@ def test_keyed_state_streams_equal_batch(spark, folder):
         bag(words.word_running_count(spark, folder).collect())
     assert bag(keyed_state.word_ttl_count_stream(spark, folder).collect()) == \
         bag(words.word_ttl_count(spark, folder).collect())
+
+
+def test_coupon_stream_equals_batch(spark, folder):
+    from oracle import bag
+    from vigil.streaming import coupons
+    assert bag(coupons.coupon_awards_stream(spark, folder).collect()) == \
+        bag(orders.coupon_awards_job(spark, folder).collect())

@@ -402,25 +402,30 @@ def _award_coupons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "coupon": pd.array(coupon, dtype="Float64")})
 
 
-def coupon_awards(orders_df: DataFrame, rules: DataFrame) -> DataFrame:
-    """Award a category's coupon when a user's accrued spend reaches the rule's threshold.
-
-    The rule in force is attached as of each order (a rule applies to strictly
-    later orders). Accrual is a sequential scan per (user, category) with a
-    reset after each award, which no associative aggregate expresses. Keys
-    are hash-partitioned, each partition is sorted by (key, seq), and one
-    ``mapInPandas`` call per partition streams through it.
-    """
+def attach_coupon_rules(orders_df: DataFrame, rules: DataFrame) -> DataFrame:
+    """Orders with a category and amount, in cents, with the rule in force attached as of each order."""
     rows = (orders_df.where(F.col("category").isNotNull() & F.col("amount").isNotNull())
             .select("seq", "user_id", "category", "amount"))
     with_rule = asof_join(rows, rules.select("seq", "category", "threshold", "coupon"),
                           "category", "seq", ["threshold", "coupon"])
-    prepared = with_rule.select(
+    return with_rule.select(
         "seq", "user_id", "category", "amount",
         A.to_cents(F.col("amount")).alias("cents"),
         F.col("rule_seq").isNotNull().alias("has_rule"),
         A.to_cents(F.col("threshold")).alias("threshold_cents"),
         "coupon")
+
+
+def coupon_awards(orders_df: DataFrame, rules: DataFrame) -> DataFrame:
+    """Award a category's coupon when a user's accrued spend reaches the rule's threshold.
+
+    The rule in force is attached as of each order (a rule applies to strictly
+    later orders). Accrual is a sequential scan per (user, category) with a
+    reset after each award, which no associative aggregate expresses. Keys
+    are hash-partitioned, each partition is sorted by (key, seq), and one
+    ``mapInPandas`` call per partition streams through it.
+    """
+    prepared = attach_coupon_rules(orders_df, rules)
     ship_package(orders_df.sparkSession)
     ordered = prepared.repartition("user_id", "category").sortWithinPartitions("user_id", "category", "seq")
     return ordered.mapInPandas(_award_coupons, COUPON_SCHEMA)
