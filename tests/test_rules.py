@@ -256,3 +256,11 @@ def test_coupon_stream_equals_batch(spark, folder):
     from vigil.streaming import coupons
     assert bag(coupons.coupon_awards_stream(spark, folder).collect()) == \
         bag(orders.coupon_awards_job(spark, folder).collect())
+
+
+@pytest.mark.parametrize("mode", ["latest_word", "word_list"])
+def test_masking_stream_equals_batch(spark, small_dir, mode):
+    from oracle import bag
+    from vigil.streaming import masking
+    batch = chat.mask_latest_word_job if mode == "latest_word" else chat.mask_word_list_job
+    assert bag(masking.masked_chat_stream(spark, small_dir, mode).collect()) == bag(batch(spark, small_dir).collect())
