@@ -138,8 +138,9 @@ def test_ttl_count_example(spark):
 def test_session_and_window_examples(spark, tmp_path):
     rows = spark.createDataFrame([(i, "w", s) for i, s in enumerate([0, 5, 11])], "seq long, word string, s long")
     rows = rows.withColumn("arrived_at", F.timestamp_seconds("s"))
-    sessions = rows.groupBy("word", F.session_window("arrived_at", "5 seconds").alias("s")).count()
-    assert sorted(r["count"] for r in sessions.collect()) == [1, 2]
+    sessions = words.session_counts(rows, 5).collect()
+    assert sorted(r.n for r in sessions) == [1, 2]
+    assert sorted(r.session_end.second for r in sessions) == [10, 16]
 
 
 def test_prefix_scan_equals_single_window_with_a_hot_key(spark):

@@ -133,12 +133,30 @@ def word_window_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
         "word", "window_start", "n", F.col("total").cast("long").alias("total"))
 
 
-def word_session_count(spark: SparkSession, data_dir: str, gap: str = "5 seconds") -> DataFrame:
-    """Rows per (word, activity session); a session closes after ``gap`` without the word."""
-    rows = word_rows(spark, data_dir)
-    return (rows.groupBy("word", F.session_window("arrived_at", gap).alias("s"))
-            .agg(F.count("*").alias("n"))
-            .select("word", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "n"))
+def session_counts(rows: DataFrame, gap_seconds: int = 5, key: str = "word", ts: str = "arrived_at") -> DataFrame:
+    """Rows per (key, activity session); a session closes after more than ``gap_seconds`` without the key.
+
+    Built from two prefix scans over (ts, seq) per key, so a word that is a
+    third of the stream is still split over many tasks: the previous row's
+    time marks session breaks, the running count of breaks numbers the
+    sessions, and a plain aggregation (with map-side partial aggregation)
+    sums them up.
+    """
+    marked = prefix_scan(rows.select("seq", key, ts), [key], [ts, "seq"],
+                         [Scan("_prev", "last", F.col(ts), inclusive=False)])
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev"))
+    breaks = marked.withColumn("_break", F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000))
+    numbered = prefix_scan(breaks, [key], [ts, "seq"], [count_rows("_session", when=F.col("_break"))])
+    return (numbered.groupBy(key, "_session")
+            .agg(F.min(ts).alias("session_start"),
+                 (F.max(ts) + F.make_dt_interval(secs=F.lit(float(gap_seconds)))).alias("session_end"),
+                 F.count("*").alias("n"))
+            .select(key, "session_start", "session_end", "n"))
+
+
+def word_session_count(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
+    """Rows per (word, activity session); a session closes after five seconds without that word."""
+    return session_counts(word_rows(spark, data_dir), gap_seconds)
 
 
 def word_sliding_rows(spark: SparkSession, data_dir: str) -> DataFrame:
