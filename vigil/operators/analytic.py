@@ -4,7 +4,8 @@ A window ``partitionBy(group).orderBy(value)`` sends a whole group to one
 task. When the ordering is on a value with ties (salaries, scores), the
 same answers come from the small table of distinct (group, value) pairs:
 aggregate first (partial aggregation absorbs hot groups), rank or sum that
-table, then join it back on (group, value).
+table, then join it back on (group, value). Row numbers inside a tie group
+come from a prefix count, so even one huge tie group is split over tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.operators.scan import count_rows, prefix_scan
+
 
 def _value_table(df: DataFrame, group: list[str], value: str) -> DataFrame:
     return (df.groupBy(*group, value)
@@ -48,9 +51,8 @@ def row_number_by_value(df: DataFrame, group: list[str], value: str, tie: str, n
     (group, value) tie group finishes it.
     """
     ranked = rank_by_value(df, group, value, "_rank")
-    within = Window.partitionBy(*group, value).orderBy(tie)
-    return (ranked.withColumn(name, (F.col("_rank") + F.row_number().over(within) - 1).cast("int"))
-            .drop("_rank"))
+    within = prefix_scan(ranked, [*group, value], [tie], [count_rows("_within")])
+    return within.withColumn(name, (F.col("_rank") + F.col("_within") - 1).cast("int")).drop("_rank", "_within")
 
 
 def running_total_by_value(df: DataFrame, group: list[str], value: str, name: str = "running") -> DataFrame:
@@ -77,8 +79,8 @@ def position_by_value(df: DataFrame, value: str, tie: str, name: str = "position
                       descending: bool = False) -> DataFrame:
     """Global 1-based position ordered by ``value`` (nulls first ascending, last descending), then ``tie``."""
     ranked = rank_by_value(df, [], value, "_rank", ascending=not descending)
-    within = Window.partitionBy(value).orderBy(tie)
-    return ranked.withColumn(name, (F.col("_rank") + F.row_number().over(within) - 1).cast("long")).drop("_rank")
+    within = prefix_scan(ranked, [value], [tie], [count_rows("_within")])
+    return within.withColumn(name, (F.col("_rank") + F.col("_within") - 1).cast("long")).drop("_rank", "_within")
 
 
 def running_over(df: DataFrame, group: list[str], order: Column, value: Column, name: str) -> DataFrame:
