@@ -265,3 +265,13 @@ def test_masking_stream_equals_batch(spark, small_dir, mode):
     from vigil.streaming import masking
     batch = chat.mask_latest_word_job if mode == "latest_word" else chat.mask_word_list_job
     assert bag(masking.masked_chat_stream(spark, small_dir, mode).collect()) == bag(batch(spark, small_dir).collect())
+
+
+def test_late_data_stream_equals_batch(spark, folder):
+    from oracle import bag
+    from vigil.streaming import late_data
+    classified = late_data.classified_stream(spark, folder)
+    assert bag(late_data.emissions_of(classified).collect()) == bag(words.word_late_window_emissions(spark, folder).collect())
+    side = classified.where("status = 'too_late'").select("seq", "event_ms", "word", "window_start")
+    assert bag(side.collect()) == bag(words.late_side_output(
+        words.word_rows(spark, folder).select("seq", "event_ms", "word")).collect())

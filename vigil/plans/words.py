@@ -226,14 +226,18 @@ FROM (SELECT DISTINCT * FROM word_stream) WHERE word IS NOT NULL
 
 
 def classify_lateness(rows: DataFrame, size_ms: int = LATE_WINDOW_MS, delay_ms: int = WATERMARK_DELAY_MS,
-                      lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
+                      lateness_ms: int = ALLOWED_LATENESS_MS, carried_max_ms: int | None = None) -> DataFrame:
     """Add ``window_start`` and ``status`` (on_time, late, too_late) to event rows.
 
     W is the greatest event time of all earlier rows (by seq) less the delay,
     E the end of the row's window less 1 ms. A row is on time if it is the
     first or W < E, late if E <= W < E + lateness, and too late otherwise.
+    ``carried_max_ms`` is the greatest event time of rows seen before these
+    (used when rows arrive in batches).
     """
     scanned = prefix_scan(rows, [], ["seq"], [Scan("_w", "max", F.col("event_ms"), inclusive=False)])
+    if carried_max_ms is not None:
+        scanned = scanned.withColumn("_w", F.greatest(F.col("_w"), F.lit(carried_max_ms)))
     start_ms = F.floor(F.col("event_ms") / size_ms).cast("long") * size_ms
     w = F.col("_w") - delay_ms
     e = F.col("_start_ms") + (size_ms - 1)
@@ -246,6 +250,24 @@ def classify_lateness(rows: DataFrame, size_ms: int = LATE_WINDOW_MS, delay_ms:
             .drop("_w", "_start_ms"))
 
 
+def emissions_of(classified: DataFrame) -> DataFrame:
+    """Window emissions from rows already classified by ``classify_lateness``."""
+    per_window = (classified.where(F.col("status") != "too_late")
+                  .groupBy("window_start")
+                  .agg(F.array_sort(F.collect_list(F.struct("seq", "word", (F.col("status") == "late").alias("late"))))
+                       .alias("items")))
+    items = F.col("items")
+    on_time = F.filter(items, lambda x: ~x["late"])
+    first = F.when(F.size(on_time) > 0,
+                   F.array(F.array_join(F.transform(on_time, lambda x: x["word"]), "|"))).otherwise(
+        F.array().cast("array<string>"))
+    again = F.transform(F.filter(items, lambda x: x["late"]),
+                        lambda late: F.array_join(F.transform(F.filter(items, lambda x: x["seq"] <= late["seq"]),
+                                                              lambda x: x["word"]), "|"))
+    return (per_window.select("window_start", F.posexplode(F.concat(first, again)).alias("pos", "value"))
+            .select("window_start", (F.col("pos") + 1).cast("int").alias("emission"), "value"))
+
+
 def event_window_concat(rows: DataFrame, size_ms: int = LATE_WINDOW_MS,
                         delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Windows of on-time rows, words joined in seq order; rows past the watermark are dropped."""
@@ -266,21 +288,7 @@ def late_window_emissions(rows: DataFrame, size_ms: int = LATE_WINDOW_MS, delay_
     late row. (On-time rows always precede late rows of their window in seq,
     since the watermark never goes back.)
     """
-    classified = classify_lateness(rows, size_ms, delay_ms, lateness_ms)
-    per_window = (classified.where(F.col("status") != "too_late")
-                  .groupBy("window_start")
-                  .agg(F.array_sort(F.collect_list(F.struct("seq", "word", (F.col("status") == "late").alias("late"))))
-                       .alias("items")))
-    items = F.col("items")
-    on_time = F.filter(items, lambda x: ~x["late"])
-    first = F.when(F.size(on_time) > 0,
-                   F.array(F.array_join(F.transform(on_time, lambda x: x["word"]), "|"))).otherwise(
-        F.array().cast("array<string>"))
-    again = F.transform(F.filter(items, lambda x: x["late"]),
-                        lambda late: F.array_join(F.transform(F.filter(items, lambda x: x["seq"] <= late["seq"]),
-                                                              lambda x: x["word"]), "|"))
-    return (per_window.select("window_start", F.posexplode(F.concat(first, again)).alias("pos", "value"))
-            .select("window_start", (F.col("pos") + 1).cast("int").alias("emission"), "value"))
+    return emissions_of(classify_lateness(rows, size_ms, delay_ms, lateness_ms))
 
 
 def late_side_output(rows: DataFrame, size_ms: int = LATE_WINDOW_MS, delay_ms: int = WATERMARK_DELAY_MS,
