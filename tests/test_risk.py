@@ -184,3 +184,35 @@ def test_user_risk_summary_matches_report(spark, small_dir):
         assert (g.attempts, g.flagged) == (len(rows), flagged)
         assert g.first_attempt == min(r.ts for r in rows) and g.last_attempt == max(r.ts for r in rows)
         assert abs(g.flagged_share - flagged / len(rows)) < 1e-12
+
+
+def test_random_events_match_model(spark):
+    # Made-up login events for the test: few users, cities and devices, so history, ties,
+    # zero time gaps, identical points and anagram passwords all occur often.
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    cities = [("bj", 116.4, 39.9), ("sh", 121.47, 31.23), ("gz", 113.26, 23.13), ("bj", 116.4, 39.9)]
+    base = dt.datetime(2026, 3, 1)
+    rows = []
+    for seq in range(1, 1500):
+        user = rng.choice(["u0", "u0", "u0", "u1", "u2"])
+        city, lon, lat = rng.choice(cities)
+        pw = "".join(rng.sample("abc123xy", 8)) if rng.random() < 0.8 else rng.choice(["zzzz1111", "abc123xx"])
+        ts = base + dt.timedelta(hours=rng.randint(0, 24 * 20), seconds=rng.choice([0, 0, 5, 1800]))
+        day = ts.date()
+        rows.append((seq, ts, "App", rng.choice(["EVALUATE", "SUCCESS"]), user, "u" * 32, pw, city, lon, lat,
+                     [float(rng.randint(1, 5)) for _ in range(3)], rng.choice(["d1", "d2", "d3"]),
+                     day, (day.isoweekday() % 7) + 1, ts.hour))
+    schema = ("seq long, ts timestamp, app string, kind string, username string, uuid string, password string, "
+              "city string, lon double, lat double, features array<double>, device string, day date, "
+              "weekday int, hour int")
+    events = spark.createDataFrame(rows, schema)
+    for all_rules in (False, True):
+        expected = risk_model.score([r.asDict() for r in events.collect()], all_rules)
+        got = {r.seq: r for r in login.score_attempts(events, all_rules=all_rules).collect()}
+        for seq, flags in expected.items():
+            for name, value in flags.items():
+                if value is not None:
+                    assert got[seq][f"risk_{name}"] == value, (seq, name, all_rules)
