@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.session import work_path
 from vigil.sources.tables import load
-from vigil.streaming.replay import Feeder, replay, run_available
+from vigil.streaming.replay import Feeder, replay
 
 DEDUP_DELAY = "1 day"
 
@@ -138,7 +138,7 @@ def word_batch_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["cumulative_word_count", "resumable_word_count", "state_lookup", "word_global_count",
-           "word_account_stream_join", "word_batch_folders", "run_available"]
+           "word_account_stream_join", "word_batch_folders"]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
