@@ -372,34 +372,48 @@ COUPON_SCHEMA = ("seq bigint, user_id bigint, category string, amount double, st
                  "total double, shortfall double, coupon double")
 
 
+def accrue(accrual: int, cents: int, has_rule: bool, threshold_cents, coupon):
+    """One order's step of the coupon accrual, in whole cents.
+
+    Returns the new accrual and the order's (status, total, shortfall, coupon).
+    The accrual always grows by the order; with a rule, reaching the
+    threshold awards the coupon and resets the accrual to zero.
+    """
+    accrual += int(cents)
+    total = accrual / 100.0
+    if not has_rule:
+        return accrual, ("no_rule", total, None, None)
+    if accrual >= int(threshold_cents):
+        return 0, ("award", total, None, coupon)
+    return accrual, ("short", total, (int(threshold_cents) - accrual) / 100.0, None)
+
+
+def award_frame(b: pd.DataFrame, results: list) -> pd.DataFrame:
+    status, total, shortfall, coupon = (list(x) for x in zip(*results)) if results else ([], [], [], [])
+    return pd.DataFrame({"seq": b["seq"].values, "user_id": b["user_id"].values, "category": b["category"].values,
+                         "amount": b["amount"].values, "status": status, "total": total,
+                         "shortfall": pd.array(shortfall, dtype="Float64"),
+                         "coupon": pd.array(coupon, dtype="Float64")})
+
+
 def _award_coupons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sequential accrual in whole cents over one partition sorted by (user, category, seq).
+    """Sequential accrual over one partition sorted by (user, category, seq).
 
     A key's rows are contiguous, so the accrual is carried across Arrow
-    batches and reset at each new key or after an award; no key's rows are
-    ever held in memory together.
+    batches and reset at each new key; no key's rows are ever held in memory
+    together.
     """
     current, accrual = None, 0
     for b in batches:
-        status, total, shortfall, coupon = [], [], [], []
+        results = []
         for user, cat, cents, has_rule, threshold, value in zip(
                 b["user_id"].tolist(), b["category"].tolist(), b["cents"].tolist(), b["has_rule"].tolist(),
                 b["threshold_cents"].tolist(), b["coupon"].tolist()):
             if (user, cat) != current:
                 current, accrual = (user, cat), 0
-            accrual += int(cents)
-            total.append(accrual / 100.0)
-            if not has_rule:
-                status.append("no_rule"), shortfall.append(None), coupon.append(None)
-            elif accrual >= int(threshold):
-                status.append("award"), shortfall.append(None), coupon.append(value)
-                accrual = 0
-            else:
-                status.append("short"), shortfall.append((int(threshold) - accrual) / 100.0), coupon.append(None)
-        yield pd.DataFrame({"seq": b["seq"], "user_id": b["user_id"], "category": b["category"],
-                            "amount": b["amount"], "status": status, "total": total,
-                            "shortfall": pd.array(shortfall, dtype="Float64"),
-                            "coupon": pd.array(coupon, dtype="Float64")})
+            accrual, result = accrue(accrual, cents, has_rule, threshold, value)
+            results.append(result)
+        yield award_frame(b, results)
 
 
 def attach_coupon_rules(orders_df: DataFrame, rules: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vigil.plans.orders import COUPON_SCHEMA, attach_coupon_rules
+from vigil.plans.orders import COUPON_SCHEMA, award_frame, accrue, attach_coupon_rules
 from vigil.session import ship_package, work_path
 from vigil.sources.tables import load, read_table
 from vigil.streaming.replay import Feeder, replay
@@ -30,25 +30,15 @@ def _accrue(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
     if max_seq is not None:
         rows = rows[rows["seq"] > max_seq]
-    status, total, shortfall, coupon = [], [], [], []
+    results = []
     for cents, has_rule, threshold, value in zip(rows["cents"].tolist(), rows["has_rule"].tolist(),
                                                  rows["threshold_cents"].tolist(), rows["coupon"].tolist()):
-        accrual += int(cents)
-        total.append(accrual / 100.0)
-        if not has_rule:
-            status.append("no_rule"), shortfall.append(None), coupon.append(None)
-        elif accrual >= int(threshold):
-            status.append("award"), shortfall.append(None), coupon.append(value)
-            accrual = 0
-        else:
-            status.append("short"), shortfall.append((int(threshold) - accrual) / 100.0), coupon.append(None)
+        accrual, result = accrue(accrual, cents, has_rule, threshold, value)
+        results.append(result)
     if len(rows):
         max_seq = int(rows["seq"].iloc[-1])
     state.update((accrual, max_seq))
-    yield pd.DataFrame({"seq": rows["seq"], "user_id": rows["user_id"], "category": rows["category"],
-                        "amount": rows["amount"], "status": status, "total": total,
-                        "shortfall": pd.array(shortfall, dtype="Float64"),
-                        "coupon": pd.array(coupon, dtype="Float64")})
+    yield award_frame(rows, results)
 
 
 def start_rule_attachment(orders_stream: DataFrame, read_rules: Callable[[], DataFrame], staged: str, checkpoint: str):
