@@ -4,9 +4,10 @@ Lines are parsed with the batch parser's expressions, grouped by user, and
 run through ``applyInPandasWithState``. The per-user state is the profile
 (successes, cities, last ten successes, password samples, slot counts, the
 last success point, attempts per day). For every attempt the state function
-emits a snapshot of that history; the flags are then computed in
-``foreachBatch`` by the same ``apply_rules`` expressions as the batch report,
-so both forms give identical values. Reports go to a table and, as text
+emits a snapshot of that history (and decides password familiarity, whose
+arithmetic is exact up to one correctly rounded division); the flags are then
+computed in ``foreachBatch`` by the same ``apply_rules`` expressions as the
+batch report, so both forms give identical values. Reports go to a table and, as text
 lines, to one folder per attempt month; unconvertible lines go to a reject
 table. Every write is keyed by batch id, so a retried batch replaces its own
 output. The state holds password samples and is sensitive, like the
@@ -16,9 +17,11 @@ profile table.
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +40,7 @@ SNAPSHOT_SCHEMA = (
     "seq long, app string, username string, uuid string, ts_ms long, city string, lon double, lat double, "
     "features array<double>, device string, password string, hour int, n long, city_seen boolean, "
     "hist_features array<array<double>>, device_ord long, last_ts_ms long, last_lon double, "
-    "last_lat double, exact_password boolean, hist_counts array<map<string,bigint>>, slot_counts array<struct<slot_hour:int,cnt:long>>, "
+    "last_lat double, familiar_password boolean, slot_counts array<struct<slot_hour:int,cnt:long>>, "
     "earlier_today long")
 STATE_SCHEMA = "profile string"
 
@@ -46,14 +49,61 @@ def _signature(password: str) -> str:
     return "".join(sorted(password))
 
 
+class SignatureIndex:
+    """The distinct password signatures of a user's successes, as integer count rows.
+
+    ``familiar`` is true when a kept password is an anagram of the given one
+    or has count-vector cosine above the threshold. Counts are integers, so
+    dot products and squared norms are exact; the one sqrt, multiply and
+    divide are correctly rounded, which makes the answer bit-identical to the
+    batch rule's Spark expression.
+    """
+
+    def __init__(self, saved: dict | None = None):
+        saved = saved or {"alphabet": "", "rows": {}}
+        self.alphabet = saved["alphabet"]
+        self.rows = saved["rows"]
+        self._matrix = None
+
+    def to_json(self) -> dict:
+        return {"alphabet": self.alphabet, "rows": self.rows}
+
+    def add(self, password: str) -> None:
+        sig = _signature(password)
+        if sig in self.rows:
+            return
+        for ch in sorted(set(password) - set(self.alphabet)):
+            self.alphabet += ch
+        counts = Counter(password)
+        self.rows[sig] = [counts.get(ch, 0) for ch in self.alphabet]
+        self._matrix = None
+
+    def familiar(self, password: str) -> bool:
+        if _signature(password) in self.rows:
+            return True
+        if not self.rows:
+            return False
+        if self._matrix is None:
+            width = len(self.alphabet)
+            self._matrix = np.array([r + [0] * (width - len(r)) for r in self.rows.values()], dtype=np.int64)
+            self._norms = np.sqrt((self._matrix * self._matrix).sum(axis=1).astype(np.float64))
+        counts = Counter(password)
+        vector = np.array([counts.get(ch, 0) for ch in self.alphabet], dtype=np.int64)
+        own = math.sqrt(float(sum(v * v for v in counts.values())))
+        cos = (self._matrix @ vector).astype(np.float64) / (own * self._norms)
+        return bool((cos > R.SIMILARITY_THRESHOLD).any())
+
+
 def _new_profile() -> dict:
-    return {"max_seq": None, "n": 0, "cities": [], "recent": [], "last": None, "sigs": {},
+    return {"max_seq": None, "n": 0, "cities": [], "recent": [], "last": None, "sigs": None,
             "slots": {}, "days": {}, "devices": {}}
 
 
 def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Walk one user's new rows in seq order; emit each attempt with its history so far."""
     profile = json.loads(state.get[0]) if state.exists else _new_profile()
+    cities = set(profile["cities"])
+    signatures = SignatureIndex(profile["sigs"])
     rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
     if profile["max_seq"] is not None:
         rows = rows[rows["seq"] > profile["max_seq"]]
@@ -63,36 +113,34 @@ def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -
         features = [float(x) for x in r.features]
         if r.kind == "SUCCESS":
             profile["n"] += 1
-            if r.city not in profile["cities"]:
-                profile["cities"].append(r.city)
+            cities.add(r.city)
             profile["recent"] = (profile["recent"] + [features])[-keep:]
             profile["devices"][r.device] = profile["n"]
             profile["last"] = [int(r.ts_ms), float(r.lon), float(r.lat)]
-            profile["sigs"].setdefault(_signature(r.password), dict(Counter(r.password)))
-            slot = f"{int(r.weekday)}:{int(r.hour)}"
-            profile["slots"][slot] = profile["slots"].get(slot, 0) + 1
+            signatures.add(r.password)
+            hours = profile["slots"].setdefault(str(int(r.weekday)), {})
+            hours[str(int(r.hour))] = hours.get(str(int(r.hour)), 0) + 1
         else:
             day = str(r.day)
             earlier_today = profile["days"].get(day, 0)
             profile["days"][day] = earlier_today + 1
             last = profile["last"] or [None, None, None]
-            weekday = int(r.weekday)
-            slot_counts = [{"slot_hour": int(s.split(":")[1]), "cnt": c}
-                           for s, c in profile["slots"].items() if int(s.split(":")[0]) == weekday]
+            slot_counts = [{"slot_hour": int(h), "cnt": c}
+                           for h, c in profile["slots"].get(str(int(r.weekday)), {}).items()]
             out.append({
                 "seq": int(r.seq), "app": key[0], "username": key[1], "uuid": r.uuid, "ts_ms": int(r.ts_ms),
                 "city": r.city, "lon": float(r.lon), "lat": float(r.lat), "features": features,
                 "device": r.device, "password": r.password, "hour": int(r.hour), "n": profile["n"],
-                "city_seen": r.city in profile["cities"],
+                "city_seen": r.city in cities,
                 "hist_features": list(profile["recent"]),
                 "device_ord": profile["devices"].get(r.device),
                 "last_ts_ms": last[0], "last_lon": last[1], "last_lat": last[2],
-                "exact_password": _signature(r.password) in profile["sigs"],
-                "hist_counts": ([] if _signature(r.password) in profile["sigs"]
-                                else list(profile["sigs"].values())),
+                "familiar_password": signatures.familiar(r.password),
                 "slot_counts": slot_counts, "earlier_today": earlier_today,
             })
         profile["max_seq"] = int(r.seq)
+    profile["cities"] = sorted(cities)
+    profile["sigs"] = signatures.to_json()
     state.update((json.dumps(profile),))
     columns = [c.split(" ")[0] for c in SNAPSHOT_SCHEMA.split(", ")]
     yield pd.DataFrame(out, columns=columns)
@@ -100,15 +148,9 @@ def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -
 
 def score_snapshots(snapshots: DataFrame, all_rules: bool = False) -> DataFrame:
     """Turn emitted history snapshots into report rows with the batch rule expressions."""
-    counts = R.char_counts(F.col("password"))
-    familiar = F.col("exact_password") | F.exists(
-        F.coalesce(F.col("hist_counts"), F.array().cast("array<map<string,bigint>>")),
-        lambda c: R.cosine_of_counts(F.col("_p_counts"), R.char_norm(F.col("_p_counts")), c, R.char_norm(c))
-        > R.SIMILARITY_THRESHOLD)
-    history = snapshots.withColumn("_p_counts", counts).withColumns({
+    history = snapshots.withColumns({
         "ts": F.timestamp_millis("ts_ms"),
         "last_ts": F.timestamp_millis("last_ts_ms"),
-        "familiar_password": familiar,
     })
     return apply_rules(history, all_rules)
 
