@@ -69,11 +69,16 @@ _SHIPPED_FLAG = "spark.vigil.pyfiles.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for pandas UDFs and mapInPandas).
 
-    Zips the package once per session into the shared folder and adds it with
-    ``addPyFile``, the same way ``--py-files`` ships dependencies.
+    In local mode the package is zipped once per session and added with
+    ``addPyFile``. On a cluster, deploy it with ``--py-files`` or install it
+    on the executors; set ``spark.vigil.shipPackage=true`` to zip and add it
+    from the driver anyway.
     """
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
+    forced = spark.conf.get("spark.vigil.shipPackage", "false") == "true"
+    if not spark.sparkContext.master.startswith("local") and not forced:
+        return
     import os
     import shutil
     package_dir = os.path.dirname(os.path.abspath(__file__))
