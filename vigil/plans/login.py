@@ -125,13 +125,43 @@ def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> Dat
                     F.col("last.h_lat").alias("last_lat")))
 
 
+# Prefix filtering bound for the similarity join: a signature indexes its leading characters (rarest
+# first) until the rest carries less than PREFIX_BOUND**2 of its squared norm. Any pair with cosine
+# >= PREFIX_BOUND shares an indexed character, and PREFIX_BOUND < SIMILARITY_THRESHOLD leaves room
+# for rounding. The bound is applied in integers as rest * 10**6 < 949**2 * total.
+PREFIX_BOUND_MILLI = 949
+
+
+def _signature_prefixes(first_seen: DataFrame) -> DataFrame:
+    """(user, sig, char) rows: the characters each signature indexes for candidate generation."""
+    chars = (first_seen.select(*KEY, "sig", F.explode(F.map_entries(R.char_counts(F.col("sample")))).alias("e"))
+             .select(*KEY, "sig", F.col("e.key").alias("ch"), F.col("e.value").cast("long").alias("cnt")))
+    # Global character order, rarest first; the table has one row per distinct character.
+    order = (chars.groupBy("ch").agg(F.count("*").alias("freq"))
+             .withColumn("rank", F.row_number().over(Window.orderBy("freq", "ch"))))
+    ranked = chars.join(F.broadcast(order.select("ch", "rank")), "ch")
+    entries = (ranked.groupBy(*KEY, "sig")
+               .agg(F.array_sort(F.collect_list(F.struct("rank", "ch", "cnt"))).alias("entries")))
+    total = F.aggregate(F.col("entries"), F.lit(0).cast("long"), lambda acc, e: acc + e["cnt"] * e["cnt"])
+    bound = PREFIX_BOUND_MILLI * PREFIX_BOUND_MILLI
+
+    def mass_from(i):
+        rest = F.aggregate(F.slice(F.col("entries"), i + 1, 1000), F.lit(0).cast("long"),
+                           lambda acc, e: acc + e["cnt"] * e["cnt"])
+        return rest * F.lit(1_000_000) >= total * F.lit(bound)
+
+    indexed = F.filter(F.col("entries"), lambda e, i: (i == 0) | mass_from(i))
+    return entries.select(*KEY, "sig", F.explode(F.transform(indexed, lambda e: e["ch"])).alias("ch"))
+
+
 def _password_similarity(attempts: DataFrame, successes: DataFrame) -> DataFrame:
     """Per attempt with history: whether some earlier password has cosine above the threshold.
 
     Anagrams have equal count vectors (cosine 1), so an earlier success with
-    the same sorted-character signature settles it by an equi-join. Only the
-    remaining attempts are compared with the user's other signatures, each
-    side's count map and norm computed once.
+    the same sorted-character signature settles it by an equi-join. The
+    remaining attempts meet only the signatures that share one of their
+    indexed (prefix) characters, an exact candidate set for the threshold,
+    and the cosine is computed on those pairs alone.
     """
     sig = R.char_signature(F.col("password"))
     first_seen = (successes.select(*KEY, "seq", "password").withColumn("sig", sig)
@@ -141,15 +171,19 @@ def _password_similarity(attempts: DataFrame, successes: DataFrame) -> DataFrame
     exact = (probes.join(first_seen.select(*KEY, "sig", "first_seq"), KEY + ["sig"], "left")
              .select("seq", *KEY, "password",
                      F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False)).alias("exact")))
+    open_probes = exact.where(~F.col("exact")).select("seq", *KEY, "password")
+    probe_chars = open_probes.select("seq", *KEY, F.explode(F.array_distinct(F.split("password", ""))).alias("ch"))
+    candidates = (probe_chars.join(_signature_prefixes(first_seen), KEY + ["ch"])
+                  .select("seq", *KEY, "sig").distinct())
     others = (first_seen.withColumn("s_counts", R.char_counts(F.col("sample")))
-              .select(*KEY, "first_seq", "s_counts", R.char_norm(F.col("s_counts")).alias("s_norm")))
-    open_probes = (exact.where(~F.col("exact")).withColumn("p_counts", R.char_counts(F.col("password")))
-                   .withColumn("p_norm", R.char_norm(F.col("p_counts"))))
-    fuzzy = (open_probes.join(others, KEY)
+              .select(*KEY, "sig", "first_seq", "s_counts", R.char_norm(F.col("s_counts")).alias("s_norm")))
+    pairs = (candidates.join(others, KEY + ["sig"])
              .where(F.col("first_seq") < F.col("seq"))
-             .withColumn("cos", R.cosine_of_counts(F.col("p_counts"), F.col("p_norm"),
-                                                   F.col("s_counts"), F.col("s_norm")))
-             .groupBy("seq").agg(F.max(F.col("cos") > R.SIMILARITY_THRESHOLD).alias("near")))
+             .join(open_probes.select("seq", "password"), "seq")
+             .withColumn("p_counts", R.char_counts(F.col("password")))
+             .withColumn("cos", R.cosine_of_counts(F.col("p_counts"), R.char_norm(F.col("p_counts")),
+                                                   F.col("s_counts"), F.col("s_norm"))))
+    fuzzy = pairs.groupBy("seq").agg(F.max(F.col("cos") > R.SIMILARITY_THRESHOLD).alias("near"))
     return (exact.join(fuzzy, "seq", "left")
             .select(F.col("seq").alias("a_seq"),
                     (F.col("exact") | F.coalesce(F.col("near"), F.lit(False))).alias("familiar_password")))
