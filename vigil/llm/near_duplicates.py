@@ -7,9 +7,11 @@ a pair's similarity. Pairs that may reach the threshold are compared on their
 full sets. At similarity 0.8 a pair shares no band once in 300,000 times, at
 0.85 once in 100 million.
 
-Large groups never become all pairs. Documents with equal sets are one
-candidate. Each bucket first links its members to its smallest one; after
-that, only members of different components within a bucket are compared.
+Large groups never become rows of pairs. Documents with equal sets are one
+candidate. The members of a bucket are only estimated against its smallest
+one; what is loosely similar forms a family. A family's full sets meet in one
+task, or in several block by block if it is large, and each task returns just
+the links that join documents not yet joined.
 """
 
 from __future__ import annotations
@@ -29,8 +31,11 @@ SHINGLE = 5
 BANDS, ROWS, BITS = 32, 5, 4
 MINIMA = BANDS * ROWS
 _LONGS = MINIMA * BITS // 64
-#: How far an estimate may lie below the threshold: about five standard errors.
-MARGIN = 0.15
+#: How far below the threshold a document may be estimated to stay in a bucket's family.
+#: Two linked documents share many buckets, and one where both stay is enough.
+MARGIN = 0.25
+#: Documents of a family that are compared in one task with each other, or with as many more.
+BLOCK = 4000
 
 _RANDOM = np.random.default_rng(20)
 _PLACE = _RANDOM.integers(1, 2**63, SHINGLE, np.uint64) | np.uint64(1)
@@ -90,8 +95,33 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in chunks(batches):
         rows = list(shingle_hashes(table["text"]))
         yield pa.RecordBatch.from_arrays(
-            [table["doc_id"].combine_chunks(),
-             lists(np.concatenate(rows).view(np.int64), np.cumsum([0, *map(len, rows)]))], ["doc_id", "shingles"])
+            [table["doc_id"].combine_chunks(), table["family"].combine_chunks(), table["blocks"].combine_chunks(),
+             lists(np.concatenate(rows).view(np.int64), np.cumsum([0, *map(len, rows)]))], ["doc_id", "family", "blocks", "shingles"])
+
+
+def _links(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        ids, side = table["doc_id"].to_numpy(), table["side"].to_numpy()
+        sets = [x.values.to_numpy() for x in table["shingles"]]
+        size = np.fromiter(map(len, sets), np.int64, len(sets))
+        known, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        holders = np.repeat(np.arange(len(sets)), size)[np.argsort(code, kind="stable")]
+        begin, at = np.cumsum(uses) - uses, np.cumsum(size) - size
+        root, links = np.arange(len(sets)), []
+        for i in np.flatnonzero(side == side.min()):
+            mine = code[at[i]:at[i] + size[i]]
+            common = np.zeros(len(sets), np.int64)
+            for part in np.split(mine, np.flatnonzero(np.diff(np.cumsum(uses[mine]) >> 22)) + 1):
+                n = uses[part]
+                common += np.bincount(holders[np.arange(n.sum()) + np.repeat(begin[part] - np.cumsum(n) + n, n)], minlength=len(sets))
+            linked = (100 * common >= percent * (size[i] + size - common)) & ((side != side[i]) | (side.min() == side.max()))
+            for other in np.unique(root[linked]):
+                if other != root[i]:
+                    links.append((ids[i], ids[np.flatnonzero(linked & (root == other))[0]]))
+                    root[root == other] = root[i]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -110,14 +140,17 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differing / MINIMA - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the threshold."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
-    both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-    common = F.size(F.array_intersect("sa", "sb"))
-    return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
+def _confirmed(families: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` within families ``(node, component)`` that connect all pairs whose full sets reach the threshold."""
+    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = families.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks")
+    sets = docs.join(members, "doc_id").select("doc_id", "text", "family", "blocks").mapInArrow(
+        _sets, "doc_id long, family long, blocks long, shingles array<long>")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    meeting = sets.select("*", own.alias("own"), other.alias("other")).select(
+        "doc_id", "shingles", "family", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), F.col("own").alias("side"))
+    return meeting.groupBy("family", "one", "two").applyInArrow(_links(percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -144,27 +177,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     buckets = stored(keys.join(shared.select("key", "head"), "key"), "buckets")
     bits = classes.select("first", "bits")
 
-    maybe = estimated_similarity(F.col("x"), F.col("y")) >= percent / 100 - MARGIN
-    stars = (buckets.where("first <> head").select(F.col("head").alias("a"), F.col("first").alias("b")).distinct()
-             .join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").where(maybe).select("a", "b"))
-    stars = stored(stars, "stars")
-    links = stored(_confirmed(stars, docs, percent), "star-links")
-    groups = connected_components(links)
-
-    # Members of one bucket in different components: all but the bucket's largest component meet the others.
-    placed = (buckets.select("key", "first").join(groups, F.col("first") == F.col("node"), "left")
-              .select("key", "first", F.coalesce("component", "first").alias("group")))
-    main = (placed.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
-            .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    open_rows = placed.join(main.select("key", "main"), "key").join(bits, "first")
-    left = open_rows.where("group <> main").select("key", F.col("first").alias("p"), F.col("group").alias("gp"), F.col("bits").alias("x"))
-    right = open_rows.select("key", F.col("first").alias("q"), F.col("group").alias("gq"), F.col("bits").alias("y"), "main")
-    rest = (left.join(right, "key").where("gq = main or gp < gq").where(maybe)
-            .select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    rest = stored(rest, "cross-pairs")
-    if not rest.isEmpty():
-        groups = connected_components(links.unionByName(_confirmed(rest, docs, percent)))
+    near = estimated_similarity(F.col("x"), F.col("y")) >= percent / 100 - MARGIN
+    loose = (buckets.where("first <> head").select(F.col("head").alias("a"), F.col("first").alias("b")).distinct()
+             .join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").where(near).select("a", "b"))
+    groups = connected_components(_confirmed(connected_components(loose), docs, percent))
 
     classes = classes.select(*equal, "first").join(groups, F.col("first") == F.col("node"), "left")
     found = classes.select(*equal, F.coalesce("component", "first").alias("component_id"))
