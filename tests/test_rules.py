@@ -275,3 +275,62 @@ def test_late_data_stream_equals_batch(spark, folder):
     side = classified.where("status = 'too_late'").select("seq", "event_ms", "word", "window_start")
     assert bag(side.collect()) == bag(words.late_side_output(
         words.word_rows(spark, folder).select("seq", "event_ms", "word")).collect())
+
+
+def test_positions_are_unique_with_a_column_outside_the_sort_key(spark):
+    from vigil.operators.ordering import with_positions
+    rows = spark.range(1_200_000).select((F.xxhash64("id") % 1_000_003).alias("k"), "id", F.rand(3).alias("other"))
+    placed = with_positions(rows, [F.col("k"), F.col("id")], partitions=16)
+    got = placed.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(got) == (1_200_000, 1, 1_200_000)
+
+
+def test_topic_table_stored_as_a_folder_is_read_whole(spark, small_dir, tmp_path):
+    from vigil.sources import connectors
+    table = spark.read.parquet(f"{small_dir}/broker_records.parquet")
+    table.repartition(4).write.parquet(str(tmp_path / "broker_records.parquet"))
+    assert connectors.broker_values(spark, str(tmp_path)).count() == table.count()
+    assert connectors.broker_values(spark, small_dir).count() == table.count()
+
+
+def test_json_names_of_invalid_documents_are_null(spark):
+    from vigil.sources.connectors import json_field
+    # Made-up record values with the expected name.
+    cases = [('{"name":"a"}', "a"), (' {"name":"a","b":[1,{"c":2}]} ', "a"), ("{'name':'x'}", None), ('{"name":"a"} junk', None),
+             ('{"name":"a"}{"name":"b"}', None), ('{"name":"a"', None), ("[1]", None), ('{"x":1}', None), (None, None), ("", None)]
+    rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
+    got = {r.i: r.n for r in rows.select("i", json_field(F.col("t")).alias("n")).collect()}
+    assert [got[i] for i in range(len(cases))] == [n for _, n in cases]
+
+
+def test_visit_lines_may_start_with_any_white_space(spark):
+    from vigil.plans.chat import parse_visit_lines
+    # Made-up lines: a tab first, blanks around, a missing count.
+    rows = spark.createDataFrame([("\tv 7 2026/3/1 5",), ("  v 8 2026/3/2 6 \t",), ("v 9 2026/3/2",)], "value string")
+    assert sorted((r.id, r.visits) for r in parse_visit_lines(rows).collect()) == [(7, 5), (8, 6)]
+
+
+def test_no_password_of_a_rejected_line_is_stored(spark, odd_dir):
+    from vigil.plans.login import parse_to_table
+    parsed = parse_to_table(spark.read.parquet(f"{odd_dir}/login_log.parquet"))
+    rejected = parsed.where("reject_reason is not null")
+    assert rejected.count() > 0 and rejected.where("password is not null").count() == 0
+
+
+def test_totals_are_emitted_after_every_batch_and_keep_late_rows(spark, small_dir, tmp_path):
+    from vigil.session import work_path
+    from vigil.streaming.replay import replay
+    from vigil.streaming import word_counts as W
+    feeder = W._feeder(spark, small_dir, 3, "late_words")
+    # Move a third of the rows five days back: a late file must still be counted.
+    late = lambda s: s.withColumn("arrived_at", F.when(F.col("seq") % 3 == 0, F.col("arrived_at") - F.expr("interval 5 days")).otherwise(F.col("arrived_at")))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    replay(feeder, lambda: W.running_totals_query(late(feeder.stream()), ckpt, out))
+    emitted = spark.read.parquet(out)
+    batches = sorted(r.batch_id for r in emitted.select("batch_id").distinct().collect())
+    assert len(batches) >= 3
+    first = emitted.where(F.col("batch_id") == batches[-2]).select("word")
+    last = emitted.where(F.col("batch_id") == batches[-1])
+    assert first.join(last, "word", "left_anti").count() == 0  # idle words are emitted again
+    want = spark.read.parquet(f"{small_dir}/word_stream.parquet").dropDuplicates(["seq"]).where("word is not null").count()
+    assert last.agg(F.sum("n")).first()[0] == want

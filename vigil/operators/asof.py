@@ -1,46 +1,27 @@
 """As-of join: attach to each row the latest rule of its key with a smaller seq.
 
-Rules form a changelog (a later rule for a key replaces the earlier one). Two
-plans give the same answer:
-
-* ``small`` rule tables become validity ranges [seq, next seq) and are joined
-  on key plus range. Spark broadcasts that side only when its measured size
-  is under the broadcast threshold.
-* ``large`` rule tables are unioned with the rows and carried forward with a
-  ``last`` prefix scan, which is balanced even for a hot key.
+Rules form a changelog (a later rule for a key replaces the earlier one). Rows
+and rules are put on one seq axis, and the latest rule is carried forward with
+a ``last`` prefix scan. That is balanced for a hot key, for a single key shared
+by all rows, and for any number of rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.operators.scan import Scan, prefix_scan
 
-SMALL_RULES = 100_000
-
 
 def asof_join(rows: DataFrame, rules: DataFrame, key: str, seq: str = "seq",
-              rule_cols: list[str] | None = None, prefix: str = "rule_",
-              small_rules: int = SMALL_RULES) -> DataFrame:
+              rule_cols: list[str] | None = None, prefix: str = "rule_") -> DataFrame:
     """Rows with ``prefix + seq`` and ``rule_cols`` of the rule in force (nulls when none).
 
     The rule in force has the same key (exact, non-null) and the greatest
     seq strictly below the row's.
     """
     rule_cols = rule_cols or [c for c in rules.columns if c not in (key, seq)]
-    rule_count = rules.count()
-    if rule_count <= small_rules:
-        w = Window.partitionBy(key).orderBy(seq)
-        ranges = (rules.where(F.col(key).isNotNull())
-                  .select(F.col(key).alias("_r_key"), F.col(seq).alias(f"{prefix}{seq}"),
-                          F.lead(seq).over(w).alias("_r_next"),
-                          *[F.col(c).alias(f"{prefix}{c}" if c in rows.columns else c) for c in rule_cols]))
-        cond = ((rows[key] == ranges["_r_key"]) & (rows[seq] > ranges[f"{prefix}{seq}"])
-                & (ranges["_r_next"].isNull() | (rows[seq] <= ranges["_r_next"])))
-        # The rule table was just counted, so broadcasting it is bounded.
-        return rows.join(F.broadcast(ranges), cond, "left").drop("_r_key", "_r_next")
-
     out_names = {c: (f"{prefix}{c}" if c in rows.columns else c) for c in rule_cols}
     rule_struct = F.struct(F.col(seq).alias("s"), *[F.col(c).alias(c) for c in rule_cols])
     marked_rules = rules.select(F.col(key), F.col(seq), rule_struct.alias("_rule"),

@@ -131,7 +131,7 @@ def mask_word_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_visit_lines(lines: DataFrame, id_field: int = 1, day_field: int = 2, count_field: int = 3) -> DataFrame:
     """Whitespace-separated visit lines to (id, day, visits); malformed lines are dropped."""
-    fields = F.split(F.trim(F.col("value")), WHITESPACE)
+    fields = F.split(F.regexp_replace("value", r"^\s+", ""), WHITESPACE)
     integer = r"^[+-]?[0-9]+$"
     id_text, day_text, count_text = F.get(fields, id_field), F.get(fields, day_field), F.get(fields, count_field)
     day = F.to_date(F.try_to_timestamp(day_text, F.lit("yyyy/M/d")))
@@ -167,7 +167,7 @@ SELECT seq, CAST(i AS INTEGER) AS position, toks[i] AS word FROM t, range(1, len
 
 CUMULATIVE_VISITS_SQL = """
 WITH l AS (SELECT DISTINCT line_id, value FROM visit_lines),
-     f AS (SELECT regexp_split_to_array(trim(value), '\\s+') AS p FROM l),
+     f AS (SELECT regexp_split_to_array(regexp_replace(value, '^\\s+', ''), '\\s+') AS p FROM l),
      v AS (SELECT TRY_CAST(p[2] AS BIGINT) AS id, try_strptime(p[3], '%Y/%-m/%-d') AS day,
                   TRY_CAST(p[4] AS BIGINT) AS visits
            FROM f WHERE len(p) >= 4 AND regexp_full_match(p[2], '[+-]?[0-9]+') AND regexp_full_match(p[4], '[+-]?[0-9]+')),

@@ -69,6 +69,8 @@ def parse_to_table(log: DataFrame, name: str = "login_parsed") -> DataFrame:
     converted = convert_log(log)
     table = converted.select(*L.event_columns(), "received_at", "reject_reason",
                              F.when(F.col("reject_reason").isNotNull(), L.redacted_line()).alias("reject_line"))
+    # A rejected line's password is of no use to anyone and must not be stored.
+    table = table.withColumn("password", F.when(F.col("reject_reason").isNull(), F.col("password")))
     return materialized(table, name)
 
 
@@ -146,7 +148,7 @@ def _signature_prefixes(first_seen: DataFrame) -> DataFrame:
     bound = PREFIX_BOUND_MILLI * PREFIX_BOUND_MILLI
 
     def mass_from(i):
-        rest = F.aggregate(F.slice(F.col("entries"), i + 1, 1000), F.lit(0).cast("long"),
+        rest = F.aggregate(F.slice(F.col("entries"), i + 1, F.size("entries")), F.lit(0).cast("long"),
                            lambda acc, e: acc + e["cnt"] * e["cnt"])
         return rest * F.lit(1_000_000) >= total * F.lit(bound)
 

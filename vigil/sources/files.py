@@ -22,7 +22,7 @@ def collection_source(spark: SparkSession, rows: list, schema: StructType | str,
 def delimited_scan(lines: DataFrame, fields: dict[str, str], column: str = "value",
                    separator: str = r"\s+") -> DataFrame:
     """Split each line on ``separator`` and convert field i to its type; bad values become null."""
-    parts = F.split(F.trim(F.col(column)), separator)
+    parts = F.split(F.regexp_replace(column, r"^\s+|\s+$", ""), separator)
     return lines.select(*[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields.items())])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from vigil.plans.orders import COUPON_SCHEMA, award_frame, accrue, attach_coupon_rules
 from vigil.session import ship_package, work_path
 from vigil.sources.tables import load, read_table
-from vigil.streaming.replay import Feeder, replay
+from vigil.streaming.replay import Feeder, replay, run_available
 
 STAGED_SCHEMA = ("seq long, user_id long, category string, amount double, cents long, has_rule boolean, "
                  "threshold_cents long, coupon double, batch_id long")
@@ -70,15 +70,11 @@ def coupon_awards_stream(spark: SparkSession, data_dir: str, chunks: int = 3) ->
         def __init__(self):
             self.first = start_rule_attachment(feeder.stream(), lambda: read_table(spark, data_dir, "coupon_rules"),
                                                staged, f"{ckpt}/attach")
-            self.first.awaitTermination(900)
+            run_available(self.first)
             self.second = start_accrual(spark, staged, out, f"{ckpt}/accrue")
 
-        def awaitTermination(self, timeout):
-            self.second.awaitTermination(timeout)
-
-        def stop(self):
-            self.first.stop()
-            self.second.stop()
+        def awaitTermination(self):
+            self.second.awaitTermination()
 
         def exception(self):
             return self.first.exception() or self.second.exception()

@@ -43,10 +43,13 @@ class Feeder:
         return self.spark.readStream.schema(self.schema).parquet(self.watched)
 
 
-def run_available(query: StreamingQuery, timeout_s: int = 900) -> None:
-    """Wait for an ``availableNow`` query to drain its input, then stop it."""
-    query.awaitTermination(timeout_s)
-    query.stop()
+def run_available(query: StreamingQuery) -> None:
+    """Wait until an ``availableNow`` query has taken in all its input; a failed query raises.
+
+    There is no time limit: stopping early would leave a part of the result
+    that looks like all of it.
+    """
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

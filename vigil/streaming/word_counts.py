@@ -2,8 +2,9 @@
 
 Each job reads ``word_stream`` through a ``Feeder`` (the table replayed into a
 watched folder in seq order), so the same code runs against a real landing
-folder. Redeliveries are dropped with ``dropDuplicatesWithinWatermark`` on
-seq, which keeps the dedup state bounded by the watermark delay.
+folder. Redeliveries are dropped by seq without a watermark: rows may arrive
+days late or come from a backfill, and none of them may be lost. The state
+holds one number per row; keep it in the RocksDB state store on long streams.
 """
 
 from __future__ import annotations
@@ -15,11 +16,8 @@ from vigil.session import work_path
 from vigil.sources.tables import load
 from vigil.streaming.replay import Feeder, replay
 
-DEDUP_DELAY = "1 day"
-
-
 def deduplicated(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("arrived_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"])
+    return stream.dropDuplicates(["seq"])
 
 
 def _feeder(spark: SparkSession, data_dir: str, chunks: int, name: str) -> Feeder:
@@ -51,7 +49,7 @@ def cumulative_word_count(spark: SparkSession, data_dir: str, chunks: int = 4) -
     """Running totals re-emitted after every batch; returns the last emission."""
     feeder = _feeder(spark, data_dir, chunks, "cumulative_words")
     ckpt, out = work_path(spark, "cumulative_words_ckpt"), work_path(spark, "cumulative_words_out")
-    replay(feeder, lambda: running_totals_query(feeder.stream(), ckpt, out), restart_each_chunk=False)
+    replay(feeder, lambda: running_totals_query(feeder.stream(), ckpt, out))
     return _last_emission(spark, out)
 
 
