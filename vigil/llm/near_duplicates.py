@@ -36,6 +36,8 @@ _LONGS = MINIMA * BITS // 64
 MARGIN = 0.25
 #: Documents of a family that are compared in one task with each other, or with as many more.
 BLOCK = 4000
+#: Bits of the filter that keeps texts without a similar one out of the shuffle: at most 131,072 rows of 64.
+BITMAP = 1 << 23
 
 _RANDOM = np.random.default_rng(20)
 _PLACE = _RANDOM.integers(1, 2**63, SHINGLE, np.uint64) | np.uint64(1)
@@ -140,11 +142,24 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differing / MINIMA - chance) / (1 - chance)
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``ids``, and few others, without a shuffle of the texts.
+
+    The ids set bits in a bitmap of fixed size, which every executor gets. With
+    very many ids it lets more rows through; the join that follows is exact.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    words = ids.select(slot.alias("slot")).select(F.floor(F.col("slot") / 64).alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = docs.withColumn("slot", slot).withColumn("word", F.floor(F.col("slot") / 64)).join(F.broadcast(words), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(*docs.columns)
+
+
 def _confirmed(families: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` within families ``(node, component)`` that connect all pairs whose full sets reach the threshold."""
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = families.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks")
-    sets = docs.join(members, "doc_id").select("doc_id", "text", "family", "blocks").mapInArrow(
+    sets = _likely(docs, members).join(members, "doc_id").select("doc_id", "text", "family", "blocks").mapInArrow(
         _sets, "doc_id long, family long, blocks long, shingles array<long>")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
