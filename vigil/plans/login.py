@@ -556,3 +556,31 @@ def user_risk_summary(reports: DataFrame) -> DataFrame:
 
 def login_user_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_risk_summary(login_risk_report(spark, data_dir))
+
+
+def _with_outcome(attempts: DataFrame, events: DataFrame) -> DataFrame:
+    """Attempts with ``succeeded``: a success of the same app, username and uuid exists, at any time."""
+    key = ["app", "username", "uuid"]
+    successes = events.where(F.col("kind") == "SUCCESS").select(*key, F.lit(True).alias("succeeded")).distinct()
+    return attempts.join(successes, key, "left").withColumn("succeeded", F.coalesce("succeeded", F.lit(False)))
+
+
+def login_source_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, city and hour, the users tried and the attempts that failed: many of both mean password guessing."""
+    events = parsed_events(spark, data_dir)
+    tried = _with_outcome(events.where(F.col("kind") == "EVALUATE"), events)
+    user, failed = F.struct("app", "username"), ~F.col("succeeded")
+    return tried.groupBy("device", "city", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count("*").alias("attempts"), F.count_distinct(user).alias("users"),
+        F.count_if(failed).alias("failed"), F.count_distinct(F.when(failed, user)).alias("failed_users"))
+
+
+def login_rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and risk rule, how many flagged and unflagged attempts went on to succeed."""
+    judged = _with_outcome(login_risk_report(spark, data_dir), parsed_events(spark, data_dir))
+    rules = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(f"risk_{r}"), F.lit(False)).alias("hit"))
+                                for r in ("area", "inputfeature", "similarity", "speed", "timeslot")])).alias("r")
+    hit, succeeded = F.col("r.hit"), F.col("succeeded")
+    return judged.select("app", "succeeded", rules).groupBy("app", "r.rule").agg(
+        F.count_if(hit).alias("flagged"), F.count_if(hit & succeeded).alias("flagged_succeeded"),
+        F.count_if(~hit).alias("clear"), F.count_if(~hit & succeeded).alias("clear_succeeded"))

@@ -20,41 +20,41 @@ from vigil.session import ship_package, work_path
 from vigil.sources.tables import load
 from vigil.streaming.replay import Feeder, replay
 
-OUTPUT_SCHEMA = "seq long, word string, n long"
-STATE_SCHEMA = "n long, last_us long, max_seq long"
+OUTPUT_SCHEMA = "seq long, word string, n long, recent long"
+STATE_SCHEMA = "n long, recent long, last_us long, max_seq long"
 
 
-def _counter(ttl_us: int | None):
+def _counter(pause_us: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, last_us, max_seq = state.get if state.exists else (0, None, None)
+        n, recent, last_us, max_seq = state.get if state.exists else (0, 0, None, None)
         rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
         if max_seq is not None:
             rows = rows[rows["seq"] > max_seq]
         out = []
         for seq, arrived in zip(rows["seq"].tolist(), rows["arrived_us"].tolist()):
-            if ttl_us is not None and last_us is not None and arrived - last_us >= ttl_us:
-                n = 0
-            n += 1
+            if last_us is not None and arrived - last_us >= pause_us:
+                recent = 0
+            n, recent = n + 1, recent + 1
             last_us, max_seq = int(arrived), int(seq)
-            out.append((int(seq), key[0], n))
-        state.update((n, last_us, max_seq))
-        yield pd.DataFrame(out, columns=["seq", "word", "n"])
+            out.append((int(seq), key[0], n, recent))
+        state.update((n, recent, last_us, max_seq))
+        yield pd.DataFrame(out, columns=["seq", "word", "n", "recent"])
     return step
 
 
-def running_counts(stream: DataFrame, ttl_seconds: int | None = None) -> DataFrame:
-    """Each streamed word row with its running count (restarting after ``ttl_seconds`` idle, if given)."""
+def running_counts(stream: DataFrame, pause_seconds: int = 10) -> DataFrame:
+    """Each streamed word row with its count so far (``n``) and since its last pause of ``pause_seconds`` (``recent``)."""
     ship_package(stream.sparkSession)
     rows = stream.where(F.col("word").isNotNull()).select("seq", "word", F.unix_micros("arrived_at").alias("arrived_us"))
-    ttl_us = None if ttl_seconds is None else ttl_seconds * 1_000_000
     return rows.groupBy("word").applyInPandasWithState(
-        _counter(ttl_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _counter(pause_seconds * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, ttl_seconds: int | None, chunks: int) -> DataFrame:
-    feeder = Feeder(load(spark, data_dir, "word_stream"), "seq", chunks, name)
-    out, ckpt = work_path(spark, f"{name}_out"), work_path(spark, f"{name}_ckpt")
-    counted = running_counts(feeder.stream(), ttl_seconds)
+def word_counts_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
+    """Every streamed word with its count so far and since its last ten-second pause, restarted after each chunk."""
+    feeder = Feeder(load(spark, data_dir, "word_stream"), "seq", chunks, "word_counts")
+    out, ckpt = work_path(spark, "word_counts_out"), work_path(spark, "word_counts_ckpt")
+    counted = running_counts(feeder.stream())
 
     def start():
         return (counted.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
@@ -65,11 +65,11 @@ def _run(spark: SparkSession, data_dir: str, name: str, ttl_seconds: int | None,
 
 
 def word_running_count_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    return _run(spark, data_dir, "running_words", None, chunks)
+    return word_counts_stream(spark, data_dir, chunks).select("seq", "word", "n")
 
 
 def word_ttl_count_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    return _run(spark, data_dir, "ttl_words", 10, chunks)
+    return word_counts_stream(spark, data_dir, chunks).select("seq", "word", F.col("recent").alias("n"))
 
 
 def word_count_trigger_stream(spark: SparkSession, data_dir: str, every: int = 3, chunks: int = 3) -> DataFrame:
