@@ -8,7 +8,7 @@ the two forms compute bit-identical flags.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.393
@@ -43,10 +43,14 @@ def centroid(vectors: Column) -> Column:
 
 
 def typing_outlier(features: Column, history: Column) -> Column:
-    """The typing vector lies further from the history's centre than q of the history does."""
+    """The typing vector lies further from the history's centre than q of the history does.
+
+    Vectors of different lengths cannot be compared and flag nothing.
+    """
     c = centroid(history)
     spread = two_thirds_element(F.transform(history, lambda h: euclidean(h, c)))
-    return F.coalesce(euclidean(features, c) > spread, F.lit(False))
+    comparable = F.forall(history, lambda h: F.size(h) == F.size(features))
+    return F.coalesce(comparable & (euclidean(features, c) > spread), F.lit(False))
 
 
 def char_counts(text: Column) -> Column:
@@ -81,6 +85,47 @@ def cosine(m1: Column, m2: Column) -> Column:
     return cosine_of_counts(m1, char_norm(m1), m2, char_norm(m2))
 
 
+def _leading(entries: Column, shared: int) -> Column:
+    """The fewest leading characters of which any similar password shares at least ``shared``.
+
+    With one shared character less, the rest of the vector is too short for a
+    cosine of 0.949, which leaves room for rounding below the threshold. Null
+    if even all characters are too few.
+    """
+    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, v: a + v)
+    squares = F.transform(entries, lambda e: e["square"])
+
+    def enough(n):
+        lead = F.slice(squares, F.lit(1), n)
+        heaviest = F.slice(F.sort_array(lead, asc=False), 1, shared - 1)
+        return (total(squares) - total(lead) + total(heaviest)) * 1_000_000 < total(squares) * 949**2
+
+    return F.when(F.size(entries) >= shared, F.get(F.filter(F.sequence(F.lit(shared), F.size(entries)), enough), F.lit(0)))
+
+
+def with_similarity_keys(passwords: DataFrame, column: str, asking: bool = False) -> DataFrame:
+    """One row per join key, such that every pair of similar passwords shares a key.
+
+    Adds ``key``, ``counts`` and ``norm``. Characters stand in one fixed order,
+    and similar passwords share four of their leading ones (``_leading``), so
+    each four of these make a key. A password with too few different
+    characters for that gets single characters as keys; it meets every other
+    password under them, asking (prefix 1) or being asked (prefix 2).
+    """
+    order = F.array_sort(F.transform(F.map_entries("counts"), lambda e: F.struct(
+        F.xxhash64(e["key"]).alias("place"), e["key"].alias("char"), (e["value"] * e["value"]).cast("long").alias("square"))))
+    rows = passwords.withColumn("counts", char_counts(F.col(column))).withColumn("norm", char_norm(F.col("counts")))
+    rows = rows.withColumn("entries", order).withColumn("four", _leading(F.col("entries"), 4)).withColumn("one", _leading(F.col("entries"), 1))
+    chars = lambda n: F.transform(F.slice("entries", F.lit(1), n), lambda e: e["char"])
+    sets = F.aggregate(chars(F.col("four")), F.array(F.lit("")), lambda found, c: F.concat(
+        found, F.transform(F.filter(found, lambda x: F.length(x) < 4), lambda x: F.concat(x, c))))
+    fours = F.coalesce(F.filter(sets, lambda x: F.length(x) == 4), F.array().cast("array<string>"))
+    single = lambda prefix: F.transform(chars(F.col("one")), lambda c: F.concat(F.lit(prefix), c))
+    always, if_few = ("2", "1") if asking else ("1", "2")
+    few = F.when(F.col("four").isNull(), single(if_few)).otherwise(F.array().cast("array<string>"))
+    return rows.withColumn("key", F.explode(F.concat(fours, single(always), few))).drop("entries", "four", "one")
+
+
 def great_circle_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     r1, r2 = F.radians(lat1), F.radians(lat2)
     cos_angle = F.sin(r1) * F.sin(r2) + F.cos(r1) * F.cos(r2) * F.cos(F.radians(lon1) - F.radians(lon2))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.asof import asof_join
-from vigil.operators.relational import blocklist_filter
+from vigil.operators.relational import blocklist_filter, filter_like
 from vigil.session import work_path
 from vigil.sources.tables import load
 
@@ -70,6 +70,19 @@ WHERE text IS NULL OR NOT EXISTS (SELECT 1 FROM terms t WHERE contains(m.text, t
 """
 
 
+def chat_complaint_contacts(spark: SparkSession, data_dir: str, pattern: str = "%broken%refund%") -> DataFrame:
+    """Messages that match a LIKE pattern, with the sender's name and mail address where there is an account."""
+    found = filter_like(load(spark, data_dir, "chat_messages").select("seq", "user_id", "text"), "text", pattern)
+    senders = load(spark, data_dir, "accounts").select(F.col("id").alias("user_id"), "name", "email")
+    return found.join(senders, "user_id", "left").select("seq", "user_id", "text", "name", "email")
+
+
+CHAT_COMPLAINT_CONTACTS_SQL = """
+SELECT m.seq, m.user_id, m.text, a.name, a.email FROM chat_messages m LEFT JOIN accounts a ON a.id = m.user_id
+WHERE m.text LIKE '%broken%refund%'
+"""
+
+
 def _keyless_asof(rows: DataFrame, rules: DataFrame, cols: list[str]) -> DataFrame:
     k = "_all"
     return asof_join(rows.withColumn(k, F.lit(1)), rules.withColumn(k, F.lit(1)), k, "seq", cols).drop(k)

@@ -17,7 +17,7 @@ partitions a window by user alone:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import login as L
@@ -33,6 +33,7 @@ KEY = ["app", "username"]
 REPORT_COLUMNS = ["seq", "app", "username", "uuid", "ts", "city", "lon", "lat",
                   "risk_area", "risk_device", "risk_inputfeature", "risk_similarity",
                   "risk_speed", "risk_timeslot", "risk_total"]
+SCORED_RULES = ["area", "inputfeature", "similarity", "speed", "timeslot"]
 FLAG_ORDER = ["area", "device", "inputfeature", "similarity", "speed", "timeslot", "total"]
 
 
@@ -127,68 +128,28 @@ def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> Dat
                     F.col("last.h_lat").alias("last_lat")))
 
 
-# Prefix filtering bound for the similarity join: a signature indexes its leading characters (rarest
-# first) until the rest carries less than PREFIX_BOUND**2 of its squared norm. Any pair with cosine
-# >= PREFIX_BOUND shares an indexed character, and PREFIX_BOUND < SIMILARITY_THRESHOLD leaves room
-# for rounding. The bound is applied in integers as rest * 10**6 < 949**2 * total.
-PREFIX_BOUND_MILLI = 949
-
-
-def _signature_prefixes(first_seen: DataFrame) -> DataFrame:
-    """(user, sig, char) rows: the characters each signature indexes for candidate generation."""
-    chars = (first_seen.select(*KEY, "sig", F.explode(F.map_entries(R.char_counts(F.col("sample")))).alias("e"))
-             .select(*KEY, "sig", F.col("e.key").alias("ch"), F.col("e.value").cast("long").alias("cnt")))
-    # Global character order, rarest first; the table has one row per distinct character.
-    order = (chars.groupBy("ch").agg(F.count("*").alias("freq"))
-             .withColumn("rank", F.row_number().over(Window.orderBy("freq", "ch"))))
-    ranked = chars.join(F.broadcast(order.select("ch", "rank")), "ch")
-    entries = (ranked.groupBy(*KEY, "sig")
-               .agg(F.array_sort(F.collect_list(F.struct("rank", "ch", "cnt"))).alias("entries")))
-    total = F.aggregate(F.col("entries"), F.lit(0).cast("long"), lambda acc, e: acc + e["cnt"] * e["cnt"])
-    bound = PREFIX_BOUND_MILLI * PREFIX_BOUND_MILLI
-
-    def mass_from(i):
-        rest = F.aggregate(F.slice(F.col("entries"), i + 1, F.size("entries")), F.lit(0).cast("long"),
-                           lambda acc, e: acc + e["cnt"] * e["cnt"])
-        return rest * F.lit(1_000_000) >= total * F.lit(bound)
-
-    indexed = F.filter(F.col("entries"), lambda e, i: (i == 0) | mass_from(i))
-    return entries.select(*KEY, "sig", F.explode(F.transform(indexed, lambda e: e["ch"])).alias("ch"))
-
-
 def _password_similarity(attempts: DataFrame, successes: DataFrame) -> DataFrame:
     """Per attempt with history: whether some earlier password has cosine above the threshold.
 
     Anagrams have equal count vectors (cosine 1), so an earlier success with
-    the same sorted-character signature settles it by an equi-join. The
-    remaining attempts meet only the signatures that share one of their
-    indexed (prefix) characters, an exact candidate set for the threshold,
-    and the cosine is computed on those pairs alone.
+    the same sorted characters settles it by an equi-join. What is left is
+    compared once per user and distinct set of characters, not per attempt,
+    and only with passwords that share one of the keys of
+    ``risk.with_similarity_keys``, which leave out no similar pair.
     """
-    sig = R.char_signature(F.col("password"))
-    first_seen = (successes.select(*KEY, "seq", "password").withColumn("sig", sig)
-                  .groupBy(*KEY, "sig")
-                  .agg(F.min("seq").alias("first_seq"), F.min("password").alias("sample")))
-    probes = attempts.where(F.col("n") > 0).select("seq", *KEY, "password").withColumn("sig", sig)
-    exact = (probes.join(first_seen.select(*KEY, "sig", "first_seq"), KEY + ["sig"], "left")
-             .select("seq", *KEY, "password",
-                     F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False)).alias("exact")))
-    open_probes = exact.where(~F.col("exact")).select("seq", *KEY, "password")
-    probe_chars = open_probes.select("seq", *KEY, F.explode(F.array_distinct(F.split("password", ""))).alias("ch"))
-    candidates = (probe_chars.join(_signature_prefixes(first_seen), KEY + ["ch"])
-                  .select("seq", *KEY, "sig").distinct())
-    others = (first_seen.withColumn("s_counts", R.char_counts(F.col("sample")))
-              .select(*KEY, "sig", "first_seq", "s_counts", R.char_norm(F.col("s_counts")).alias("s_norm")))
-    pairs = (candidates.join(others, KEY + ["sig"])
-             .where(F.col("first_seq") < F.col("seq"))
-             .join(open_probes.select("seq", "password"), "seq")
-             .withColumn("p_counts", R.char_counts(F.col("password")))
-             .withColumn("cos", R.cosine_of_counts(F.col("p_counts"), R.char_norm(F.col("p_counts")),
-                                                   F.col("s_counts"), F.col("s_norm"))))
-    fuzzy = pairs.groupBy("seq").agg(F.max(F.col("cos") > R.SIMILARITY_THRESHOLD).alias("near"))
-    return (exact.join(fuzzy, "seq", "left")
-            .select(F.col("seq").alias("a_seq"),
-                    (F.col("exact") | F.coalesce(F.col("near"), F.lit(False))).alias("familiar_password")))
+    sig = R.char_signature(F.col("password")).alias("sig")
+    known = successes.select(*KEY, "seq", sig).groupBy(*KEY, "sig").agg(F.min("seq").alias("first_seq"))
+    probes = attempts.where(F.col("n") > 0).select(F.col("seq").alias("a_seq"), *KEY, sig)
+    exact = probes.join(known, KEY + ["sig"], "left").select(
+        "a_seq", *KEY, "sig", F.coalesce(F.col("first_seq") < F.col("a_seq"), F.lit(False)).alias("exact"))
+    asked = R.with_similarity_keys(exact.where(~F.col("exact")).select(*KEY, "sig").distinct(), "sig", asking=True)
+    asked = asked.select(*KEY, "key", "sig", F.col("counts").alias("a_counts"), F.col("norm").alias("a_norm"))
+    others = R.with_similarity_keys(known, "sig").select(*KEY, "key", "first_seq", "counts", "norm")
+    near = (asked.join(others, KEY + ["key"])
+            .where(R.cosine_of_counts(F.col("a_counts"), F.col("a_norm"), F.col("counts"), F.col("norm")) > R.SIMILARITY_THRESHOLD)
+            .groupBy(*KEY, "sig").agg(F.min("first_seq").alias("near_seq")))
+    return exact.join(near, KEY + ["sig"], "left").select(
+        "a_seq", (F.col("exact") | F.coalesce(F.col("near_seq") < F.col("a_seq"), F.lit(False))).alias("familiar_password"))
 
 
 def _slot_counts(attempts: DataFrame, successes: DataFrame, min_logins: int,
@@ -302,10 +263,15 @@ def write_report_table(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.parquet(path).select(*REPORT_COLUMNS)
 
 
+def report_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The written risk report and the login events that it judges."""
+    events = parsed_events(spark, data_dir)
+    return write_report_table(score_attempts(events), work_path(spark, "login_reports")), events
+
+
 def login_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: every attempt scored on new city, typing, password, travel and time slot."""
-    report = score_attempts(parsed_events(spark, data_dir))
-    return write_report_table(report, work_path(spark, "login_reports"))
+    return report_and_events(spark, data_dir)[0]
 
 
 def login_risk_report_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,18 +488,19 @@ def report_lookup(reports: DataFrame, requests: DataFrame, retention_ms: int = 5
             .agg(F.max_by("_d_json", "_d_seq").alias("report")))
 
 
+def flagged() -> Column:
+    """Whether any of the five scored rules flags the attempt."""
+    return F.greatest(*[F.col(f"risk_{r}") for r in SCORED_RULES])
+
+
 def daily_summary(reports: DataFrame) -> DataFrame:
     """Per app and UTC day: attempts, distinct users and counts of each flag."""
-    five = ["area", "inputfeature", "similarity", "speed", "timeslot"]
-    any_flag = F.lit(False)
-    for f in five:
-        any_flag = any_flag | F.col(f"risk_{f}")
     return (reports.withColumn("day", F.to_date(utc_format(F.col("ts"), "yyyy-MM-dd")))
             .groupBy("app", "day")
             .agg(F.count("*").alias("attempts"),
                  F.count_distinct("username").alias("users"),
-                 *[F.count_if(F.col(f"risk_{f}")).alias(f) for f in five],
-                 F.count_if(any_flag).alias("flagged")))
+                 *[F.count_if(F.col(f"risk_{f}")).alias(f) for f in SCORED_RULES],
+                 F.count_if(flagged()).alias("flagged")))
 
 
 def login_risk_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -543,13 +510,9 @@ def login_risk_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_risk_summary(reports: DataFrame) -> DataFrame:
     """Per user: attempts, attempts flagged by any of the five scored rules, counts per rule,
     the flagged share, and the first and last attempt times."""
-    five = ["area", "inputfeature", "similarity", "speed", "timeslot"]
-    any_flag = F.lit(False)
-    for f in five:
-        any_flag = any_flag | F.col(f"risk_{f}")
     summary = (reports.groupBy(*KEY)
-               .agg(F.count("*").alias("attempts"), F.count_if(any_flag).alias("flagged"),
-                    *[F.count_if(F.col(f"risk_{f}")).alias(f) for f in five],
+               .agg(F.count("*").alias("attempts"), F.count_if(flagged()).alias("flagged"),
+                    *[F.count_if(F.col(f"risk_{f}")).alias(f) for f in SCORED_RULES],
                     F.min("ts").alias("first_attempt"), F.max("ts").alias("last_attempt")))
     return summary.withColumn("flagged_share", F.col("flagged") / F.col("attempts"))
 
@@ -558,7 +521,7 @@ def login_user_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_risk_summary(login_risk_report(spark, data_dir))
 
 
-def _with_outcome(attempts: DataFrame, events: DataFrame) -> DataFrame:
+def with_outcome(attempts: DataFrame, events: DataFrame) -> DataFrame:
     """Attempts with ``succeeded``: a success of the same app, username and uuid exists, at any time."""
     key = ["app", "username", "uuid"]
     successes = events.where(F.col("kind") == "SUCCESS").select(*key, F.lit(True).alias("succeeded")).distinct()
@@ -568,7 +531,7 @@ def _with_outcome(attempts: DataFrame, events: DataFrame) -> DataFrame:
 def login_source_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, city and hour, the users tried and the attempts that failed: many of both mean password guessing."""
     events = parsed_events(spark, data_dir)
-    tried = _with_outcome(events.where(F.col("kind") == "EVALUATE"), events)
+    tried = with_outcome(events.where(F.col("kind") == "EVALUATE"), events)
     user, failed = F.struct("app", "username"), ~F.col("succeeded")
     return tried.groupBy("device", "city", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count("*").alias("attempts"), F.count_distinct(user).alias("users"),
@@ -577,9 +540,9 @@ def login_source_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app and risk rule, how many flagged and unflagged attempts went on to succeed."""
-    judged = _with_outcome(login_risk_report(spark, data_dir), parsed_events(spark, data_dir))
+    judged = with_outcome(*report_and_events(spark, data_dir))
     rules = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(f"risk_{r}"), F.lit(False)).alias("hit"))
-                                for r in ("area", "inputfeature", "similarity", "speed", "timeslot")])).alias("r")
+                                for r in SCORED_RULES])).alias("r")
     hit, succeeded = F.col("r.hit"), F.col("succeeded")
     return judged.select("app", "succeeded", rules).groupBy("app", "r.rule").agg(
         F.count_if(hit).alias("flagged"), F.count_if(hit & succeeded).alias("flagged_succeeded"),

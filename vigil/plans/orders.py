@@ -449,6 +449,20 @@ def coupon_awards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coupon_awards(orders(spark, data_dir), load(spark, data_dir, "coupon_rules"))
 
 
+def coupon_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coupon rule: orders while it was in force, awards, users reached, cost and revenue."""
+    rules = load(spark, data_dir, "coupon_rules").select("seq", "category", "threshold", "coupon")
+    judged = coupon_awards(orders(spark, data_dir), rules).select("seq", "user_id", "category", "amount", "status")
+    award = F.col("status") == "award"
+    totals = asof_join(judged, rules, "category", "seq", ["threshold"]).where(F.col("rule_seq").isNotNull()).groupBy("rule_seq").agg(
+        F.count("*").alias("orders"), F.count_if(award).alias("awards"), F.count_distinct(F.when(award, F.col("user_id"))).alias("users"),
+        F.sum(A.to_cents(F.col("amount"))).alias("cents"))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
+    return rules.withColumnRenamed("seq", "rule_seq").join(totals, "rule_seq", "left").select(
+        "rule_seq", "category", "threshold", "coupon", *[count(c).alias(c) for c in ("orders", "awards", "users")],
+        (count("awards") * F.col("coupon")).alias("cost"), (count("cents") / 100).alias("revenue"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _AMOUNTS = "(SELECT DISTINCT * FROM shop_orders WHERE amount IS NOT NULL)"

@@ -46,7 +46,7 @@ def classified_stream(spark: SparkSession, data_dir: str, lateness_ms: int = ALL
             .parquet(f"{marks}/batch_id={batch_id}")
 
     def start():
-        return (feeder.stream().writeStream.foreachBatch(classify_batch).option("checkpointLocation", ckpt)
+        return (feeder.stream().dropDuplicates(["seq"]).writeStream.foreachBatch(classify_batch).option("checkpointLocation", ckpt)
                 .trigger(availableNow=True).start())
 
     replay(feeder, start)
@@ -60,3 +60,20 @@ def late_window_emissions_stream(spark: SparkSession, data_dir: str) -> DataFram
 def late_side_output_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified_stream(spark, data_dir).where(F.col("status") == "too_late").select(
         "seq", "event_ms", "word", "window_start")
+
+
+def word_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event-time window: how often it was emitted, its joined words at the end, and its too-late rows.
+
+    All emissions and the too-late rows are also written, to a table each.
+    """
+    rows = classified_stream(spark, data_dir)
+    emissions_of(rows).write.parquet(work_path(spark, "late_emissions"))
+    too_late = F.col("status") == "too_late"
+    rows.where(too_late).select("seq", "event_ms", "word", "window_start").write.parquet(work_path(spark, "late_side_output"))
+    words = F.array_sort(F.collect_list(F.when(~too_late, F.struct("seq", "word"))))
+    windows = rows.groupBy("window_start").agg(
+        (F.count_if(F.col("status") == "late") + F.max((F.col("status") == "on_time").cast("long"))).alias("emissions"),
+        words.alias("words"), F.count_if(too_late).alias("too_late"))
+    value = F.when(F.size("words") > 0, F.array_join(F.transform("words", lambda w: w["word"]), "|"))
+    return windows.select("window_start", "emissions", value.alias("value"), "too_late")

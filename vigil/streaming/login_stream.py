@@ -140,6 +140,8 @@ def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -
             })
         profile["max_seq"] = int(r.seq)
     profile["cities"] = sorted(cities)
+    # A device that none of the last successes used counts as forgotten for good.
+    profile["devices"] = {d: at for d, at in profile["devices"].items() if at > profile["n"] - keep}
     profile["sigs"] = signatures.to_json()
     state.update((json.dumps(profile),))
     columns = [c.split(" ")[0] for c in SNAPSHOT_SCHEMA.split(", ")]
@@ -163,9 +165,8 @@ def risk_stream(lines: DataFrame, reports_path: str, text_path: str, rejects_pat
     events = L.login_events(converted).withColumn("ts_ms", F.unix_millis("ts"))
     rejects = L.login_rejects(converted)
     tagged = (events.select("seq", "kind", *KEY, "uuid", "ts_ms", "city", "lon", "lat", "features", "device",
-                            "password", "weekday", "hour", F.col("day").cast("string").alias("day"))
-              .withColumn("_reject", F.lit(None).cast("string")))
-    rejected = rejects.select("seq", "received_at", "reason", "line")
+                            "password", "weekday", "hour", F.col("day").cast("string").alias("day")))
+    rejected = rejects.select("seq", "received_at", "reason").dropDuplicates(["seq"])
     snapshots = tagged.groupBy(*KEY).applyInPandasWithState(
         profile_snapshots, SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
@@ -193,26 +194,38 @@ def risk_stream(lines: DataFrame, reports_path: str, text_path: str, rejects_pat
     return main, side
 
 
-def login_risk_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    """Replay the log in seq order, restarting the job from its checkpoint after every chunk."""
+def replayed_risk_stream(spark: SparkSession, data_dir: str, chunks: int = 3, all_rules: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Replay the log in seq order, restarting the job from its checkpoint after every chunk: reports and rejects."""
     feeder = Feeder(load(spark, data_dir, "login_log"), "seq", chunks, "login_stream")
     reports, text = work_path(spark, "stream_reports"), work_path(spark, "stream_report_lines")
     rejects, ckpt = work_path(spark, "stream_rejects"), work_path(spark, "stream_checkpoint")
 
     class Both:
         def __init__(self):
-            self.main, self.side = risk_stream(feeder.stream(), reports, text, rejects, ckpt)
-
-        def awaitTermination(self, timeout):
-            self.main.awaitTermination(timeout)
-            self.side.awaitTermination(timeout)
+            self.queries = risk_stream(feeder.stream(), reports, text, rejects, ckpt, all_rules)
 
-        def stop(self):
-            self.main.stop()
-            self.side.stop()
+        def awaitTermination(self):
+            for query in self.queries:
+                query.awaitTermination()
 
         def exception(self):
-            return self.main.exception() or self.side.exception()
+            return next((e for e in (q.exception() for q in self.queries) if e), None)
 
     replay(feeder, Both)
-    return spark.read.parquet(reports).select(*REPORT_COLUMNS)
+    return (spark.read.parquet(reports).select(*REPORT_COLUMNS),
+            spark.read.parquet(rejects).select("seq", "received_at", "reason"))
+
+
+def login_risk_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
+    """The risk report, kept up to date while log lines stream in."""
+    return replayed_risk_stream(spark, data_dir, chunks)[0]
+
+
+def login_risk_stream_all_rules(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
+    """The streamed risk report with the remembered-device and attempts-per-day rules on as well."""
+    return replayed_risk_stream(spark, data_dir, chunks, all_rules=True)[0]
+
+
+def login_stream_rejects(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
+    """Lines that the streamed risk report had to set aside, with the reason and without their text."""
+    return replayed_risk_stream(spark, data_dir, chunks)[1]

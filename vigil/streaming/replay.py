@@ -20,14 +20,15 @@ from vigil.session import work_path
 
 
 class Feeder:
-    def __init__(self, table: DataFrame, order: str, chunks: int, name: str):
+    def __init__(self, table: DataFrame, order: str, chunks: int, name: str,
+                 splits: list[float] | None = None):
         spark = table.sparkSession
         self.spark = spark
         self.schema = table.schema
         self.chunks = chunks
         self.staged = work_path(spark, f"{name}_staged")
         self.watched = work_path(spark, f"{name}_incoming")
-        bucketed = with_order_buckets(table, order, chunks).withColumn("_chunk", F.col("_scan_bucket").cast("int"))
+        bucketed = with_order_buckets(table, order, chunks, splits).withColumn("_chunk", F.col("_scan_bucket").cast("int"))
         bucketed.drop("_scan_bucket").write.partitionBy("_chunk").parquet(self.staged)
         # An empty first file lets a stream be declared before the first chunk lands.
         spark.createDataFrame([], self.schema).write.parquet(self.watched)
