@@ -37,7 +37,7 @@ def _texts():
             words[rng.randrange(len(words))] = "Changed"
         texts.append(" ".join(words))
     texts += [line + "\n" + prose(25) + "\n\n" + line, "\n\n" + line, "a b\nc d\ne f g\n" + prose(9), "x\na b\nc d\ne f g"]
-    return texts + [None, "", " \t\r\n", "one", "one", "no no " * 40, "€ 漢字 ß x", prose(6000), "a\x1cb \x0bc"]
+    return texts + [None, "", " \t\r\n", "one", "one", "no no " * 40, "€ 漢字 ß x", prose(6000), "a\x1cb \x0bc", "a ~ b~c ~~ ~5"]
 
 
 @pytest.fixture(scope="module")

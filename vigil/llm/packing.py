@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,10 @@ from vigil.session import shuffle_partitions
 CAPACITY = 2048
 #: The id that ends every document.
 END_ID = 0
+#: Words handed to the tokenizer at once; its results are far larger than the ids taken from them.
+WORDS_AT_ONCE, WORDS_A_LINE = 8192, 256
+#: Stands between the words of a line.
+MARK = "~"
 
 
 def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
@@ -95,16 +98,38 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def _word_ids(tokenizer, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each word has.
+
+    Words go to the tokenizer as lines of many, with a mark between them that
+    has one id. If a word of a line holds that id itself, the line's words are
+    encoded one by one.
+    """
+    encode = lambda texts: [np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    mark = encode([MARK])[0]
+    flat, sizes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for at in range(0, len(vocabulary), WORDS_AT_ONCE):
+        spelled = [w.decode("utf-8", "surrogatepass") for w in vocabulary.slice(at, WORDS_AT_ONCE).to_pylist()]
+        lines = [spelled[i:i + WORDS_A_LINE] for i in range(0, len(spelled), WORDS_A_LINE)]
+        for line, ids in zip(lines, encode([f" {MARK} ".join(line) for line in lines])):
+            between = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else np.empty(0, np.int64)
+            if len(mark) == 1 and len(between) == len(line) - 1:
+                sizes.append(np.diff(between, prepend=-1, append=len(ids)) - 1)
+                flat.append(np.delete(ids, between))
+            else:
+                each = encode(line)
+                sizes.append(np.fromiter(map(len, each), np.int64, len(each)))
+                flat.extend(each)
+    return np.concatenate(flat).astype(np.uint32), np.concatenate(sizes)
+
+
 def _pieces(path: str, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
         for table in chunks(batches, limit=16 << 20):
             # This tokenizer never joins text across white space, so each distinct word is encoded once.
             words = Words(table["text"])
-            spelled = [w.decode("utf-8", "surrogatepass") for w in words.vocabulary.to_pylist()]
-            of = [e.ids for e in tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
-            size = np.fromiter(map(len, of), np.int64, len(of))
-            flat = np.fromiter(chain.from_iterable(of), np.uint32, int(size.sum()))
+            flat, size = _word_ids(tokenizer, words.vocabulary)
             begin = np.cumsum(size) - size
             rows, kept = [], []
             for doc, a, b in zip(table["doc_id"].to_pylist(), words.offsets[:-1], words.offsets[1:]):
