@@ -76,6 +76,7 @@ CASES = [
 STREAM_CASES = [
     (word_counts.word_global_count, word_counts.WORD_TOTALS_SQL),
     (word_counts.cumulative_word_count, word_counts.WORD_TOTALS_SQL),
+    (word_counts.word_batch_totals, word_counts.WORD_BATCH_TOTALS_SQL),
     (word_counts.resumable_word_count, word_counts.WORD_TOTALS_SQL),
     (word_counts.word_account_stream_join, word_counts.WORD_ACCOUNT_STREAM_JOIN_SQL),
 ]

@@ -53,6 +53,44 @@ def cumulative_word_count(spark: SparkSession, data_dir: str, chunks: int = 4) -
     return _last_emission(spark, out)
 
 
+BATCH_TOTALS_SCHEMA = "batch_day date, word string, n long, total long, batch_id long"
+
+
+def add_batch_totals(out: str):
+    """A ``foreachBatch`` function that writes each word's count in the batch and in total under ``out``.
+
+    The totals continue those of the batch before. A batch that runs again
+    reads the same ones and replaces its own folder, so it counts once.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Redelivered rows carry the same arrival time, so they are in the same day's batch.
+        rows = batch.dropDuplicates(["seq"])
+        day = batch.agg(F.max(F.to_date("arrived_at"))).first()[0]
+        counts = rows.groupBy("word").agg(F.count("*").alias("n"))
+        earlier = batch.sparkSession.read.schema(BATCH_TOTALS_SCHEMA).parquet(out).where(F.col("batch_id") == batch_id - 1)
+        totals = earlier.select("word", "total").join(counts, "word", "full").select(
+            F.lit(day).cast("date").alias("batch_day"), "word", F.coalesce("n", F.lit(0)).alias("n"),
+            (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total"))
+        totals.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    return write_batch
+
+
+def word_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each day's batch of words, every word so far with its count of that day and its total."""
+    words = load(spark, data_dir, "word_stream").where(F.col("word").isNotNull()).withColumn("day", F.unix_date(F.to_date("arrived_at")))
+    days = sorted(r.day for r in words.select("day").distinct().collect())
+    feeder = Feeder(words, "day", len(days), "daily_words", [-float("inf"), *map(float, days[1:]), float("inf")])
+    out, ckpt = work_path(spark, "batch_totals_out"), work_path(spark, "batch_totals_ckpt")
+    spark.createDataFrame([], BATCH_TOTALS_SCHEMA).drop("batch_id").write.parquet(out)
+
+    def start():
+        return (feeder.stream().writeStream.foreachBatch(add_batch_totals(out)).option("checkpointLocation", ckpt)
+                .trigger(availableNow=True).start())
+
+    replay(feeder, start)
+    return spark.read.schema(BATCH_TOTALS_SCHEMA).parquet(out).drop("batch_id")
+
+
 def resumable_word_count_run(spark: SparkSession, data_dir: str, chunks: int = 4) -> tuple[DataFrame, str]:
     """Word totals over a stream stopped and restarted from its checkpoint after every chunk."""
     feeder = _feeder(spark, data_dir, chunks, "resumable_words")
@@ -145,6 +183,14 @@ WORD_TOTALS_SQL = """
 SELECT word, count(*) AS n FROM (SELECT DISTINCT * FROM word_stream) WHERE word IS NOT NULL GROUP BY word
 """
 
+WORD_BATCH_TOTALS_SQL = """
+WITH words AS (SELECT DISTINCT * FROM word_stream WHERE word IS NOT NULL),
+     counts AS (SELECT CAST(arrived_at AS DATE) AS day, word, count(*) AS n FROM words GROUP BY ALL)
+SELECT d.day AS batch_day, c.word, CAST(coalesce(sum(c.n) FILTER (c.day = d.day), 0) AS BIGINT) AS n, CAST(sum(c.n) AS BIGINT) AS total
+FROM (SELECT DISTINCT day FROM counts) d JOIN counts c ON c.day <= d.day
+GROUP BY d.day, c.word
+"""
+
 WORD_ACCOUNT_STREAM_JOIN_SQL = """
 SELECT w.seq, w.word, w.user_id, a.app, a.username
 FROM (SELECT DISTINCT * FROM word_stream) w JOIN accounts a ON a.id = w.user_id
