@@ -37,7 +37,8 @@ def _texts():
             words[rng.randrange(len(words))] = "Changed"
         texts.append(" ".join(words))
     texts += [line + "\n" + prose(25) + "\n\n" + line, "\n\n" + line, "a b\nc d\ne f g\n" + prose(9), "x\na b\nc d\ne f g"]
-    return texts + [None, "", " \t\r\n", "one", "one", "no no " * 40, "€ 漢字 ß x", prose(6000), "a\x1cb \x0bc", "a ~ b~c ~~ ~5"]
+    return texts + [None, "", " \t\r\n", "one", "one", "no no " * 40, "€ 漢字 ß x", prose(6000), "a\x1cb \x0bc", "a ~ b~c ~~ ~5",
+                    line + "\nles\n \nx", "q\n" + line + "\nles\n \nx\nz", "a b c\nd\ne f g\ny", "z\na b c\nd\ne f g\nx"]
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +114,6 @@ def test_repeated_lines_match_a_scan_in_order(docs, texts, none):
                     if run in seen:
                         gone[a:b + 1] = [True] * len(run)
                     seen.add(run)
-                    break
         want[i] = (len(lines), sum(gone), "".join(p for p, g in zip(parts, gone) if not g) if any(gone) else t)
     out = remove_repeated_lines(docs)
     got = _by_id(out.select("row.doc_id", "n_lines", "n_removed", "text"), "n_lines", "n_removed", "text")

@@ -6,9 +6,12 @@ comes from its own rank and that of the suffix as many lines further on. Suffixe
 that share a longest common prefix of some depth are neighbours in this order
 and have equal ranks at that depth; such an interval is a repeated run.
 
-The depth that matters is known for each line: as many lines as hold
-``min_words`` words. So doubling ends there, and lines that occur only once
-leave after the first step. Ranks are taken from a distributed sort.
+The depths that matter are known beforehand: those of the shortest runs with
+``min_words`` words that start or end at some line. Together they cover every
+line of a longer repeated run: what follows a line in it holds enough words, or
+what leads up to it does, or the shortest run at its start reaches over the
+line. So doubling ends there, and lines that occur only once leave after the
+first step. Ranks are taken from a distributed sort.
 """
 
 from __future__ import annotations
@@ -42,9 +45,15 @@ def _lines(min_words: int):
             here = np.arange(len(text))
             depth = np.searchsorted(words, words[:-1] + min_words) - here
             depth[here + depth > lines.offsets[text + 1]] = 0  # the text ends before the run is long enough
+            # The shortest runs that end at a line: those with one start have all depths from ``depth`` to ``longest``.
+            start = np.searchsorted(words, words[1:] - min_words, "right") - 1
+            whole = start >= lines.offsets[text]
+            longest = depth.copy()
+            np.maximum.at(longest, start[whole], (here + 1 - start)[whole])
             yield pa.RecordBatch.from_arrays(
                 [table["doc_id"].combine_chunks().take(pa.array(text)), pa.array(here - lines.offsets[text]),
-                 pa.array(lines.hashes().view(np.int64)), pa.array(depth.astype(np.int64))], ["doc_id", "line", "id", "depth"])
+                 pa.array(lines.hashes().view(np.int64)), pa.array(depth.astype(np.int64)), pa.array(longest.astype(np.int64))],
+                ["doc_id", "line", "id", "depth", "longest"])
     return run
 
 
@@ -60,18 +69,20 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``. Runs overlap where a longer run repeats.
     """
-    lines = stored(docs.where("doc_id is not null").mapInArrow(_lines(min_words), "doc_id long, line long, id long, depth long"), "lines")
+    lines = stored(docs.where("doc_id is not null").mapInArrow(_lines(min_words), "doc_id long, line long, id long, depth long, longest long"), "lines")
     suffixes, width, found = _ranked(lines, ["id"]), 1, None
     while True:
         # Runs of ``depth`` lines, from two overlapping runs of ``width``.
         second = suffixes.select("doc_id", F.col("line").alias("at"), F.col("rank").alias("rank2"))
-        ready = suffixes.where((F.col("depth") >= width) & (F.col("depth") < 2 * width)).withColumn("at", F.col("line") + F.col("depth") - width)
+        depths = F.sequence(F.greatest("depth", F.lit(width)), F.least("longest", F.lit(2 * width - 1)))
+        ready = (suffixes.where((F.col("longest") >= width) & (F.col("depth") < 2 * width)).withColumn("depth", F.explode(depths))
+                 .withColumn("at", F.col("line") + F.col("depth") - width))
         interval = ready if width == 1 else ready.join(second, ["doc_id", "at"])
         key = ["rank", "depth"] if width == 1 else ["rank", "rank2", "depth"]
         first = interval.groupBy(*key).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
         later = interval.join(first, key).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "depth")
         found = later if found is None else found.unionByName(later)
-        further = suffixes.where(F.col("depth") >= 2 * width)
+        further = suffixes.where(F.col("longest") >= 2 * width)
         if further.isEmpty():
             return found
         pairs = suffixes.withColumn("at", F.col("line") + width).join(second, ["doc_id", "at"]).drop("at")
