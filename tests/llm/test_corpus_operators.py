@@ -5,12 +5,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vigil.llm.languages import fit_language_filters, predict_languages
 from vigil.llm.licences import licence_notices
 from vigil.llm.line_runs import remove_repeated_lines
-from vigil.llm.near_duplicates import near_duplicate_groups
+from vigil.llm.near_duplicates import BANDS, ROWS, minima, near_duplicate_groups, shingle_hashes
 from vigil.llm.packing import packed_sequences, packing_plan
 from vigil.llm.phrase_index import build_index, contamination, passage_matches
 from vigil.llm.quality import quality_rules
@@ -84,6 +86,25 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_duplicate_groups(none).count() == 0
 
 
+def test_near_copies_meet_behind_other_texts(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefgh", k=8))
+    least = lambda text: minima(next(shingle_hashes(pa.array([text]))))
+    words = [word() for _ in range(100)]
+    text = " ".join(words)
+    parts = [" ".join(words[k:k + 5]) for k in range(96)]
+    holders = np.array([least(p) for p in parts]).argmin(axis=0)
+    texts = []
+    for band in range(BANDS):  # a made-up text with a smaller id that shares this band and little else
+        places, other = slice(band * ROWS, (band + 1) * ROWS), ""
+        while not other or (least(other)[places] != least(text)[places]).any():
+            other = " ".join(f"{parts[k]} {word()}" for k in sorted(set(holders[places]), key=lambda _: rng.random()))
+        texts.append(other)
+    rows = list(enumerate([*texts, text, text + " end"]))
+    got = _by_id(near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=85), "component_id")
+    assert got == {i: (min(i, BANDS),) for i, _ in rows}
+
+
 def test_repeated_passages_match_a_scan_in_order(docs, texts, none):
     want, seen = {}, set()
     for i, t in texts.items():

@@ -8,10 +8,12 @@ full sets. At similarity 0.8 a pair shares no band once in 300,000 times, at
 0.85 once in 100 million.
 
 Large groups never become rows of pairs. Documents with equal sets are one
-candidate. The members of a bucket are only estimated against its smallest
-one; what is loosely similar forms a family. A family's full sets meet in one
-task, or in several block by block if it is large, and each task returns just
-the links that join documents not yet joined.
+candidate. The members of a bucket are first estimated against its smallest
+one; what is loosely similar forms a family. Where a bucket's other members
+are of several families, these are estimated against each other too, so every
+pair that shares a bucket is in one family or ruled out. A family's full sets
+meet in one task, or in several block by block if it is large, and each task
+returns just the links that join documents not yet joined.
 """
 
 from __future__ import annotations
@@ -31,10 +33,9 @@ SHINGLE = 5
 BANDS, ROWS, BITS = 32, 5, 4
 MINIMA = BANDS * ROWS
 _LONGS = MINIMA * BITS // 64
-#: How far below the threshold a document may be estimated to stay in a bucket's family.
-#: Two linked documents share many buckets, and one where both stay is enough.
+#: How far below the threshold two documents may be estimated to be of one family.
 MARGIN = 0.25
-#: Documents of a family that are compared in one task with each other, or with as many more.
+#: Documents of a family or bucket that are compared in one task with each other, or with as many more.
 BLOCK = 4000
 #: Bits of the filter that keeps texts without a similar one out of the shuffle: at most 131,072 rows of 64.
 BITMAP = 1 << 23
@@ -142,6 +143,52 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differing / MINIMA - chance) / (1 - chance)
 
 
+def _across(percent: int):
+    """Links between similar members of a bucket that are of different families, as few as join these."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, side = table["first"].to_numpy(), table["side"].to_numpy()
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _LONGS)
+        _, root, size = np.unique(table["family"].to_numpy(), return_inverse=True, return_counts=True)
+        chance, links = 2.0**-BITS, []
+        most = (1 - chance) * (1 - percent / 100 + MARGIN) * MINIMA  # differing minima
+        for i in np.flatnonzero(root != size.argmax()):
+            others = np.flatnonzero((root != root[i]) & ((side != side[i]) | (side.min() == side.max())))
+            x = bits[others] ^ bits[i]
+            x |= x >> np.uint64(1)
+            x |= x >> np.uint64(2)
+            similar = others[np.bitwise_count(x & np.uint64(0x1111111111111111)).sum(axis=1) <= most]
+            for j in similar:
+                if root[j] != root[i]:
+                    links.append((ids[i], ids[j]))
+                    root[root == root[j]] = root[i]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _meetings(rows: DataFrame, node: str) -> DataFrame:
+    """Deal each group's rows to its ``blocks``, so that any two meet in some pair of blocks ``one, two``."""
+    own = F.pmod(F.xxhash64(node), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return rows.select("*", own.alias("side"), other.alias("other")).select(
+        "*", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two")).drop("blocks", "other")
+
+
+def _families(buckets: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """Families ``(node, component)`` that hold every loosely similar pair of any bucket ``(key, first, head, n)``."""
+    near = estimated_similarity(F.col("x"), F.col("y")) >= percent / 100 - MARGIN
+    loose = (buckets.where("first <> head").select(F.col("head").alias("a"), F.col("first").alias("b")).distinct()
+             .join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").where(near).select("a", "b"))
+    families = connected_components(loose)
+    # The smallest member has been compared with all others; these may still be similar to each other.
+    rest = stored(buckets.where("first <> head and n > 2").join(families, F.col("first") == F.col("node"), "left").select(
+        "key", "first", F.coalesce("component", "first").alias("family")), "rest")
+    mixed = rest.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("family").alias("low"), F.max("family").alias("high"))
+    unsettled = rest.join(mixed.where("low < high").select("key", "blocks"), "key").join(bits, "first")
+    links = stored(_meetings(unsettled, "first").groupBy("key", "one", "two").applyInArrow(_across(percent), "a long, b long"), "across")
+    return families if links.isEmpty() else connected_components(families.toDF("a", "b").unionByName(links))
+
+
 def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id is in ``ids``, and few others, without a shuffle of the texts.
 
@@ -161,11 +208,7 @@ def _confirmed(families: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     members = families.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks")
     sets = _likely(docs, members).join(members, "doc_id").select("doc_id", "text", "family", "blocks").mapInArrow(
         _sets, "doc_id long, family long, blocks long, shingles array<long>")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    meeting = sets.select("*", own.alias("own"), other.alias("other")).select(
-        "doc_id", "shingles", "family", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), F.col("own").alias("side"))
-    return meeting.groupBy("family", "one", "two").applyInArrow(_links(percent), "a long, b long")
+    return _meetings(sets, "doc_id").groupBy("family", "one", "two").applyInArrow(_links(percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -189,13 +232,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     keys = classes.select("first", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(keys.join(shared.select("key", "head"), "key"), "buckets")
-    bits = classes.select("first", "bits")
-
-    near = estimated_similarity(F.col("x"), F.col("y")) >= percent / 100 - MARGIN
-    loose = (buckets.where("first <> head").select(F.col("head").alias("a"), F.col("first").alias("b")).distinct()
-             .join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").where(near).select("a", "b"))
-    groups = connected_components(_confirmed(connected_components(loose), docs, percent))
+    buckets = stored(keys.join(shared, "key"), "buckets")
+    groups = connected_components(_confirmed(_families(buckets, classes.select("first", "bits"), percent), docs, percent))
 
     classes = classes.select(*equal, "first").join(groups, F.col("first") == F.col("node"), "left")
     found = classes.select(*equal, F.coalesce("component", "first").alias("component_id"))
