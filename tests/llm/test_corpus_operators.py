@@ -288,4 +288,10 @@ def test_licences_are_found_by_their_wording(spark, docs, none):
     rows = {r.doc_id: r for r in licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [rows[i].licences for i in range(6)] == [["MIT"], ["Apache-2.0"], [], [], [], ["ISC"]]
     assert rows[0].best == 1.0 and rows[2].best is None
+    grant = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+             "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n")
+    rest = "\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY."
+    wrapped = ["# " + (grant + rest).replace("\n", "\n# "), "Some words come first, and they go on\nfor a while. " + grant + rest[1:] * 2]
+    found = licence_notices(spark.createDataFrame(list(enumerate(wrapped)), "doc_id long, text string")).collect()
+    assert [r.licences for r in found] == [["GPL-3.0"]] * 2
     assert licence_notices(docs).count() == docs.count() and licence_notices(none).count() == 0

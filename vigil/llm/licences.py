@@ -1,7 +1,8 @@
 """Find licence notices by the Dice coefficient of word bigrams.
 
-Each sentence and each paragraph of a text is normalised and compared with
-licence templates. The coefficient of two bigram sets can only reach the
+Each sentence, line and paragraph of a text is normalised and compared with
+licence templates; a sentence may be wrapped over several lines, also in a
+comment. Texts without any of the templates' telling words are left out. The coefficient of two bigram sets can only reach the
 threshold if their sizes are close, so the size of a passage leaves few
 templates to compare, mostly none. The templates are a constant of the plan:
 nothing is joined or shuffled.
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from vigil.llm.quality import let
 
 MIN_DICE = 0.8
+#: Marks before and after the text of a comment line.
+COMMENT_MARKS = r"(?m)^[ \t]*(?:#+|//+|/\*+|\*+/?|;+|--+|%+|<!--+|>+)|(?:\*+/|--+>)[ \t\r]*$"
+SENTENCE_END = r"(?<=[.!?:;])\s+(?=\p{Lu})"
 #: Passages that state or grant a licence, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -54,6 +58,18 @@ def bigrams(words: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_words(grams: list[str], min_dice: float) -> set[str]:
+    """Words of a template, long ones first, of which every text that reaches the coefficient has at least one."""
+    left, told = list(grams), set()
+    for word in sorted({w for g in grams for w in g.split(" ")}, key=lambda w: (-len(w), w)):
+        # A passage with only the bigrams that are left has at least as many itself.
+        if 2 * len(left) < min_dice * (len(left) + len(grams)):
+            break
+        told.add(word)
+        left = [g for g in left if word not in g.split(" ")]
+    return told
+
+
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, id_col: str = "doc_id",
                     text_col: str = "text", min_dice: float = MIN_DICE) -> DataFrame:
     """Per document, the passages that match a licence template.
@@ -82,10 +98,15 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
         few = lambda words: F.when((F.size(words) > shortest / apart) & (F.size(words) >= 2), let(bigrams(words), compare))
         return let(normal_words(passage), few)
 
+    telling = "|".join(sorted({w for _, g in known for w in telling_words(g, min_dice)}))
+    tells = lambda x: F.lower(x).rlike(telling)
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    passages = F.array_union(F.split(text, r"\n|(?<=[.!?:;])\s+(?=\p{Lu})"), F.array_union(F.split(text, r"\n"), F.split(text, r"\n\s*\n")))
+    plain = F.regexp_replace(text, COMMENT_MARKS, "")
+    cuts = [F.split(text, rf"\n|{SENTENCE_END}"), F.split(text, r"\n"), F.split(text, r"\n\s*\n"),
+            let(plain, lambda t: F.array_union(F.split(t, rf"\n\s*\n|{SENTENCE_END}"), F.split(t, r"\n\s*\n")))]
+    passages = F.when(tells(text), F.array_distinct(F.concat(*cuts))).otherwise(F.array().cast("array<string>"))
     # Characters bound the words of a passage from below, so most need no splitting into words.
-    matched = F.transform(F.filter(passages, lambda p: F.length(p) >= 2 * shortest / apart), lambda p: let(closest(p), lambda c: F.struct(
+    matched = F.transform(F.filter(passages, lambda p: (F.length(p) >= 2 * shortest / apart) & tells(p)), lambda p: let(closest(p), lambda c: F.struct(
         p.alias("passage"), c["licence"].alias("licence"), (-c["dice"]).alias("dice"))))
     found = docs.select(docs[id_col].alias("doc_id"), F.filter(matched, lambda m: m["dice"] >= min_dice).alias("notices"))
     return found.select("doc_id", F.array_sort(F.array_distinct(F.transform("notices", lambda m: m["licence"]))).alias("licences"),
