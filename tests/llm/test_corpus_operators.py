@@ -279,6 +279,13 @@ def test_surrogates_keep_kind_format_and_identity(spark, none):
     assert re.fullmatch(r"password=[0-9a-f]{10} from (\d+\.){3}\d+", rows[4].text) and "3f9a8b7c6d" not in rows[4].text
     assert [rows[i].text for i in (5, 6, 7)] == texts[5:] and [rows[i].n_replaced for i in range(8)] == [2, 2, 3, 2, 2, 0, 0, 0]
     assert replace_personal_data(none, "k").count() == 0
+    # Made-up numbers and secrets in other forms.
+    forms = ["415-555-0132", "212.555.0100", "1 415 555 0133", "+14155550132", "+49 30 1234567", "+49 (0)30 7654321", "Password: hunter2hunter", "API_KEY=Zx81Zx82Zx83"]
+    table = spark.createDataFrame([(i, f"see {t}, thanks") for i, t in enumerate(forms)], "doc_id long, text string")
+    for r in replace_personal_data(table, "k").collect():
+        value = re.split("[=:] ?", forms[r.doc_id])[-1]
+        assert r.n_replaced == 1 and value not in r.text and len(r.text) == len(forms[r.doc_id]) + 12
+        assert r.doc_id > 5 or re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", f"see {forms[r.doc_id]}, thanks")
 
 
 def test_licences_are_found_by_their_wording(spark, docs, none):

@@ -19,11 +19,13 @@ FEMALE, MALE = "Mrs|Ms|Miss|Frau|Madame|Señora", "Mr|Herr|Monsieur|Señor"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}(?!\d)",
+    # With an area code, in brackets or not; international in one piece; international in groups of any length.
+    "phone": r"(?<!\d)(?:\+?\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)(?:\+?\d{1,3}[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)"
+             r"|\+\d{7,15}(?!\d)|\+\d(?:[ ./()-]{0,2}\d){6,14}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?|[一-鿿]{{2,3}}(?:先生|女士)",
-    "secret": r"(?<=(?:password|passwd|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9+/_-]{8,}",
+    "secret": r"(?<=(?i:password|passwd|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9+/_-]{8,}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
