@@ -121,6 +121,13 @@ def test_repeated_passages_match_a_scan_in_order(docs, texts, none):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_rows_in_other_partitions_are_no_earlier_copies(spark):
+    text = " ".join(f"w{k}" for k in range(50))
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    apart = rows.union(rows).union(spark.createDataFrame([(2, text)], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.n_removed) for r in remove_repeated_passages(apart).collect()) == [(1, 0), (1, 0), (2, 50)]
+
+
 def test_repeated_lines_match_a_scan_in_order(docs, texts, none):
     want, seen = {}, set()
     for i, t in texts.items():

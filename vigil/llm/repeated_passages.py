@@ -97,21 +97,20 @@ def _pack(buckets: int):
 
 
 def first_windows(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For windows starting at ``at`` in ``codes``: whether no earlier one of them has the same words."""
+    """For windows starting at ``at`` in ``codes``: the number of the first one with the same words."""
     keys = _chain(mix(codes.astype(np.uint64)), WINDOW)[at]
     order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
     a, b = at[order][1:][same], at[order][:-1][same]
-    first = np.ones(len(at), bool)
+    first = np.arange(len(at))
     if all(np.array_equal(codes[a + k], codes[b + k]) for k in range(WINDOW)):
-        first[order[1:][same]] = False
+        fresh = np.concatenate((np.ones(min(1, len(at)), bool), ~same))
+        first[order] = order[fresh][np.cumsum(fresh) - 1]
         return first
     # Two different windows have the same hash: compare the words themselves.
-    seen: set[bytes] = set()
+    seen: dict[bytes, int] = {}
     for i, s in enumerate(at):
-        window = codes[s:s + WINDOW].tobytes()
-        first[i] = window not in seen
-        seen.add(window)
+        first[i] = seen.setdefault(codes[s:s + WINDOW].tobytes(), i)
     return first
 
 
@@ -136,7 +135,9 @@ def _mark(table: pa.Table) -> pa.Table:
     n = windows[head]
     within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     of = np.repeat(np.arange(len(head)), n)
-    later = ~first_windows(words.codes, words.offsets[of] + within)
+    first = first_windows(words.codes, words.offsets[of] + within)
+    # A repeated row of one document has the same windows at the same places: these are no later copies.
+    later = (doc[head[of]] != doc[head[of[first]]]) | (start[head[of]] + within != (start[head[of]] + within)[first])
     # Neighbouring marked windows of one string are one span.
     fresh = later & np.concatenate(([True], ~later[:-1] | (of[1:] != of[:-1])))
     size = np.bincount(np.cumsum(fresh)[later] - 1, minlength=fresh.sum())
