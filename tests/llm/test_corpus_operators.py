@@ -246,6 +246,10 @@ def test_proximity_matches_ignore_order(spark):
     index = build_index(docs)
     assert {r.doc_id for r in passage_matches(index, query, distance=4).collect()} == {1, 3}
     assert not passage_matches(index, query).count()
+    # The nearest "beta" of document 2 stands at the end of document 1.
+    docs = spark.createDataFrame([(1, "x beta"), (2, "alpha x x beta"), (3, "beta beta")], "doc_id long, text string").coalesce(1)
+    query = spark.createDataFrame([(9, "alpha beta")], "item_id long, text string")
+    assert [r.doc_id for r in passage_matches(build_index(docs), query, distance=4).collect()] == [2]
 
 
 def test_languages_and_toxicity_on_held_out_texts(spark, none):

@@ -87,15 +87,17 @@ def _meeting(places: list[np.ndarray], rare_first: list[int]) -> np.ndarray:
     return found
 
 
-def _near(places: list[np.ndarray], rare_first: list[int], distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last place around each occurrence of the rarest term that has every other term nearby."""
+def _near(places: list[np.ndarray], rare_first: list[int], distance: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place around each occurrence of the rarest term that has every other term nearby in its document."""
     centre = places[rare_first[0]]
     low, high = centre.copy(), centre.copy()
     for k in rare_first[1:]:
         at = np.searchsorted(places[k], centre)
         before, after = places[k][np.maximum(at - 1, 0)], places[k][np.minimum(at, len(places[k]) - 1)]
-        nearest = np.where(abs(before - centre) <= abs(after - centre), before, after)
-        ok = abs(nearest - centre) <= distance
+        doc = np.searchsorted(starts, centre, "right")
+        gap = [np.where(np.searchsorted(starts, x, "right") == doc, abs(x - centre), distance + 1) for x in (before, after)]
+        nearest = np.where(gap[0] <= gap[1], before, after)
+        ok = np.minimum(*gap) <= distance
         centre, low, high = centre[ok], np.minimum(low[ok], nearest[ok]), np.maximum(high[ok], nearest[ok])
     return low, high
 
@@ -121,7 +123,7 @@ def _search(queries, distance: int | None):
                 low = _meeting(places, rare_first)
                 high = low + len(window) - 1
             else:
-                low, high = _near(places, rare_first, distance)
+                low, high = _near(places, rare_first, distance, starts)
             inside = (low >= 0) & (np.searchsorted(starts, low, "right") == np.searchsorted(starts, high, "right"))
             if inside.any():
                 for i in items:
