@@ -269,6 +269,11 @@ def test_languages_and_toxicity_on_held_out_texts(spark, none):
     scores = {r.doc_id: r.score for r in score_toxicity(test, fit_toxicity(table.where("doc_id < 600"))).collect()}
     assert sum((scores[i] >= 0.5) == bool(rows[i][3]) for i in range(600, 900)) >= 290
     assert scores[1000] == scores[1002] < 0.5
+    # A group of equal texts is drawn in proportion: both labels are in a sample of half the rows.
+    same = spark.range(400).selectExpr("id as doc_id", "if(id % 2 = 0, 'zork', 'mild') as text", "int(id % 2 = 0) as toxic")
+    for size in (100, 200):
+        drawn = score_toxicity(same.where("doc_id < 2"), fit_toxicity(same, training_texts=size)).collect()
+        assert {r.doc_id: r.score > 0.5 for r in drawn} == {0: True, 1: False}
     assert {r.lang_pred for r in predict_languages(test, fit_language_filters(none)).collect()} == {"und"}
 
 

@@ -86,16 +86,18 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 training_texts: int = TRAINING_TEXTS) -> dict[int, float]:
-    """Fit the weights on about ``training_texts`` of the labelled texts, drawn by a hash of the text.
+                 training_texts: int = TRAINING_TEXTS, id_col: str = "doc_id") -> dict[int, float]:
+    """Fit the weights on about ``training_texts`` of the labelled texts, drawn by a hash of id and text.
+
+    So a large group of equal texts is drawn in proportion, not as a whole.
 
     Rows without a label are left out. Without labelled rows there are no weights.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where(labelled[label_col].isNotNull()).select(
-        labelled[text_col].cast("string").alias("text"), (labelled[label_col] > 0).cast("int").alias("label"))
+        labelled[id_col].alias("doc_id"), labelled[text_col].cast("string").alias("text"), (labelled[label_col] > 0).cast("int").alias("label"))
     share = min(1.0, training_texts / max(1, rows.count()))
-    sample = rows.withColumn("turn", F.xxhash64("text")).where(F.pmod("turn", F.lit(1_000_003)) < share * 1_000_003)
+    sample = rows.withColumn("turn", F.xxhash64("doc_id", "text")).where(F.pmod("turn", F.lit(1_000_003)) < share * 1_000_003)
     # One task fits the weights; its input is bounded by the size of the sample.
     weights = (sample.select("turn", "label", "text").mapInArrow(_featurize, "turn long, label int, features array<int>")
                .repartition(1).mapInArrow(_fit, "feature long, weight double"))
