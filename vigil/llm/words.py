@@ -8,7 +8,7 @@ codes and touch each distinct word once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +32,19 @@ _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).asty
 class Words:
     """The words of several texts: ``codes[offsets[i]:offsets[i + 1]]`` are those of text i.
 
-    A code is an index into ``vocabulary``. ``letters`` holds the words' bytes
-    without gaps, word w at ``ends[w]:ends[w + 1]``.
+    ``word_bytes`` tells which bytes belong to words: a table over all byte
+    values, or a function of the texts' bytes. A code is an index into
+    ``vocabulary``. ``letters`` holds the words' bytes without gaps, word w at
+    ``ends[w]:ends[w + 1]``; in the texts it starts at byte ``starts[w]``.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK, lower: bool = False):
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray | Callable[[np.ndarray], np.ndarray] = NOT_BLANK, lower: bool = False):
         data, at = text_bytes(texts)
-        inside = word_bytes[data]
+        inside = word_bytes(data) if callable(word_bytes) else word_bytes[data]
         before = np.empty_like(inside)
         before[:1], before[1:] = False, inside[:-1]
         before[at[:-1][at[:-1] < len(data)]] = False  # a text's first byte continues no word
-        starts = np.flatnonzero(inside & ~before)
+        self.starts = starts = np.flatnonzero(inside & ~before)
         self.letters = (_LOWER[data] if lower else data)[inside]
         # Bytes of words up to each start give the words' places among the letters.
         lengths = np.diff(np.append(np.cumsum(inside, dtype=np.int64)[starts] - 1, len(self.letters)))
