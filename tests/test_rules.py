@@ -270,13 +270,31 @@ def test_masking_stream_equals_batch(spark, small_dir, mode):
 def test_late_data_stream_equals_batch(spark, folder):
     from oracle import bag
     from vigil.streaming import late_data
-    classified = late_data.classified_stream(spark, folder)
-    assert bag(late_data.emissions_of(classified).collect()) == bag(words.word_late_window_emissions(spark, folder).collect())
-    side = classified.where("status = 'too_late'").select("seq", "event_ms", "word", "window_start")
-    assert bag(side.collect()) == bag(words.late_side_output(
+    emissions, too_late = late_data.replayed_late_windows(spark, folder)
+    assert bag(emissions.collect()) == bag(words.word_late_window_emissions(spark, folder).collect())
+    assert bag(too_late.collect()) == bag(words.late_side_output(
         words.word_rows(spark, folder).select("seq", "event_ms", "word")).collect())
 
 
+def test_windows_are_emitted_in_the_batch_that_closes_them_and_again_when_late_rows_come(spark):
+    from vigil.session import work_path
+    from vigil.streaming import late_data
+    from vigil.streaming.replay import run_available
+    # Made-up words: windows of five seconds, closed two seconds later and open to late rows for two more.
+    batches = [[(1, 1000, "a"), (2, 4000, "b")], [(2, 4000, "b"), (3, 6999, "c")], [(4, 2000, "d"), (5, 8998, "e"), (6, 0, "f")], [(7, 9000, "g"), (8, 100, "late")]]
+    landing, checkpoint = work_path(spark, "landing"), work_path(spark, "checkpoint")
+    windows = late_data.LateWindows(spark, work_path(spark, "late"))
+    seen = []
+    for rows in batches:
+        spark.createDataFrame(rows, "seq long, event_ms long, word string").write.mode("append").parquet(landing)
+        run_available(windows.start(spark.readStream.schema("seq long, event_ms long, word string").parquet(landing), checkpoint))
+        seen.append(sorted(r.value for r in windows.emissions().collect()))
+    assert seen == [[], ["a|b"], ["a|b", "a|b|d", "a|b|d|f"], ["a|b", "a|b|d", "a|b|d|f"]]
+    assert [(r.seq, r.word) for r in windows.too_late().collect()] == [(8, "late")]
+    windows.emit_open()
+    assert sorted(r.value for r in windows.emissions().collect()) == ["a|b", "a|b|d", "a|b|d|f", "c|e|g"]
+
+
 def test_positions_are_unique_with_a_column_outside_the_sort_key(spark):
     from vigil.operators.ordering import with_positions
     rows = spark.range(1_200_000).select((F.xxhash64("id") % 1_000_003).alias("k"), "id", F.rand(3).alias("other"))
@@ -297,7 +315,8 @@ def test_json_names_of_invalid_documents_are_null(spark):
     from vigil.sources.connectors import json_field
     # Made-up record values with the expected name.
     cases = [('{"name":"a"}', "a"), (' {"name":"a","b":[1,{"c":2}]} ', "a"), ("{'name':'x'}", None), ('{"name":"a"} junk', None),
-             ('{"name":"a"}{"name":"b"}', None), ('{"name":"a"', None), ("[1]", None), ('{"x":1}', None), (None, None), ("", None)]
+             ('{"name":"a"}{"name":"b"}', None), ('{"name":"a"', None), ("[1]", None), ('{"name":"a"}],[', None), ('[{"name":"a"}]', None), ('{"name":"a"},{"b":1}', None),
+             ('{"name":"é\\n \\"b\\""}', 'é\n "b"'), ('{"x":1}', None), (None, None), ("", None)]
     rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
     got = {r.i: r.n for r in rows.select("i", json_field(F.col("t")).alias("n")).collect()}
     assert [got[i] for i in range(len(cases))] == [n for _, n in cases]

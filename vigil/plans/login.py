@@ -258,9 +258,10 @@ def apply_rules(history: DataFrame, all_rules: bool = False, min_timeslot_logins
 
 def write_report_table(report: DataFrame, path: str) -> DataFrame:
     """Write reports partitioned by the attempt's UTC month and read the table back."""
-    (report.withColumn("month", utc_format(F.col("ts"), "yyyy-MM"))
-     .write.partitionBy("month").mode("errorifexists").parquet(path))
-    return report.sparkSession.read.parquet(path).select(*REPORT_COLUMNS)
+    by_month = report.withColumn("month", utc_format(F.col("ts"), "yyyy-MM"))
+    by_month.write.partitionBy("month").mode("errorifexists").parquet(path)
+    # The schema is given, as a report without rows leaves no file to infer it from.
+    return report.sparkSession.read.schema(by_month.schema).parquet(path).select(*REPORT_COLUMNS)
 
 
 def report_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -133,25 +133,31 @@ def word_window_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
         "word", "window_start", "n", F.col("total").cast("long").alias("total"))
 
 
-def session_counts(rows: DataFrame, gap_seconds: int = 5, key: str = "word", ts: str = "arrived_at") -> DataFrame:
-    """Rows per (key, activity session); a session closes after more than ``gap_seconds`` without the key.
-
-    Built from two prefix scans over (ts, seq) per key, so a word that is a
-    third of the stream is still split over many tasks: the previous row's
-    time marks session breaks, the running count of breaks numbers the
-    sessions, and a plain aggregation (with map-side partial aggregation)
-    sums them up.
+def merge_sessions(spans: DataFrame, gap_seconds: int, key: str, tie: str) -> DataFrame:
+    """Join spans of activity ``(key, first, last, n)`` that lie at most ``gap_seconds`` apart.
+
+    ``tie`` tells spans of a key with the same start apart. Spans may come from
+    single rows or from sessions merged before. Two prefix scans per key do the
+    work, so a word that is a third of the stream is still split over many
+    tasks: the latest end so far marks session breaks, and the running count of
+    breaks numbers the sessions.
     """
-    marked = prefix_scan(rows.select("seq", key, ts), [key], [ts, "seq"],
-                         [Scan("_prev", "last", F.col(ts), inclusive=False)])
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev"))
-    breaks = marked.withColumn("_break", F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000))
-    numbered = prefix_scan(breaks, [key], [ts, "seq"], [count_rows("_session", when=F.col("_break"))])
-    return (numbered.groupBy(key, "_session")
-            .agg(F.min(ts).alias("session_start"),
-                 (F.max(ts) + F.make_dt_interval(secs=F.lit(float(gap_seconds)))).alias("session_end"),
-                 F.count("*").alias("n"))
-            .select(key, "session_start", "session_end", "n"))
+    order = ["first", tie]
+    marked = prefix_scan(spans.select(key, "first", "last", "n", tie), [key], order,
+                         [Scan("_until", "max", F.col("last"), inclusive=False)])
+    gap = F.unix_micros("first") - F.unix_micros("_until")
+    breaks = marked.withColumn("_break", F.col("_until").isNull() | (gap > gap_seconds * 1_000_000))
+    numbered = prefix_scan(breaks, [key], order, [count_rows("_session", when=F.col("_break"))])
+    return numbered.groupBy(key, "_session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")).drop("_session")
+
+
+def session_counts(rows: DataFrame, gap_seconds: int = 5, key: str = "word", ts: str = "arrived_at") -> DataFrame:
+    """Rows per (key, activity session); a session closes after more than ``gap_seconds`` without the key."""
+    spans = rows.select("seq", key, F.col(ts).alias("first"), F.col(ts).alias("last"), F.lit(1).alias("n"))
+    return merge_sessions(spans, gap_seconds, key, "seq").select(
+        key, F.col("first").alias("session_start"),
+        (F.col("last") + F.make_dt_interval(secs=F.lit(float(gap_seconds)))).alias("session_end"), "n")
 
 
 def word_session_count(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:

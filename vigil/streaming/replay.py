@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from vigil.operators.scan import with_order_buckets
 from vigil.session import work_path
@@ -32,12 +33,15 @@ class Feeder:
         bucketed.drop("_scan_bucket").write.partitionBy("_chunk").parquet(self.staged)
         # An empty first file lets a stream be declared before the first chunk lands.
         spark.createDataFrame([], self.schema).write.parquet(self.watched)
-        self.present = sorted(r["_chunk"] for r in
-                              spark.read.parquet(self.staged).select("_chunk").distinct().collect())
+        self.present = sorted(r["_chunk"] for r in self._staged_rows().select("_chunk").distinct().collect())
+
+    def _staged_rows(self) -> DataFrame:
+        # The schema is given, as a table without rows leaves no file to infer it from.
+        return self.spark.read.schema(StructType([*self.schema.fields, StructField("_chunk", IntegerType())])).parquet(self.staged)
 
     def feed(self, chunk: int) -> None:
         """Append one staged chunk to the watched folder."""
-        part = self.spark.read.parquet(self.staged).where(F.col("_chunk") == chunk).drop("_chunk")
+        part = self._staged_rows().where(F.col("_chunk") == chunk).drop("_chunk")
         part.write.mode("append").parquet(self.watched)
 
     def stream(self) -> DataFrame:
@@ -56,8 +60,11 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def replay(feeder: Feeder, start_query, restart_each_chunk: bool = True) -> None:
-    """Feed every chunk in order; ``start_query()`` starts an availableNow query on the same checkpoint."""
-    if not restart_each_chunk:
+    """Feed every chunk in order; ``start_query()`` starts an availableNow query on the same checkpoint.
+
+    A table without rows still starts the query once, so its outputs exist.
+    """
+    if not restart_each_chunk or not feeder.present:
         for c in feeder.present:
             feeder.feed(c)
         run_available(start_query())

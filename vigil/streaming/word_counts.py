@@ -168,7 +168,7 @@ def word_batch_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load(spark, data_dir, "word_stream", "seq")
     root = work_path(spark, "word_batches")
     write_batch_folders(rows, root)
-    back = spark.read.text(root)
+    back = spark.read.schema("value string, batch string").text(root)
     return back.select(F.substring_index("batch", "-", -1).cast("long").alias("batch_ms"),
                        F.col("value").alias("word"))
 
