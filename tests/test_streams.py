@@ -7,6 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import bag
+
 from vigil.plans import login
 from vigil.session import work_path
 from vigil.sources.tables import load
@@ -129,3 +131,9 @@ def test_a_log_without_attempts_gives_no_reports(spark, small_dir):
     folder = work_path(spark, "successes")
     load(spark, small_dir, "login_log").where("line like '%SUCCESS%'").write.parquet(f"{folder}/login_log.parquet")
     assert login.login_risk_report(spark, folder).count() == 0
+
+
+def test_facts_written_anew_keep_the_reports_right(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(login_stream, "FOLD_BATCHES", 2)
+    streamed = login_stream.login_risk_stream_all_rules(spark, small_dir, chunks=5)
+    assert bag(streamed.collect()) == bag(login.login_risk_report_all_rules(spark, small_dir).collect())

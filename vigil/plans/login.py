@@ -109,23 +109,24 @@ def with_success_ordinals(events: DataFrame, splits: list[float] | None = None)
                        splits=splits).withColumn("n", F.col("n").cast("long"))
 
 
+#: Successes of a user whose histories are put together by one task.
+HISTORY_BLOCK = 1000
+
+
 def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> DataFrame:
-    """Per attempt: the last ``keep`` history rows and the latest history point."""
-    wanted = (attempts.where(F.col("n") > 0)
-              .select(F.col("seq").alias("a_seq"), *KEY,
-                      F.explode(F.sequence(F.greatest(F.col("n") - (keep - 1), F.lit(1)), F.col("n"))).alias("ord"),
-                      "n"))
-    hist = successes.select(*KEY, F.col("n").alias("ord"), "features",
-                            F.col("ts").alias("h_ts"), F.col("lon").alias("h_lon"), F.col("lat").alias("h_lat"))
-    rows = wanted.join(hist, KEY + ["ord"])
-    kept = F.array_sort(F.collect_list(F.struct("ord", "features")))
-    return (rows.groupBy("a_seq")
-            .agg(kept.alias("kept"),
-                 F.max_by(F.struct("h_ts", "h_lon", "h_lat"), F.col("ord")).alias("last"))
-            .select("a_seq",
-                    F.transform("kept", lambda k: k["features"]).alias("hist_features"),
-                    F.col("last.h_ts").alias("last_ts"), F.col("last.h_lon").alias("last_lon"),
-                    F.col("last.h_lat").alias("last_lat")))
+    """Attempts with the typing features of the last ``keep`` successes and the latest success's time and place.
+
+    Each success gets its own history from a window over blocks of a user's
+    successes, which overlap by ``keep`` - 1. An attempt then needs only the row
+    of its latest success.
+    """
+    block = lambda n: F.floor(n / HISTORY_BLOCK)
+    hist = successes.where(F.col("n").isNotNull()).select(
+        *KEY, F.col("n").alias("ord"), "features", F.col("ts").alias("last_ts"), F.col("lon").alias("last_lon"), F.col("lat").alias("last_lat"),
+        F.explode(F.array_distinct(F.array(block(F.col("n")), block(F.col("n") + (keep - 1))))).alias("_block"))
+    recent = Window.partitionBy(*KEY, "_block").orderBy("ord").rowsBetween(1 - keep, 0)
+    hist = hist.withColumn("hist_features", F.collect_list("features").over(recent)).where(F.col("_block") == block(F.col("ord")))
+    return attempts.join(hist.drop("features", "_block").withColumnRenamed("ord", "n"), KEY + ["n"], "left")
 
 
 def _password_similarity(attempts: DataFrame, successes: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def _password_similarity(attempts: DataFrame, successes: DataFrame) -> DataFrame
     ``risk.with_similarity_keys``, which leave out no similar pair.
     """
     sig = R.char_signature(F.col("password")).alias("sig")
-    known = successes.select(*KEY, "seq", sig).groupBy(*KEY, "sig").agg(F.min("seq").alias("first_seq"))
+    known = successes.where(F.col("password").isNotNull()).select(*KEY, "seq", sig).groupBy(*KEY, "sig").agg(F.min("seq").alias("first_seq"))
     probes = attempts.where(F.col("n") > 0).select(F.col("seq").alias("a_seq"), *KEY, sig)
     exact = probes.join(known, KEY + ["sig"], "left").select(
         "a_seq", *KEY, "sig", F.coalesce(F.col("first_seq") < F.col("a_seq"), F.lit(False)).alias("exact"))
@@ -152,21 +153,14 @@ def _password_similarity(attempts: DataFrame, successes: DataFrame) -> DataFrame
         "a_seq", (F.col("exact") | F.coalesce(F.col("near_seq") < F.col("a_seq"), F.lit(False))).alias("familiar_password"))
 
 
-def _slot_counts(attempts: DataFrame, successes: DataFrame, min_logins: int,
-                 splits: list[float] | None = None) -> DataFrame:
-    """Per attempt with n > min_logins: earlier success counts of each used hour on its weekday."""
-    used = successes.select(*KEY, "weekday", F.col("hour").alias("slot_hour")).distinct()
-    probes = (attempts.where(F.col("n") > min_logins)
-              .select(F.col("seq").alias("a_seq"), *KEY, "weekday")
-              .join(used, KEY + ["weekday"]))
-    marks = successes.select(*KEY, "weekday", F.col("hour").alias("slot_hour"), "seq",
-                             F.lit(None).cast("long").alias("a_seq"))
-    both = marks.unionByName(probes.withColumn("seq", F.col("a_seq")))
-    counted = prefix_scan(both, KEY + ["weekday", "slot_hour"], ["seq"],
-                          [count_rows("cnt", when=F.col("a_seq").isNull())], splits=splits)
-    return (counted.where(F.col("a_seq").isNotNull())
-            .groupBy("a_seq")
-            .agg(F.collect_list(F.struct("slot_hour", F.col("cnt").cast("long").alias("cnt"))).alias("slot_counts")))
+def _slot_counts(attempts: DataFrame, successes: DataFrame, splits: list[float] | None = None) -> DataFrame:
+    """Attempts with the earlier logins of each hour on their weekday, from one scan that counts all 24 hours."""
+    logins = successes.where(F.col("slot_logins") > 0).select(*KEY, "weekday", "hour", "seq", "slot_logins")
+    both = attempts.withColumn("slot_logins", F.lit(0).cast("long")).withColumn("_asks", F.lit(True)).unionByName(logins, allowMissingColumns=True)
+    hours = [Scan(f"_hour_{h}", "sum", F.when(F.col("hour") == h, F.col("slot_logins")).otherwise(0)) for h in range(24)]
+    counted = prefix_scan(both, KEY + ["weekday"], ["seq"], hours, splits=splits).where("_asks")
+    slots = F.array(*[F.struct(F.lit(h).alias("slot_hour"), F.col(scan.name).cast("long").alias("cnt")) for h, scan in enumerate(hours)])
+    return counted.withColumn("slot_counts", slots).drop("_asks", "slot_logins", *[scan.name for scan in hours])
 
 
 def _device_last_seen(attempts: DataFrame, successes: DataFrame, splits: list[float] | None = None) -> DataFrame:
@@ -176,7 +170,8 @@ def _device_last_seen(attempts: DataFrame, successes: DataFrame, splits: list[fl
     ordinal is above ``n - keep``, so device strings never travel with the
     history window.
     """
-    marks = successes.select(*KEY, "device", "seq", F.col("n").alias("ord"), F.lit(None).cast("long").alias("a_seq"))
+    marks = successes.where(F.col("device").isNotNull()).select(
+        *KEY, "device", "seq", F.col("n").alias("ord"), F.lit(None).cast("long").alias("a_seq"))
     probes = attempts.where(F.col("n") > 0).select(*KEY, "device", "seq", F.lit(None).cast("long").alias("ord"),
                                                     F.col("seq").alias("a_seq"))
     scanned = prefix_scan(marks.unionByName(probes), KEY + ["device"], ["seq"],
@@ -190,6 +185,46 @@ def _attempts_today(attempts: DataFrame, splits: list[float] | None = None) -> D
     return counted.select(F.col("seq").alias("a_seq"), "earlier_today")
 
 
+HISTORY_SCHEMA = ("app string, username string, kind string, seq long, n long, ts timestamp, lon double, lat double, features array<double>, "
+                  "city string, password string, device string, day date, weekday int, hour int, slot_logins long, day_attempts long")
+
+
+def history_facts(ranked: DataFrame, keep: int = R.KEEP_LAST) -> DataFrame:
+    """What the rules need to know of past events, as one row per user and value.
+
+    The rows are those of successes with only some columns filled: a city or a
+    password's characters with their first ``seq``, the last ``keep``
+    successes with their ordinal ``n``, and the logins per weekday and hour
+    (``slot_logins``). Attempts leave their number per day (``day_attempts``).
+    Facts of several batches hold side by side, and facts of facts are facts.
+    """
+    first = lambda column, value: ranked.where((F.col("kind") == "SUCCESS") & F.col(column).isNotNull()).groupBy(
+        *KEY, value.alias(column)).agg(F.min("seq").alias("seq"))
+    latest = Window.partitionBy(*KEY).orderBy(F.desc("n"))
+    successes = ranked.where(F.col("kind") == "SUCCESS")
+    recent = (successes.where(F.col("n").isNotNull()).select(*KEY, "seq", "n", "features", "ts", "lon", "lat", "device")
+              .withColumn("_place", F.row_number().over(latest)).where(F.col("_place") <= keep).drop("_place"))
+    slots = successes.where(F.col("slot_logins") > 0).groupBy(*KEY, "weekday", "hour").agg(
+        F.sum("slot_logins").alias("slot_logins"), F.min("seq").alias("seq"))
+    days = ranked.where(F.col("day_attempts") > 0).groupBy(*KEY, "day").agg(
+        F.sum("day_attempts").alias("day_attempts"), F.min("seq").alias("seq")).withColumn("kind", F.lit("EVALUATE"))
+    facts = first("city", F.col("city"))
+    for part in (first("password", R.char_signature(F.col("password"))), recent, slots):
+        facts = facts.unionByName(part, allowMissingColumns=True)
+    facts = facts.withColumn("kind", F.lit("SUCCESS")).unionByName(days, allowMissingColumns=True)
+    return facts.select(*[column.split(" ")[0] for column in HISTORY_SCHEMA.split(", ")])
+
+
+def rank_events(events: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Events with their user's successes so far (``n``), written once; ``history`` holds the facts of earlier events."""
+    ranked = with_success_ordinals(events, order_splits(events, "seq", default_buckets(events)))
+    if history is not None:
+        before = history.groupBy(*KEY).agg(F.max("n").alias("_before"))
+        ranked = ranked.join(before, KEY, "left").withColumn("n", F.col("n") + F.coalesce("_before", F.lit(0))).drop("_before")
+    one_if = lambda kind: F.when(F.col("kind") == kind, 1).otherwise(0).cast("long")
+    return materialized(ranked.withColumns({"slot_logins": one_if("SUCCESS"), "day_attempts": one_if("EVALUATE")}), "login_ordinals")
+
+
 def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEEP_LAST,
                    min_timeslot_logins: int = R.MIN_TIMESLOT_LOGINS,
                    daily_limit: int = R.DAILY_ATTEMPT_LIMIT) -> DataFrame:
@@ -199,22 +234,30 @@ def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEE
     remembered-device and too-many-attempts-today rules are on as well;
     otherwise those two flags are false.
     """
-    splits = order_splits(events, "seq", default_buckets(events))
-    scanned = materialized(with_success_ordinals(events, splits), "login_ordinals")
-    successes = scanned.where(F.col("kind") == "SUCCESS")
-    attempts = scanned.where(F.col("kind") == "EVALUATE")
-
-    first_city = successes.groupBy(*KEY, "city").agg(F.min("seq").alias("city_first_seq"))
-    base = attempts.join(first_city, KEY + ["city"], "left")
-    hist = _history_window(attempts, successes, keep)
+    return score_ranked(rank_events(events), None, all_rules, keep, min_timeslot_logins, daily_limit)
+
+
+def score_ranked(ranked: DataFrame, history: DataFrame | None = None, all_rules: bool = False, keep: int = R.KEEP_LAST,
+                 min_timeslot_logins: int = R.MIN_TIMESLOT_LOGINS, daily_limit: int = R.DAILY_ATTEMPT_LIMIT) -> DataFrame:
+    """The report on events from ``rank_events``, with the facts of all earlier events as ``history``."""
+    splits = order_splits(ranked, "seq", default_buckets(ranked))
+    successes = ranked.where(F.col("kind") == "SUCCESS")
+    attempts = ranked.where(F.col("kind") == "EVALUATE")
+    if history is not None:
+        successes = successes.unionByName(history.where(F.col("kind") == "SUCCESS"), allowMissingColumns=True)
+
+    first_city = successes.where(F.col("city").isNotNull()).groupBy(*KEY, "city").agg(F.min("seq").alias("city_first_seq"))
+    # Passwords and devices are compared on their own, so they need not travel with the attempts.
+    base = _slot_counts(attempts.drop("password", "device", "kind", "slot_logins", "day_attempts"), successes, splits)
+    base = _history_window(base.join(first_city, KEY + ["city"], "left"), successes, keep)
     similar = _password_similarity(attempts, successes)
-    slots = _slot_counts(attempts, successes, min_timeslot_logins, splits)
-
-    joined = (base.join(hist, base["seq"] == hist["a_seq"], "left").drop("a_seq")
-              .join(similar, base["seq"] == similar["a_seq"], "left").drop("a_seq")
-              .join(slots, base["seq"] == slots["a_seq"], "left").drop("a_seq"))
+    joined = base.join(similar, base["seq"] == similar["a_seq"], "left").drop("a_seq")
     if all_rules:
         today = _attempts_today(attempts, splits)
+        if history is not None:
+            before = history.where(F.col("kind") == "EVALUATE").groupBy(*KEY, "day").agg(F.sum("day_attempts").alias("_before"))
+            today = attempts.select(F.col("seq").alias("a_seq"), *KEY, "day").join(today, "a_seq").join(before, KEY + ["day"], "left").select(
+                "a_seq", (F.col("earlier_today") + F.coalesce("_before", F.lit(0))).alias("earlier_today"))
         devices = _device_last_seen(attempts, successes, splits)
         joined = (joined.join(today, joined["seq"] == today["a_seq"], "left").drop("a_seq")
                   .join(devices, joined["seq"] == devices["a_seq"], "left").drop("a_seq"))
@@ -236,7 +279,6 @@ def apply_rules(history: DataFrame, all_rules: bool = False, min_timeslot_logins
     earlier success ordinal from the same device),
     ``last_ts``/``last_lon``/``last_lat``, ``familiar_password``,
     ``slot_counts`` and ``earlier_today`` beside the attempt's own fields.
-    Both the batch and the streaming report end here.
     """
     has_history = F.col("n") > 0
     flags = {

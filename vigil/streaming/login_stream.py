@@ -1,219 +1,80 @@
 """The login risk report as a continuous, restartable Structured Streaming job.
 
-Lines are parsed with the batch parser's expressions, grouped by user, and
-run through ``applyInPandasWithState``. The per-user state is the profile
-(successes, cities, last ten successes, password samples, slot counts, the
-last success point, attempts per day). For every attempt the state function
-emits a snapshot of that history (and decides password familiarity, whose
-arithmetic is exact up to one correctly rounded division); the flags are then
-computed in ``foreachBatch`` by the same ``apply_rules`` expressions as the
-batch report, so both forms give identical values. Reports go to a table and, as text
-lines, to one folder per attempt month; unconvertible lines go to a reject
-table. Every write is keyed by batch id, so a retried batch replaces its own
-output. The state holds password samples and is sensitive, like the
-profile table.
+Every micro-batch goes through the parser and the scoring plan of the batch
+report, so both forms give the same values. What a batch needs to know of
+earlier ones is kept as facts, one row per user and value: a city first seen, a
+password's characters, logins per weekday and hour. A user with a third of the
+log is therefore spread over tasks like in the batch report, and a batch
+writes only its own facts. Now and then a batch writes all facts anew, which
+bounds how many folders the next ones read.
+
+Reports go to a table and, as text lines, to one folder per attempt month;
+unconvertible lines go to a reject table. Every write is keyed by batch id, so
+a batch that runs again replaces its own output. Facts hold typing samples and
+password characters and are as sensitive as the profile table.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections import Counter
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.query import StreamingQuery
 
-from vigil.functions import login as L
-from vigil.functions import risk as R
 from vigil.functions.timeutil import utc_format
-from vigil.plans.login import KEY, REPORT_COLUMNS, apply_rules, report_text_column
-from vigil.session import ship_package, work_path
+from vigil.plans.login import (HISTORY_SCHEMA, KEY, REPORT_COLUMNS, events_of, history_facts, materialized, parse_to_table, rank_events,
+                               rejects_of, report_text_column, score_ranked)
+from vigil.session import work_path
 from vigil.sources.tables import load
+from vigil.streaming.progress import HighWaterMark
 from vigil.streaming.replay import Feeder, replay
 
-SNAPSHOT_SCHEMA = (
-    "seq long, app string, username string, uuid string, ts_ms long, city string, lon double, lat double, "
-    "features array<double>, device string, password string, hour int, n long, city_seen boolean, "
-    "hist_features array<array<double>>, device_ord long, last_ts_ms long, last_lon double, "
-    "last_lat double, familiar_password boolean, slot_counts array<struct<slot_hour:int,cnt:long>>, "
-    "earlier_today long")
-STATE_SCHEMA = "profile string"
-
-
-def _signature(password: str) -> str:
-    return "".join(sorted(password))
-
-
-class SignatureIndex:
-    """The distinct password signatures of a user's successes, as integer count rows.
-
-    ``familiar`` is true when a kept password is an anagram of the given one
-    or has count-vector cosine above the threshold. Counts are integers, so
-    dot products and squared norms are exact; the one sqrt, multiply and
-    divide are correctly rounded, which makes the answer bit-identical to the
-    batch rule's Spark expression.
-    """
-
-    def __init__(self, saved: dict | None = None):
-        saved = saved or {"alphabet": "", "rows": {}}
-        self.alphabet = saved["alphabet"]
-        self.rows = saved["rows"]
-        self._matrix = None
-
-    def to_json(self) -> dict:
-        return {"alphabet": self.alphabet, "rows": self.rows}
-
-    def add(self, password: str) -> None:
-        sig = _signature(password)
-        if sig in self.rows:
-            return
-        for ch in sorted(set(password) - set(self.alphabet)):
-            self.alphabet += ch
-        counts = Counter(password)
-        self.rows[sig] = [counts.get(ch, 0) for ch in self.alphabet]
-        self._matrix = None
-
-    def familiar(self, password: str) -> bool:
-        if _signature(password) in self.rows:
-            return True
-        if not self.rows:
-            return False
-        if self._matrix is None:
-            width = len(self.alphabet)
-            self._matrix = np.array([r + [0] * (width - len(r)) for r in self.rows.values()], dtype=np.int64)
-            self._norms = np.sqrt((self._matrix * self._matrix).sum(axis=1).astype(np.float64))
-        counts = Counter(password)
-        vector = np.array([counts.get(ch, 0) for ch in self.alphabet], dtype=np.int64)
-        own = math.sqrt(float(sum(v * v for v in counts.values())))
-        cos = (self._matrix @ vector).astype(np.float64) / (own * self._norms)
-        return bool((cos > R.SIMILARITY_THRESHOLD).any())
-
-
-def _new_profile() -> dict:
-    return {"max_seq": None, "n": 0, "cities": [], "recent": [], "last": None, "sigs": None,
-            "slots": {}, "days": {}, "devices": {}}
-
-
-def profile_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Walk one user's new rows in seq order; emit each attempt with its history so far."""
-    profile = json.loads(state.get[0]) if state.exists else _new_profile()
-    cities = set(profile["cities"])
-    signatures = SignatureIndex(profile["sigs"])
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
-    if profile["max_seq"] is not None:
-        rows = rows[rows["seq"] > profile["max_seq"]]
-    out = []
-    keep = R.KEEP_LAST
-    for r in rows.itertuples(index=False):
-        features = [float(x) for x in r.features]
-        if r.kind == "SUCCESS":
-            profile["n"] += 1
-            cities.add(r.city)
-            profile["recent"] = (profile["recent"] + [features])[-keep:]
-            profile["devices"][r.device] = profile["n"]
-            profile["last"] = [int(r.ts_ms), float(r.lon), float(r.lat)]
-            signatures.add(r.password)
-            hours = profile["slots"].setdefault(str(int(r.weekday)), {})
-            hours[str(int(r.hour))] = hours.get(str(int(r.hour)), 0) + 1
-        else:
-            day = str(r.day)
-            earlier_today = profile["days"].get(day, 0)
-            profile["days"][day] = earlier_today + 1
-            last = profile["last"] or [None, None, None]
-            slot_counts = [{"slot_hour": int(h), "cnt": c}
-                           for h, c in profile["slots"].get(str(int(r.weekday)), {}).items()]
-            out.append({
-                "seq": int(r.seq), "app": key[0], "username": key[1], "uuid": r.uuid, "ts_ms": int(r.ts_ms),
-                "city": r.city, "lon": float(r.lon), "lat": float(r.lat), "features": features,
-                "device": r.device, "password": r.password, "hour": int(r.hour), "n": profile["n"],
-                "city_seen": r.city in cities,
-                "hist_features": list(profile["recent"]),
-                "device_ord": profile["devices"].get(r.device),
-                "last_ts_ms": last[0], "last_lon": last[1], "last_lat": last[2],
-                "familiar_password": signatures.familiar(r.password),
-                "slot_counts": slot_counts, "earlier_today": earlier_today,
-            })
-        profile["max_seq"] = int(r.seq)
-    profile["cities"] = sorted(cities)
-    # A device that none of the last successes used counts as forgotten for good.
-    profile["devices"] = {d: at for d, at in profile["devices"].items() if at > profile["n"] - keep}
-    profile["sigs"] = signatures.to_json()
-    state.update((json.dumps(profile),))
-    columns = [c.split(" ")[0] for c in SNAPSHOT_SCHEMA.split(", ")]
-    yield pd.DataFrame(out, columns=columns)
-
-
-def score_snapshots(snapshots: DataFrame, all_rules: bool = False) -> DataFrame:
-    """Turn emitted history snapshots into report rows with the batch rule expressions."""
-    history = snapshots.withColumns({
-        "ts": F.timestamp_millis("ts_ms"),
-        "last_ts": F.timestamp_millis("last_ts_ms"),
-    })
-    return apply_rules(history, all_rules)
-
-
-def risk_stream(lines: DataFrame, reports_path: str, text_path: str, rejects_path: str, checkpoint: str,
-                all_rules: bool = False):
-    """Start the streaming report over a stream of ``login_log`` rows (seq, received_at, line)."""
-    ship_package(lines.sparkSession)
-    converted = L.with_conversions(L.captured(lines))
-    events = L.login_events(converted).withColumn("ts_ms", F.unix_millis("ts"))
-    rejects = L.login_rejects(converted)
-    tagged = (events.select("seq", "kind", *KEY, "uuid", "ts_ms", "city", "lon", "lat", "features", "device",
-                            "password", "weekday", "hour", F.col("day").cast("string").alias("day")))
-    rejected = rejects.select("seq", "received_at", "reason").dropDuplicates(["seq"])
-    snapshots = tagged.groupBy(*KEY).applyInPandasWithState(
-        profile_snapshots, SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def write_reports(batch: DataFrame, batch_id: int) -> None:
-        # Two outputs come from one micro-batch: persist it so the stateful step runs once.
-        reports = score_snapshots(batch, all_rules).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            reports.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{reports_path}/batch_id={batch_id}")
-            lines_out = reports.select(report_text_column().alias("line"),
-                                       utc_format(F.col("ts"), "yyyy-MM").alias("month"),
-                                       F.lit(batch_id).alias("batch_id"))
-            (lines_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("month", "batch_id").text(text_path))
-        finally:
-            reports.unpersist()
-
-    def write_rejects(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
-
-    main = (snapshots.writeStream.foreachBatch(write_reports)
-            .option("checkpointLocation", f"{checkpoint}/reports").trigger(availableNow=True).start())
-    side = (rejected.writeStream.foreachBatch(write_rejects)
-            .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
-    return main, side
+#: Every so many batches all facts are written anew.
+FOLD_BATCHES = 8
+
+
+class RiskStream:
+    """The outputs of one risk stream under ``path``: ``reports``, ``lines``, ``rejects`` and the ``facts`` kept between batches."""
+
+    def __init__(self, spark: SparkSession, path: str, all_rules: bool = False):
+        self.spark, self.path, self.all_rules = spark, path, all_rules
+        self.delivered = HighWaterMark(spark, f"{path}/delivered")
+        spark.createDataFrame([], HISTORY_SCHEMA).write.mode("ignore").parquet(f"{path}/facts/batch_id=-1")
+
+    def start(self, lines: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Start on a stream of ``login_log`` rows (seq, received_at, line)."""
+        return (lines.writeStream.foreachBatch(self.score).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    def facts_before(self, batch_id: int) -> DataFrame:
+        """The facts of all earlier batches; the last batch that wrote them anew stands for those before it."""
+        whole = (batch_id - 1) // FOLD_BATCHES * FOLD_BATCHES
+        kept = self.spark.read.schema(HISTORY_SCHEMA + ", batch_id int").parquet(f"{self.path}/facts")
+        return kept.where(F.col("batch_id").between(whole, batch_id - 1)).drop("batch_id")
+
+    def score(self, batch: DataFrame, batch_id: int) -> None:
+        """Report the batch's attempts and keep its facts."""
+        parsed = parse_to_table(self.delivered.new_rows(batch, batch_id), "stream_parsed")
+        events, facts = events_of(parsed), self.facts_before(batch_id)
+        known = materialized(facts.join(events.select(*KEY).distinct(), KEY, "left_semi"), "stream_known")
+        ranked = rank_events(events, known)
+        reports = f"{self.path}/reports/batch_id={batch_id}"
+        score_ranked(ranked, known, self.all_rules).write.mode("overwrite").parquet(reports)
+        lines = self.spark.read.parquet(reports).select(
+            report_text_column().alias("line"), utc_format(F.col("ts"), "yyyy-MM").alias("month"), F.lit(batch_id).alias("batch_id"))
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch_id").text(f"{self.path}/lines")
+        rejects_of(parsed).drop("line").write.mode("overwrite").parquet(f"{self.path}/rejects/batch_id={batch_id}")
+        if batch_id % FOLD_BATCHES == 0:
+            ranked = ranked.unionByName(facts, allowMissingColumns=True)
+        history_facts(ranked).write.mode("overwrite").parquet(f"{self.path}/facts/batch_id={batch_id}")
+        self.delivered.save(batch_id, batch)
 
 
 def replayed_risk_stream(spark: SparkSession, data_dir: str, chunks: int = 3, all_rules: bool = False) -> tuple[DataFrame, DataFrame]:
     """Replay the log in seq order, restarting the job from its checkpoint after every chunk: reports and rejects."""
     feeder = Feeder(load(spark, data_dir, "login_log"), "seq", chunks, "login_stream")
-    reports, text = work_path(spark, "stream_reports"), work_path(spark, "stream_report_lines")
-    rejects, ckpt = work_path(spark, "stream_rejects"), work_path(spark, "stream_checkpoint")
-
-    class Both:
-        def __init__(self):
-            self.queries = risk_stream(feeder.stream(), reports, text, rejects, ckpt, all_rules)
-
-        def awaitTermination(self):
-            for query in self.queries:
-                query.awaitTermination()
-
-        def exception(self):
-            return next((e for e in (q.exception() for q in self.queries) if e), None)
-
-    replay(feeder, Both)
-    return (spark.read.parquet(reports).select(*REPORT_COLUMNS),
-            spark.read.parquet(rejects).select("seq", "received_at", "reason"))
+    stream, checkpoint = RiskStream(spark, work_path(spark, "risk_stream"), all_rules), work_path(spark, "risk_stream_ckpt")
+    replay(feeder, lambda: stream.start(feeder.stream(), checkpoint))
+    return (spark.read.parquet(f"{stream.path}/reports").select(*REPORT_COLUMNS),
+            spark.read.parquet(f"{stream.path}/rejects").select("seq", "received_at", "reason"))
 
 
 def login_risk_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
