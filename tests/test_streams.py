@@ -137,3 +137,20 @@ def test_facts_written_anew_keep_the_reports_right(spark, small_dir, monkeypatch
     monkeypatch.setattr(login_stream, "FOLD_BATCHES", 2)
     streamed = login_stream.login_risk_stream_all_rules(spark, small_dir, chunks=5)
     assert bag(streamed.collect()) == bag(login.login_risk_report_all_rules(spark, small_dir).collect())
+
+
+def test_a_streamed_rule_counts_from_its_seq_on(spark):
+    # Made-up orders and rules: a rule in the middle of a batch, and one that comes after a restart.
+    orders = [[(1, 7, "a", 30.0), (3, 7, "a", 30.0)], [(4, 7, "a", 50.0), (6, 7, "a", 50.0), (4, 7, "a", 50.0)], [(3, 7, "a", 30.0), (8, 7, "a", 1.0)]]
+    rules = [[(2, "a", 60.0, 5.0)], [(5, "a", 200.0, 9.0)], []]
+    schemas = {"orders": "seq long, user_id long, category string, amount double", "rules": "seq long, category string, threshold double, coupon double"}
+    landing, staged, kept, out, ckpt = (work_path(spark, name) for name in ("landing", "staged", "kept", "awards", "checkpoint"))
+    spark.createDataFrame([], coupons.STAGED_SCHEMA).drop("batch_id").write.parquet(f"{staged}/batch_id=-1")
+    for new in zip(orders, rules):
+        for (name, schema), rows in zip(schemas.items(), new):
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{landing}/{name}")
+        streams = [spark.readStream.schema(schema).parquet(f"{landing}/{name}") for name, schema in schemas.items()]
+        run_available(coupons.start_rule_attachment(*streams, staged, kept, f"{ckpt}/attach"))
+        run_available(coupons.start_accrual(spark, staged, out, f"{ckpt}/accrue"))
+    got = sorted((r.seq, r.status, r.total, r.coupon) for r in spark.read.schema(coupons.COUPON_SCHEMA).parquet(out).collect())
+    assert got == [(1, "no_rule", 30.0, None), (3, "award", 60.0, 5.0), (4, "short", 50.0, None), (6, "short", 100.0, None), (8, "short", 101.0, None)]

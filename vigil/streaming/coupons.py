@@ -1,25 +1,30 @@
-"""Coupon awards on a stream of orders while the coupon rules keep changing.
+"""Coupon awards on a stream of orders and a stream of coupon rules.
 
-Two queries. The first attaches, in ``foreachBatch``, the rule in force to
-each order of a micro-batch, re-reading the rule table every batch so new
-rules are seen; it writes each batch to its own folder (a retried batch
-overwrites it). The second streams those folders through per-(user,
-category) state holding the accrual in cents and the last counted seq.
+Two queries. The first reads orders and rules together and attaches to each
+order the rule in force: rules are kept in a table per batch, so new ones count
+from their own batch on, and a batch that runs again sees the same rules. The
+second streams the result through per-(user, category) state holding the
+accrual in cents and the last counted seq.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vigil.plans.orders import COUPON_SCHEMA, award_frame, accrue, attach_coupon_rules
+from vigil.operators.scan import order_splits
+from vigil.plans.orders import COUPON_SCHEMA, accrue, attach_coupon_rules, award_frame
 from vigil.session import ship_package, work_path
-from vigil.sources.tables import load, read_table
-from vigil.streaming.replay import Feeder, replay, run_available
+from vigil.sources.tables import load
+from vigil.streaming.replay import Feeder, run_available
 
+RULES_SCHEMA = "seq long, category string, threshold double, coupon double, batch_id long"
 STAGED_SCHEMA = ("seq long, user_id long, category string, amount double, cents long, has_rule boolean, "
                  "threshold_cents long, coupon double, batch_id long")
 STATE_SCHEMA = "accrual long, max_seq long"
@@ -41,13 +46,21 @@ def _accrue(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     yield award_frame(rows, results)
 
 
-def start_rule_attachment(orders_stream: DataFrame, read_rules: Callable[[], DataFrame], staged: str, checkpoint: str):
+def start_rule_attachment(orders: DataFrame, rules: DataFrame, staged: str, kept: str, checkpoint: str) -> StreamingQuery:
+    """Write each batch's orders with their rules under ``staged``, and its new rules under ``kept``."""
     def attach(batch: DataFrame, batch_id: int) -> None:
-        attach_coupon_rules(batch.dropDuplicates(["seq"]), read_rules()).write.mode("overwrite").parquet(
-            f"{staged}/batch_id={batch_id}")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new = batch.where("is_rule").select("seq", "category", "threshold", "coupon").dropDuplicates(["seq"])
+            new.write.mode("overwrite").parquet(f"{kept}/batch_id={batch_id}")
+            known = batch.sparkSession.read.schema(RULES_SCHEMA).parquet(kept).where(F.col("batch_id") <= batch_id).dropDuplicates(["seq"])
+            placed = batch.where("not is_rule").select("seq", "user_id", "category", "amount").dropDuplicates(["seq"])
+            attach_coupon_rules(placed, known.drop("batch_id")).write.mode("overwrite").parquet(f"{staged}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
-    return (orders_stream.writeStream.foreachBatch(attach).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    both = orders.withColumn("is_rule", F.lit(False)).unionByName(rules.withColumn("is_rule", F.lit(True)), allowMissingColumns=True)
+    return both.writeStream.foreachBatch(attach).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def start_accrual(spark: SparkSession, staged: str, out: str, checkpoint: str):
@@ -60,24 +73,17 @@ def start_accrual(spark: SparkSession, staged: str, out: str, checkpoint: str):
 
 
 def coupon_awards_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    """Replay orders in seq order through both queries, restarting them after every chunk."""
-    feeder = Feeder(load(spark, data_dir, "shop_orders"), "seq", chunks, "coupon_orders")
-    staged, out = work_path(spark, "coupon_staged"), work_path(spark, "coupon_awards")
-    ckpt = work_path(spark, "coupon_checkpoints")
+    """Replay orders and rules on their common seq axis through both queries, restarting them after every chunk."""
+    orders = load(spark, data_dir, "shop_orders").select("seq", "user_id", "category", "amount")
+    rules = load(spark, data_dir, "coupon_rules").select("seq", "category", "threshold", "coupon")
+    splits = order_splits(orders, "seq", chunks)
+    feeders = [Feeder(orders, "seq", chunks, "coupon_orders", splits), Feeder(rules, "seq", chunks, "coupon_rules", splits)]
+    staged, kept, out, ckpt = (work_path(spark, f"coupon_{name}") for name in ("staged", "kept", "awards", "checkpoints"))
     spark.createDataFrame([], STAGED_SCHEMA).drop("batch_id").write.parquet(f"{staged}/batch_id=-1")
-
-    class Both:
-        def __init__(self):
-            self.first = start_rule_attachment(feeder.stream(), lambda: read_table(spark, data_dir, "coupon_rules"),
-                                               staged, f"{ckpt}/attach")
-            run_available(self.first)
-            self.second = start_accrual(spark, staged, out, f"{ckpt}/accrue")
-
-        def awaitTermination(self):
-            self.second.awaitTermination()
-
-        def exception(self):
-            return self.first.exception() or self.second.exception()
-
-    replay(feeder, Both)
+    for chunk in range(chunks):
+        for feeder in feeders:
+            if chunk in feeder.present:
+                feeder.feed(chunk)
+        run_available(start_rule_attachment(*(feeder.stream() for feeder in feeders), staged, kept, f"{ckpt}/attach"))
+        run_available(start_accrual(spark, staged, out, f"{ckpt}/accrue"))
     return spark.read.schema(COUPON_SCHEMA).parquet(out)
