@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from vigil.llm.languages import fit_language_filters, predict_languages
-from vigil.llm.licences import licence_notices
+from vigil.llm.licences import TELLING, compiled, licence_notices, standard_templates
 from vigil.llm.line_runs import remove_repeated_lines
 from vigil.llm.near_duplicates import BANDS, ROWS, minima, near_duplicate_groups, shingle_hashes
 from vigil.llm.packing import packed_sequences, packing_plan
@@ -318,3 +318,52 @@ def test_licences_are_found_by_their_wording(spark, docs, none):
     found = licence_notices(spark.createDataFrame(list(enumerate(wrapped)), "doc_id long, text string")).collect()
     assert [r.licences for r in found] == [["GPL-3.0"]] * 2
     assert licence_notices(docs).count() == docs.count() and licence_notices(none).count() == 0
+
+
+def test_similar_licences_are_told_apart(spark):
+    notice = ("This {} is free software; you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation; "
+              "either version {} of the License, or (at your option) any later version.")
+    bsd = ("Copyright (c) 2020, A Holder\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n")
+    third = ("\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+             "   this software without specific prior written permission.\n")
+    title = "                    GNU {}GENERAL PUBLIC LICENSE\n                       Version {}\n\n Copyright (C) 1989 Free Software Foundation, Inc.\n Everyone is permitted to copy"
+    cases = {
+        notice.format("program", "GNU General Public License", "2"): ["GPL-2.0"], notice.format("program", "GNU General Public License", "3"): ["GPL-3.0"],
+        notice.format("library", "GNU Lesser General Public License", "2.1"): ["LGPL-2.1"], notice.format("library", "GNU Library General Public License", "2"): ["LGPL-2.0"],
+        notice.format("program", "GNU Affero General Public License", "3"): ["AGPL-3.0"],
+        bsd: ["BSD-2-Clause"], bsd + third: ["BSD-3-Clause"],
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n"
+        "   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n": ["Apache-2.0"],
+        title.format("", "2, June 1991"): ["GPL-2.0"], title.format("", "3, 29 June 2007"): ["GPL-3.0"],
+        title.format("LESSER ", "2.1, February 1999"): ["LGPL-2.1"], title.format("AFFERO ", "3, 19 November 2007"): ["AGPL-3.0"],
+        "Licensed under the Apache License, Version 1.1.": [], "Released under the XYZ License.": [],
+    }
+    found = licence_notices(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == dict(enumerate(cases.values()))
+
+
+def test_licence_coefficients_match_brute_force(spark):
+    rng = random.Random(12)
+    known = compiled(standard_templates())
+    texts = []
+    for _, passage in rng.sample(standard_templates(), 150):  # passages with a word left out, doubled or replaced
+        words = passage.split(" ")
+        for _ in range(rng.randint(0, 2)):
+            words[rng.randrange(len(words))] = rng.choice(["", "and", "licence", "3", "lesser", words[0]])
+        texts.append(" ".join(words))
+    found = {r.doc_id: {n.passage: (n.licence, n.dice) for n in r.notices} for r in licence_notices(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\W_]+", text.lower())
+        grams = {f"{a} {b}" for a, b in zip(words, words[1:])}
+        fits = [t for t in known if set(t["needs"]) <= set(words) and not set(t["bars"]) & set(words)]
+        dice, name = min(((-2 * len(grams & set(t["grams"])) / (len(grams) + t["n"]), t["licence"]) for t in fits), default=(0, ""))
+        want = (name, pytest.approx(-dice)) if -dice >= 0.8 and any(x in text.lower() for x in TELLING) else None
+        assert found[i].get(text) == want, text
+    assert sum(bool(f) for f in found.values()) > 50
