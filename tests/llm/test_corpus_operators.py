@@ -367,3 +367,24 @@ def test_licence_coefficients_match_brute_force(spark):
         want = (name, pytest.approx(-dice)) if -dice >= 0.8 and any(x in text.lower() for x in TELLING) else None
         assert found[i].get(text) == want, text
     assert sum(bool(f) for f in found.values()) > 50
+
+
+def test_one_person_and_one_number_keep_one_surrogate_in_every_spelling(spark):
+    # Made-up persons and numbers.
+    texts = ["王芳女士", "感谢王芳女士。", "请联系王芳女士!", "张小明先生", "(415) 555-0132", "+1 (415) 555-0132", "1-415-555-0132", "+49 (0)30 7654321", "+49 30 7654321",
+             "Dr. Smith", "Mr. Smith's car", "Mr. O'Brien", "Prof. O’Brien", "Mr. Smith-Jones", "Mr JOHN SMITH", "John Smith", "Dr. John Smith", "Ms. Kim Lee", "Dr. Kim Lee"]
+    rows = replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()
+    new = {texts[r.doc_id]: r.text for r in rows}
+    assert all(r.n_replaced == 1 for r in rows)
+    woman = new["王芳女士"]
+    assert new["感谢王芳女士。"] == f"感谢{woman}。" and new["请联系王芳女士!"] == f"请联系{woman}!" and len(woman) == 5 and "王芳" not in woman
+    assert re.fullmatch("[一-鿿]{3}先生", new["张小明先生"])
+    number = new["(415) 555-0132"]
+    assert new["+1 (415) 555-0132"] == f"+1 {number}" and new["1-415-555-0132"] == "1-" + number.replace("(", "").replace(") ", "-") and number != "(415) 555-0132"
+    assert new["+49 (0)30 7654321"].replace("(0)", "") == new["+49 30 7654321"] != "+49 30 7654321"
+    smith, obrien = new["Dr. Smith"].removeprefix("Dr. "), new["Mr. O'Brien"].removeprefix("Mr. ")
+    assert new["Mr. Smith's car"] == f"Mr. {smith}'s car" and new["Prof. O’Brien"] == f"Prof. {obrien}"
+    assert len({smith, obrien, new["Mr. Smith-Jones"].removeprefix("Mr. "), "Smith", "O'Brien", "Smith-Jones"}) == 6 and "Jones" not in new["Mr. Smith-Jones"]
+    john = new["John Smith"]
+    assert john.endswith(f" {smith}") and new["Dr. John Smith"] == f"Dr. {john}" and new["Mr JOHN SMITH"] == f"Mr {john.upper()}"
+    assert new["Ms. Kim Lee"].removeprefix("Ms. ") == new["Dr. Kim Lee"].removeprefix("Dr. ")

@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 
 from vigil.llm.words import stored
 
-FEMALE, MALE = "Mrs|Ms|Miss|Frau|Madame|Señora", "Mr|Herr|Monsieur|Señor"
+FEMALE, MALE, EITHER = "Mrs|Ms|Miss|Frau|Madame|Señora", "Mr|Herr|Monsieur|Señor", "Dr|Prof|Professor"
+TITLE = rf"(?:{FEMALE}|{MALE}|{EITHER})\.? "
+#: Common given names, by which a person is known without a title.
+WOMEN = ("Mary|Patricia|Jennifer|Linda|Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Lisa|Nancy|Margaret|Sandra|Ashley|Emily|Anna|Laura|Julia|Maria|"
+         "Sophie|Claire|Camille|Isabelle|Carmen|Lucía|Sofía|Ursula|Monika|Petra")
+MEN = ("James|Robert|John|Michael|David|William|Richard|Joseph|Thomas|Charles|Daniel|Matthew|Anthony|Steven|Paul|Andrew|Kevin|Brian|George|Peter|"
+       "Pierre|Jacques|Philippe|Antonio|José|Carlos|Miguel|Hans|Klaus|Stefan")
+#: A capitalised name, also O'Brien or Smith-Jones, but without a possessive ending.
+NAME = r"\p{Lu}(?:\p{L}+(?:['’-]\p{L}{2,})*|['’]\p{L}{2,})"
+#: Chinese surnames. Where one is also the end of a common word, the name starts after it.
+HAN_SURNAMES = ("王李张刘陈杨赵黄周吴徐孙胡朱高林何郭马罗梁宋郑谢韩唐冯于董萧程曹袁邓许傅沈曾彭吕苏卢蒋蔡贾丁魏薛叶阎余潘杜戴夏钟汪田任姜范方石姚谭廖邹熊金陆郝孔白崔康毛邱秦江史顾侯邵孟龙万段雷钱汤尹黎易常武乔贺赖龚文")
+HAN_DOUBLE = "欧阳|司马|上官|诸葛|司徒|夏侯"
+HAN_NAME = rf"(?:{HAN_DOUBLE}|(?<![感谢多致答])谢|(?<![对关由位至等属])于|[{HAN_SURNAMES.replace('谢', '').replace('于', '')}])[一-鿿]{{1,2}}"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -24,14 +36,14 @@ PATTERNS = {
              r"|\+\d{7,15}(?!\d)|\+\d(?:[ ./()-]{0,2}\d){6,14}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?|[一-鿿]{{2,3}}(?:先生|女士)",
+    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLE}{NAME}(?: {NAME})?|(?:{WOMEN}|{MEN}) {NAME})|{HAN_NAME}(?:先生|女士)",
     "secret": r"(?<=(?i:password|passwd|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9+/_-]{8,}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: Sixteen parts each, chosen by one hex digit of the hash.
 SYLLABLES = "ba de fi go ka le mi no pa re si to va we lu do".split()
-HAN = {"family": "王李张刘陈杨赵黄周吴徐孙胡朱高林", "female": "芳娜敏静丽艳娟霞玲桂英华慧巧美雅", "male": "伟强磊军勇杰涛明超刚平辉鹏斌波宇"}
+HAN_GIVEN = {"female": "芳娜敏静丽艳娟霞玲桂英华慧巧美雅秀珍莉兰凤洁梅琳素云莲真环雪荣爱", "male": "伟强磊军勇杰涛明超刚平辉鹏斌波宇浩凯健俊帆旭宁龙林志国建峰海山仁"}
 
 
 def _digits(text: Column) -> Column:
@@ -53,16 +65,23 @@ def mention_kind(mention: Column) -> Column:
             .when(whole("card"), F.when(luhn_sum(_digits(mention)) % 10 == 0, "card")).otherwise("secret"))
 
 
+def phone_number(mention: Column) -> Column:
+    """The digits of a phone number without what some spellings leave out: the trunk zero "(0)" and North America's country code."""
+    digits = _digits(F.replace(mention, F.lit("(0)"), F.lit("")))
+    return F.when(digits.rlike(r"^1[2-9]\d{9}$"), F.substring(digits, 2, 10)).otherwise(digits)
+
+
 def _parts(mention: Column, kind: Column) -> Column:
     """The entities of a mention as ``(kind, value)``: one, or a given name and a surname."""
     part = lambda k, v: F.struct((k if isinstance(k, Column) else F.lit(k)).alias("kind"), v.alias("value"))
-    gender = F.when(mention.rlike(f"^(?:{FEMALE})\\b|女士$"), "female").otherwise("male")
-    names = F.split(F.lower(F.regexp_replace(mention, r"^\S+ ", "")), " ")
+    gender = (F.when(mention.rlike(f"^(?:{FEMALE})\\b|^(?:(?:{EITHER})\\.? )?(?:{WOMEN}) |女士$"), "female")
+              .when(mention.rlike(f"^(?:{MALE})\\b|^(?:(?:{EITHER})\\.? )?(?:{MEN}) |先生$"), "male").otherwise("given"))
+    names = F.split(F.lower(F.translate(F.regexp_replace(mention, f"^{TITLE}", ""), "’", "'")), " ")
     latin = F.when(F.size(names) > 1, F.array(part(gender, names[0]), part("family", names[1]))).otherwise(F.array(part("family", names[0])))
-    han = F.array(part("han-family", F.substring(mention, 1, 1)),
-                  part(F.concat(F.lit("han-"), gender), F.regexp_replace(F.substring(mention, 2, 9), "先生|女士", "")))
-    return (F.when(kind == "name", F.when(mention.rlike("先生$|女士$"), F.filter(han, lambda x: x["value"] != "")).otherwise(latin))
+    han = F.array(part(F.concat(F.lit("han-"), gender), F.regexp_replace(mention, "先生$|女士$", "")))
+    return (F.when(kind == "name", F.when(mention.rlike("先生$|女士$"), han).otherwise(latin))
             .when(kind == "email", F.array(part("email", F.lower(mention)))).when(kind.isin("ip", "secret"), F.array(part(kind, mention)))
+            .when(kind == "phone", F.array(part(kind, phone_number(mention))))
             .otherwise(F.array(part(kind, _digits(mention)))))
 
 
@@ -73,6 +92,9 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     number = F.translate(hexa, "abcdef", "274836")
     of = lambda parts, n: F.array_join(F.transform(F.sequence(F.lit(1), n), lambda i: F.element_at(
         F.array(*map(F.lit, parts)), F.conv(F.substr(hexa, i, F.lit(1)), 16, 10).cast("int") + 1)), "")
+    han = lambda characters, i: F.substr(F.lit(characters), (F.conv(F.substr(hexa, 2 * i + 1, F.lit(2)), 16, 10).cast("int") % len(characters)) + 1, F.lit(1))
+    han_name = lambda gender: F.concat(han(HAN_SURNAMES, F.lit(0)), F.array_join(F.transform(
+        F.sequence(F.lit(1), attempt.cast("int") + 2), lambda i: han(HAN_GIVEN[gender], i)), ""))
     size = F.length(value)
     octet = lambda i: (F.conv(F.substring(hexa, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string")
     digits = F.substr(number, F.lit(1), size)
@@ -86,8 +108,8 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
             .when(kind == "secret", F.substr(F.repeat(F.concat(hexa, draw(2)), F.ceil(size / 128).cast("int")), F.lit(1), size))
             .when(kind == "family", of(SYLLABLES, attempt + 3)).when(kind == "female", F.concat(of(SYLLABLES, attempt + 2), F.lit("na")))
             .when(kind == "male", F.concat(of(SYLLABLES, attempt + 2), F.lit("n")))
-            .when(kind == "han-family", of(HAN["family"], attempt + 1)).when(kind == "han-female", of(HAN["female"], attempt + 1))
-            .otherwise(of(HAN["male"], attempt + 1)))
+            .when(kind == "given", F.concat(of(SYLLABLES, attempt + 2), F.lit("ri")))
+            .when(kind == "han-female", han_name("female")).otherwise(han_name("male")))
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -110,20 +132,25 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _written(mention: Column, kind: Column, found: Column) -> Column:
-    """The surrogates in the mention's own format: its separators, title and capitals."""
-    one = found[0]
-    filled = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), lambda s, c: F.when(
+    """The surrogates in the mention's own format: its separators, country code, title and capitals."""
+    one, trunk = found[0], F.replace(mention, F.lit("(0)"), F.lit("\1"))
+    # A number written with the country code 1 has one digit more than its surrogate.
+    one = F.when((kind == "phone") & (F.length(_digits(trunk)) > F.length(one)), F.concat(F.lit("1"), one)).otherwise(one)
+    filled = F.aggregate(F.split(F.when(kind == "phone", trunk).otherwise(mention), ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), lambda s, c: F.when(
         c.rlike(r"\d"), F.struct(F.concat(s["out"], F.substr(one, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at"))).otherwise(
-        F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))), lambda s: s["out"])
-    title = F.regexp_extract(mention, r"^\S+ ", 0)
-    name = F.when(title != "", F.concat(title, F.initcap(F.array_join(found, " ")))).otherwise(
-        F.concat(F.array_join(found, ""), F.regexp_extract(mention, "先生$|女士$", 0)))
+        F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))), lambda s: F.replace(s["out"], F.lit("\1"), F.lit("(0)")))
+    title, latin = F.regexp_extract(mention, f"^{TITLE}", 0), F.initcap(F.array_join(found, " "))
+    shouted = ~F.regexp_replace(mention, f"^{TITLE}", "").rlike(r"\p{Ll}")
+    name = F.when(mention.rlike("先生$|女士$"), F.concat(one, F.regexp_extract(mention, "先生$|女士$", 0))).otherwise(
+        F.concat(title, F.when(shouted, F.upper(latin)).otherwise(latin)))
     upper = (mention == F.upper(mention)) & mention.rlike("[A-Z]")
     return F.when(kind == "name", name).when(kind.isin("phone", "card", "ssn"), filled).when(upper, F.upper(one)).otherwise(one)
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace mail and IP addresses, phone, card and social security numbers, titled names and secrets.
+    """Replace mail and IP addresses, phone, card and social security numbers, names of persons and secrets.
+
+    Persons are known by a title or, in Latin script, by a common given name.
 
     Returns ``doc_id, text, n_replaced``. Equal entities get equal surrogates in
     all documents, different ones different surrogates; another ``key`` gives
@@ -140,6 +167,10 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     parts = having.select("mention", "kind").distinct().select(
         "mention", F.col("kind").alias("of"), F.posexplode(_parts(F.col("mention"), F.col("kind"))).alias("place", "part")).select(
         "mention", "of", "place", "part.*")
+    # After a title for either gender, a given name counts as in the mentions that tell.
+    known = parts.where(F.col("kind").isin("female", "male")).groupBy("value").agg(F.min("kind").alias("known")).withColumn("kind", F.lit("given"))
+    parts = stored(parts.join(known, ["kind", "value"], "left").select(
+        "mention", "of", "place", F.coalesce("known", "kind").alias("kind"), "value"), "mention-parts")
     found = distinct_surrogates(parts.select("kind", "value").distinct(), key)
     written = parts.join(found, ["kind", "value"]).groupBy("mention", "of").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "surrogate"))), lambda x: x["surrogate"]).alias("found"))
