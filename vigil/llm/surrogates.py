@@ -29,17 +29,18 @@ HAN_SURNAMES = ("王李张刘陈杨赵黄周吴徐孙胡朱高林何郭马罗梁
 HAN_DOUBLE = "欧阳|司马|上官|诸葛|司徒|夏侯"
 HAN_NAME = rf"(?:{HAN_DOUBLE}|(?<![感谢多致答])谢|(?<![对关由位至等属])于|[{HAN_SURNAMES.replace('谢', '').replace('于', '')}])[一-鿿]{{1,2}}"
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     # With an area code, in brackets or not; international in one piece; international in groups of any length.
     "phone": r"(?<!\d)(?:\+?\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)(?:\+?\d{1,3}[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)"
              r"|\+\d{7,15}(?!\d)|\+\d(?:[ ./()-]{0,2}\d){6,14}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLE}{NAME}(?: {NAME})?|(?:{WOMEN}|{MEN}) {NAME})|{HAN_NAME}(?:先生|女士)",
-    "secret": r"(?<=(?i:password|passwd|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9+/_-]{8,}",
+    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{TITLE}{NAME}(?: {NAME})?|(?:{WOMEN}|{MEN}) {NAME})|(?=[一-鿿]){HAN_NAME}(?:先生|女士)",
+    "secret": r"(?<=[=: \"'])(?<=(?i:password|passwd|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9+/_-]{8,}",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: All of them. Most characters can't begin a match, so each pattern first looks at one character.
+ANY = "|".join([PATTERNS["email"], r"(?=[\d+(])(?:" + "|".join(PATTERNS[k] for k in ("ip", "phone", "ssn", "card")) + ")", PATTERNS["name"], PATTERNS["secret"]])
 
 #: Sixteen parts each, chosen by one hex digit of the hash.
 SYLLABLES = "ba de fi go ka le mi no pa re si to va we lu do".split()
