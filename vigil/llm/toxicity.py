@@ -132,6 +132,6 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    weights = fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    weights = fit_toxicity(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
     return score_toxicity(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
