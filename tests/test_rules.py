@@ -353,3 +353,27 @@ def test_totals_are_emitted_after_every_batch_and_keep_late_rows(spark, small_di
     assert first.join(last, "word", "left_anti").count() == 0  # idle words are emitted again
     want = spark.read.parquet(f"{small_dir}/word_stream.parquet").dropDuplicates(["seq"]).where("word is not null").count()
     assert last.agg(F.sum("n")).first()[0] == want
+
+
+def test_blocklist_and_masks_with_very_many_terms(spark):
+    from vigil.operators.relational import blocklist_filter
+    rng = random.Random(3)
+    # Made-up terms and messages; some terms are short, hold an asterisk or characters outside the basic plane.
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(6, 9)))
+    terms = list(dict.fromkeys([word() for _ in range(100_000)] + ["x*", "**y", "q", "漢字", "😀b", "zz top"]))
+    texts = [" ".join([word() for _ in range(rng.randint(1, 6))] + rng.sample(["xq", "漢字", "a😀b", "zz top", "x", "Q", "y"], 2)) for _ in range(300)] + [None, "", "x"]
+    messages = spark.createDataFrame([(1_000_000 + i, t) for i, t in enumerate(texts)], "seq long, text string")
+    table = spark.createDataFrame([(t,) for t in terms], "term string")
+    kept = blocklist_filter(messages, "text", table)
+    assert "NestedLoop" not in kept._jdf.queryExecution().toString() and "Cartesian" not in kept._jdf.queryExecution().toString()
+    hits = [[t for t in terms if t in (text or "")] for text in texts]
+    assert sorted(r.seq for r in kept.collect()) == [1_000_000 + i for i, found in enumerate(hits) if not found]
+
+    rules = spark.createDataFrame([(i, t, "+") for i, t in enumerate(terms)] + [(200_000 + i, t, None) for i, t in enumerate(terms[::3])], "seq long, word string, sign string")
+    got = {r.seq - 1_000_000: r.masked for r in chat.mask_word_list(messages, rules).collect()}
+    removed = set(terms[::3])
+    for i, text in enumerate(texts):
+        for t in terms if text is not None and i % 10 == 0 else [t for t in terms if t in hits[i] or "*" in t]:
+            if text is not None and t not in removed:
+                text = text.replace(t, "**")
+        assert got[i] == text

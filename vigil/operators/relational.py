@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vigil.operators.matching import containing
 from vigil.operators.ordering import top_rows
 from vigil.session import ship_package
 
@@ -50,12 +51,10 @@ def case_label(column: Column, mapping: dict, default: str) -> Column:
 def blocklist_filter(df: DataFrame, column: str, terms: DataFrame, term_col: str = "term") -> DataFrame:
     """Drop rows whose ``column`` contains any term as a substring (null text is kept).
 
-    This is a theta anti-join. The term list is small by nature (a rule
-    table), so Spark broadcasts it once its measured size is under the
-    broadcast threshold; otherwise it falls back to a nested-loop join.
+    Any number of terms will do: texts look up terms by their first characters.
     """
-    t = terms.select(F.col(term_col).alias("_term")).where(F.col("_term").isNotNull()).distinct()
-    return df.join(t, F.col(column).contains(F.col("_term")), "left_anti")
+    found = containing(df.select(F.col(column).alias("_text")), "_text", terms.select(F.col(term_col).alias("_term")).distinct(), "_term")
+    return df.join(found.select(F.col("_text").alias(column)).distinct(), column, "left_anti").select(*df.columns)
 
 
 def delete_by_ids(table: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.asof import asof_join
+from vigil.operators.matching import containing
 from vigil.operators.relational import blocklist_filter, filter_like
 from vigil.session import work_path
 from vigil.sources.tables import load
@@ -103,39 +104,29 @@ def mask_latest_word_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mask_latest_word(load(spark, data_dir, "chat_messages"), load(spark, data_dir, "mask_rules"))
 
 
-def word_list_versions(rules: DataFrame) -> DataFrame:
-    """The banned-word list after every rule: (seq, words in list order).
+def banned_periods(rules: DataFrame) -> DataFrame:
+    """When each word was on the banned list: ``(word, added, removed)`` by seq, ``removed`` null while it still is.
 
-    '+' appends a word when absent; any other sign removes it. A word's place
-    is the seq of the add that last put it in. Rule changes are low-volume,
-    so versions are built from (version, word) pairs of the rule table.
+    '+' adds a word that is absent; any other sign removes it.
     """
-    w = Window.partitionBy("word").orderBy("seq")
-    events = (rules.select("seq", "word", (F.coalesce(F.col("sign"), F.lit("")) == "+").alias("present"))
-              .withColumn("_prev", F.lag("present").over(w))
-              .withColumn("_added", F.when(F.col("present") & ~F.coalesce(F.col("_prev"), F.lit(False)),
-                                           F.col("seq")))
-              .withColumn("add_seq", F.last("_added", ignorenulls=True).over(
-                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    versions = rules.select(F.col("seq").alias("version"))
-    latest = (versions.join(events, events["seq"] <= versions["version"])
-              .groupBy("version", "word")
-              .agg(F.max_by(F.struct("present", "add_seq"), "seq").alias("s"))
-              .where(F.col("s.present")))
-    return (latest.groupBy("version")
-            .agg(F.array_sort(F.collect_list(F.struct(F.col("s.add_seq").alias("a"), F.col("word").alias("w"))))
-                 .alias("_l"))
-            .select(F.col("version").alias("seq"), F.transform("_l", lambda x: x["w"]).alias("words")))
+    by_word = Window.partitionBy("word").orderBy("seq")
+    signs = rules.select("seq", "word", (F.coalesce(F.col("sign"), F.lit("")) == "+").alias("present"))
+    changes = signs.withColumn("_before", F.coalesce(F.lag("present").over(by_word), F.lit(False))).where("present <> _before")
+    return changes.select("word", "present", F.col("seq").alias("added"), F.lead("seq").over(by_word).alias("removed")).where("present").drop("present")
 
 
 def mask_word_list(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Mask each message with every word of the list in force, one word after another."""
-    versions = rules.select("seq").join(word_list_versions(rules), "seq", "left").withColumn(
-        "words", F.coalesce(F.col("words"), F.array().cast("array<string>")))
-    tagged = _keyless_asof(messages.select("seq", "text"), versions, ["words"])
-    masked = F.aggregate(F.coalesce(F.col("words"), F.array().cast("array<string>")), F.col("text"),
-                         lambda acc, w: F.replace(acc, w, F.lit(MASK)))
-    return tagged.select("seq", masked.alias("masked"))
+    """Mask each message with every word of the list in force, one word after another.
+
+    Only words in the message's own text can act, apart from those with an
+    asterisk, which a mask may complete.
+    """
+    texts, banned = messages.select("seq", "text"), banned_periods(rules)
+    hits = containing(texts, "text", banned, "word", always=F.contains(F.col("word"), F.lit("*"))).where(
+        (F.col("added") < F.col("seq")) & (F.col("removed").isNull() | (F.col("removed") >= F.col("seq"))))
+    words = hits.groupBy("seq").agg(F.array_sort(F.collect_list(F.struct("added", "word"))).alias("words"))
+    masked = F.aggregate("words", F.col("text"), lambda text, w: F.replace(text, w["word"], F.lit(MASK)))
+    return texts.join(words, "seq", "left").select("seq", F.when(F.col("words").isNull(), F.col("text")).otherwise(masked).alias("masked"))
 
 
 def mask_word_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
