@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from vigil.functions.timeutil import utc_date
 from vigil.operators.arrays import to_cents
+from vigil.operators.relational import conform_schema
 from vigil.operators.scan import Scan, default_buckets, order_splits, prefix_scan
-from vigil.plans.login import KEY, flagged, login_risk_report, report_and_events, with_outcome
+from vigil.plans.login import KEY, flagged, login_risk_report, parsed_events, report_and_events, with_outcome
+from vigil.session import work_path
 from vigil.sources.tables import load
 
 SESSION_GAP = "interval 30 minutes"
@@ -55,6 +59,43 @@ def risky_login_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_after_logins(load(spark, data_dir, "shop_orders", "seq"), risky.join(accounts, KEY))
 
 
+ACTIVITY_SCHEMA = StructType().add("user_id", "long").add("ts", "timestamp").add("kind", "string").add("seq", "long").add("amount", "double")
+
+
+def activity_table(events: DataFrame, accounts: DataFrame, orders: DataFrame, messages: DataFrame, path: str) -> DataFrame:
+    """Write logins, orders and messages as one table, in a folder per UTC day, and read it back."""
+    users = accounts.select(F.col("id").alias("user_id"), *KEY).distinct()
+    sources = {"login": events.where(F.col("kind") == "SUCCESS").drop("kind").join(users, KEY), "order": orders, "message": messages}
+    rows = None
+    for kind, source in sources.items():
+        amount = F.col("amount") if kind == "order" else F.lit(None)
+        part = conform_schema(source.select("seq", "user_id", "ts", amount.cast("double").alias("amount"), F.lit(kind).alias("kind")), ACTIVITY_SCHEMA)
+        rows = part if rows is None else rows.unionByName(part)
+    rows = rows.where(F.col("ts").isNotNull()).withColumn("day", utc_date(F.col("ts")))
+    rows.write.partitionBy("day").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def sessions(activities: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Per user, what happened in each visit; a visit ends with a pause longer than ``gap``."""
+    count = lambda kind: F.count_if(F.col("kind") == kind).alias(f"{kind}s")
+    # One row per user and moment, so that equal times can't fall into different sessions.
+    moments = activities.groupBy("user_id", "ts").agg(count("login"), count("order"), count("message"), F.sum(to_cents(F.col("amount"))).alias("cents"))
+    splits = order_splits(moments, "ts", default_buckets(moments))
+    rows = prefix_scan(moments, ["user_id"], ["ts"], [Scan("before", "last", F.col("ts"), inclusive=False)], splits=splits)
+    opens = F.col("before").isNull() | (F.col("ts") > F.col("before") + F.expr(gap))
+    rows = prefix_scan(rows, ["user_id"], ["ts"], [Scan("session_start", "last", F.when(opens, F.col("ts")))], splits=splits)
+    return rows.groupBy("user_id", "session_start").agg(
+        F.max("ts").alias("session_end"), *[F.sum(n).alias(n) for n in ("logins", "orders", "messages")],
+        (F.coalesce(F.sum("cents"), F.lit(0)) / 100).alias("spend"))
+
+
+def account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users do per visit: logins, orders and messages, no more than 30 minutes apart."""
+    return sessions(activity_table(parsed_events(spark, data_dir), load(spark, data_dir, "accounts"), load(spark, data_dir, "shop_orders", "seq"),
+                                   load(spark, data_dir, "chat_messages"), work_path(spark, "activities")))
+
+
 def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per account: login attempts, flagged ones, last login, orders, spend and messages."""
     reports, events = report_and_events(spark, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vigil.operators.asof import asof_join
 from vigil.operators.matching import containing
 from vigil.operators.relational import blocklist_filter, filter_like
+from vigil.operators.scan import count_rows, prefix_scan
 from vigil.session import work_path
 from vigil.sources.tables import load
 
@@ -133,16 +134,55 @@ def mask_word_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mask_word_list(load(spark, data_dir, "chat_messages"), load(spark, data_dir, "mask_rules"))
 
 
+def word_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per word that was ever banned, the messages sent meanwhile and those that contained it.
+
+    The messages of a period are the difference of two running counts, at its
+    end and at its start, so they are never paired with the words.
+    """
+    periods = banned_periods(rules.where(F.col("word").isNotNull()))
+    ends = periods.select(F.explode(F.array("added", "removed")).alias("seq")).where(F.col("seq").isNotNull()).distinct()
+    both = messages.select("seq", F.lit(False).alias("end")).unionByName(ends.withColumn("end", F.lit(True)))
+    sent = prefix_scan(both, [], ["seq", "end"], [count_rows("sent", when=~F.col("end"))]).where("end").select("seq", "sent")
+    at = lambda name: sent.select(F.col("seq").alias(name), F.col("sent").alias(f"sent_{name}"))
+    counted = periods.join(at("added"), "added").join(at("removed"), "removed", "left").groupBy("word").agg(
+        F.sum(F.coalesce("sent_removed", F.lit(messages.count())) - F.col("sent_added")).alias("messages"))
+    hits = containing(messages.select("seq", "user_id", "ts", "text"), "text", periods, "word").where(
+        (F.col("added") < F.col("seq")) & (F.col("removed").isNull() | (F.col("removed") >= F.col("seq"))))
+    per_word = hits.groupBy("word").agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("users"), F.max("ts").alias("last_hit"))
+    number = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    return counted.join(per_word, "word", "left").select("word", number("messages"), number("hits"), number("users"), "last_hit")
+
+
+def mask_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages and users each banned word caught while it was on the list."""
+    return word_hits(load(spark, data_dir, "chat_messages"), load(spark, data_dir, "mask_rules"))
+
+
+MASK_WORD_HITS_SQL = """
+WITH rules AS (SELECT DISTINCT seq, word, coalesce(sign = '+', false) AS adds FROM mask_rules WHERE word IS NOT NULL),
+     periods AS (SELECT *, lead(seq) OVER (PARTITION BY word ORDER BY seq) AS until FROM rules)
+SELECT p.word, count(m.seq) AS messages, count(m.seq) FILTER (contains(m.text, p.word)) AS hits,
+       count(DISTINCT m.user_id) FILTER (contains(m.text, p.word)) AS users, max(m.ts) FILTER (contains(m.text, p.word)) AS last_hit
+FROM periods p LEFT JOIN chat_messages m ON m.seq > p.seq AND (p.until IS NULL OR m.seq <= p.until)
+WHERE p.adds GROUP BY p.word
+"""
+
+
+def _visit_field(index: int) -> Column:
+    return F.get(F.split(F.regexp_replace("value", r"^\s+", ""), WHITESPACE), index)
+
+
+def visit_number(index: int = 1) -> Column:
+    """Field ``index`` of a visit line in ``value``, null unless it is an integer; the first one is the visitor's id."""
+    text = _visit_field(index)
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+
+
 def parse_visit_lines(lines: DataFrame, id_field: int = 1, day_field: int = 2, count_field: int = 3) -> DataFrame:
     """Whitespace-separated visit lines to (id, day, visits); malformed lines are dropped."""
-    fields = F.split(F.regexp_replace("value", r"^\s+", ""), WHITESPACE)
-    integer = r"^[+-]?[0-9]+$"
-    id_text, day_text, count_text = F.get(fields, id_field), F.get(fields, day_field), F.get(fields, count_field)
-    day = F.to_date(F.try_to_timestamp(day_text, F.lit("yyyy/M/d")))
-    parsed = lines.select(
-        F.when(id_text.rlike(integer), id_text.try_cast("bigint")).alias("id"),
-        day.alias("day"),
-        F.when(count_text.rlike(integer), count_text.try_cast("bigint")).alias("visits"))
+    day = F.to_date(F.try_to_timestamp(_visit_field(day_field), F.lit("yyyy/M/d")))
+    parsed = lines.select(visit_number(id_field).alias("id"), day.alias("day"), visit_number(count_field).alias("visits"))
     return parsed.where(F.col("id").isNotNull() & F.col("day").isNotNull() & F.col("visits").isNotNull())
 
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (column ``value``)."""
-    return spark.read.text(path)
+def text_scan(spark: SparkSession, path: str, folders: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line (column ``value``), with the names of its ``folders`` (``<name>=<value>``) as text."""
+    return spark.read.schema(", ".join(f"{name} string" for name in ("value", *folders))).text(path)
 
 
 def collection_source(spark: SparkSession, rows: list, schema: StructType | str, partitions: int | None = None):

@@ -50,8 +50,8 @@ class RiskStream:
         kept = self.spark.read.schema(HISTORY_SCHEMA + ", batch_id int").parquet(f"{self.path}/facts")
         return kept.where(F.col("batch_id").between(whole, batch_id - 1)).drop("batch_id")
 
-    def score(self, batch: DataFrame, batch_id: int) -> None:
-        """Report the batch's attempts and keep its facts."""
+    def score(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Report the batch's attempts, keep its facts and return its new events."""
         parsed = parse_to_table(self.delivered.new_rows(batch, batch_id), "stream_parsed")
         events, facts = events_of(parsed), self.facts_before(batch_id)
         known = materialized(facts.join(events.select(*KEY).distinct(), KEY, "left_semi"), "stream_known")
@@ -66,6 +66,7 @@ class RiskStream:
             ranked = ranked.unionByName(facts, allowMissingColumns=True)
         history_facts(ranked).write.mode("overwrite").parquet(f"{self.path}/facts/batch_id={batch_id}")
         self.delivered.save(batch_id, batch)
+        return events
 
 
 def replayed_risk_stream(spark: SparkSession, data_dir: str, chunks: int = 3, all_rules: bool = False) -> tuple[DataFrame, DataFrame]:
