@@ -226,6 +226,27 @@ def test_partition_jobs_keep_every_order(spark, small_dir):
     assert json.dumps(len(seqs))
 
 
+def test_a_failed_partition_publishes_nothing(spark):
+    from functools import partial
+
+    from vigil.session import work_path
+    from vigil.sources.partition_writer import JsonLinesWriter, partition_sink, publish_files
+    folder = work_path(spark, "published")
+    rows = spark.range(0, 8, 1, 4).withColumn("text", F.lit("ü\n"))
+
+    def open_writer(partition, broken=None):
+        if partition == broken:
+            raise OSError("made-up failure")
+        return JsonLinesWriter(folder, partition)
+
+    with pytest.raises(Exception, match="made-up failure"):
+        partition_sink(rows, partial(open_writer, broken=3), partial(publish_files, folder))
+    read = lambda: sorted(tuple(r) for r in spark.read.schema("id long, text string").json(folder).collect())
+    assert read() == []
+    partition_sink(rows, open_writer, partial(publish_files, folder))
+    assert read() == [(i, "ü\n") for i in range(8)]
+
+
 def test_small_sources_and_filters(spark):
     from vigil.operators.relational import conform_schema, filter_like, subtract_rows
     from vigil.sources.files import collection_source, delimited_scan

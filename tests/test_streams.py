@@ -154,3 +154,18 @@ def test_a_streamed_rule_counts_from_its_seq_on(spark):
         run_available(coupons.start_accrual(spark, staged, out, f"{ckpt}/accrue"))
     got = sorted((r.seq, r.status, r.total, r.coupon) for r in spark.read.schema(coupons.COUPON_SCHEMA).parquet(out).collect())
     assert got == [(1, "no_rule", 30.0, None), (3, "award", 60.0, 5.0), (4, "short", 50.0, None), (6, "short", 100.0, None), (8, "short", 101.0, None)]
+
+
+def test_word_state_holds_no_earlier_rows(spark):
+    # Made-up words, delivered again within a batch, in the next one and after a restart.
+    schema = "seq long, word string"
+    rows = [(2**57 + 1000 * i, "ab"[i % 2]) for i in range(40)] + [(2**57 + 40_000, None)]
+    landing, out, checkpoint = (work_path(spark, name) for name in ("landing", "totals", "checkpoint"))
+    for delivered in (rows[:15] + rows[:3], rows[14:16] + rows[2:4], rows[10:], rows[:1]):
+        spark.createDataFrame(delivered, schema).write.mode("append").parquet(landing)
+        run_available(word_counts.running_totals_query(spark.readStream.schema(schema).parquet(landing), checkpoint, out))
+    totals = spark.read.parquet(out)
+    last = totals.agg(F.max("batch_id")).first()[0]
+    assert {(r.word, r.n) for r in totals.where(F.col("batch_id") == last).collect()} == {("a", 20), ("b", 20)}
+    remembered = spark.read.format("statestore").option("operatorId", 1).load(checkpoint)
+    assert remembered.schema["key"].dataType.names[0] == "seq" and remembered.count() <= 1

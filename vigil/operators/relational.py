@@ -116,23 +116,3 @@ def partition_map(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator
     """Apply a caller's iterator-to-iterator function to every partition (Arrow batches)."""
     ship_package(df.sparkSession)
     return df.mapInPandas(fn, schema)
-
-
-def partition_sink(df: DataFrame, open_writer: Callable[[int], object]) -> None:
-    """Hand rows to a caller's writer with one connection per partition.
-
-    ``open_writer(partition_id)`` returns an object with ``write(row)`` and
-    ``close()``; it is called once per partition on the executors.
-    """
-    ship_package(df.sparkSession)
-
-    def per_partition(rows):
-        from pyspark import TaskContext
-        writer = open_writer(TaskContext.get().partitionId())
-        try:
-            for row in rows:
-                writer.write(row)
-        finally:
-            writer.close()
-
-    df.foreachPartition(per_partition)

@@ -8,6 +8,7 @@ here counts such copies once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from vigil.operators import arrays as A
 from vigil.operators.asof import asof_join
 from vigil.operators.ordering import top_rows, with_positions
-from vigil.operators.relational import (partition_contents, partition_map, partition_sink,
-                                        repartition_rows)
+from vigil.operators.relational import partition_contents, partition_map, repartition_rows
 from vigil.operators.scan import Scan, count_rows, prefix_scan
 from vigil.session import ship_package, work_path
+from vigil.sources.partition_writer import JsonLinesWriter, partition_sink, publish_files
 from vigil.sources.tables import load
 
 
@@ -212,32 +213,10 @@ def order_partition_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_contents(orders(spark, data_dir), "seq")
 
 
-class JsonLinesWriter:
-    """A per-partition 'connection': appends rows as JSON lines to one file."""
-
-    def __init__(self, folder: str, partition: int):
-        import os
-        os.makedirs(folder, exist_ok=True)
-        self._out = open(f"{folder}/part-{partition:05d}.json", "w", encoding="utf-8")
-
-    def write(self, row) -> None:
-        import json
-        d = row.asDict()
-        d["ts"] = d["ts"].isoformat() if d.get("ts") is not None else None
-        self._out.write(json.dumps(d, ensure_ascii=False) + "\n")
-
-    def close(self) -> None:
-        self._out.close()
-
-
 def order_partition_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the orders to a writer with one connection per partition, then read what it wrote.
-
-    The example writer writes files, so it needs a folder that every executor
-    can reach; in local mode that is the session's checkpoint folder.
-    """
-    folder = work_path(spark, "orders_partition_sink").removeprefix("file:")
-    partition_sink(orders(spark, data_dir), lambda pid: JsonLinesWriter(folder, pid))
+    """Hand the orders to a writer with one connection per partition, then read what it published."""
+    folder = work_path(spark, "orders_partition_sink")
+    partition_sink(orders(spark, data_dir), partial(JsonLinesWriter, folder), partial(publish_files, folder))
     return spark.read.schema("seq bigint, user_id bigint, category string, amount double").json(folder)
 
 

@@ -2,9 +2,8 @@
 
 Each job reads ``word_stream`` through a ``Feeder`` (the table replayed into a
 watched folder in seq order), so the same code runs against a real landing
-folder. Redeliveries are dropped by seq without a watermark: rows may arrive
-days late or come from a backfill, and none of them may be lost. The state
-holds one number per row; keep it in the RocksDB state store on long streams.
+folder. Redeliveries are told by ``seq``, the order of delivery, and not by any
+time: words may be days late or come from a backfill, and none may be lost.
 """
 
 from __future__ import annotations
@@ -16,8 +15,17 @@ from vigil.session import work_path
 from vigil.sources.tables import load
 from vigil.streaming.replay import Feeder, replay
 
+
 def deduplicated(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["seq"])
+    """The stream without redeliveries, for batches that arrive in ``seq`` order.
+
+    The watermark runs over ``seq`` as if it were a time. Rows at or below the
+    highest ``seq`` of earlier batches are redeliveries. As watermarks are whole
+    milliseconds, the state holds the last 1,000 numbers of ``seq`` besides the
+    latest batch, however long the stream runs.
+    """
+    delivered = stream.withColumn("_delivered", F.timestamp_micros("seq")).withWatermark("_delivered", "0 seconds")
+    return delivered.dropDuplicates(["seq", "_delivered"]).drop("_delivered")
 
 
 def _feeder(spark: SparkSession, data_dir: str, chunks: int, name: str) -> Feeder:
