@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before kept. ``run`` writes each
 stage's result to the shared work folder and reads it back, so a lost executor
-costs at most the current stage.
+costs at most the current stage. Rows without an id, repeated rows, empty tables
+and further columns are fine in every stage.
 """
 
 from __future__ import annotations
@@ -20,31 +21,44 @@ from vigil.llm.quality import quality_rules
 from vigil.llm.words import stored
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Give documents without an id one made from their text, above all usual ids; ``_given`` keeps the real one."""
+    made = F.pmod(F.xxhash64("text"), F.lit(2**62)) + F.lit(2**62)
+    return docs.withColumn("_given", F.col("doc_id")).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def _except(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones; rows without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The identified documents that aren't among the rejected ones, as they came."""
+    left = docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    return left.withColumn("doc_id", F.col("_given")).drop("_given").select(*[c for c in docs.columns if c != "_given"])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the fixed rules or lie far from their language and source."""
+    """Drop documents that fail the fixed rules or lie far from their language and source. Null texts fail."""
+    docs = _identified(docs)
     return _except(docs, quality_rules(docs).where(~F.col("kept")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, and documents of which nothing is left."""
-    cleaned = remove_repeated_lines(docs)
+    """Delete runs of lines that occur earlier, and documents of which nothing is left. Null and empty texts stay."""
+    cleaned = remove_repeated_lines(_identified(docs))
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    new = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")}
+    new = {"text": F.col("text"), "doc_id": F.col("row._given"),
+           "n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")}
     return left.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
-    return _except(docs, near_duplicate_groups(docs).where(~F.col("kept")))
+    """Of near-duplicate documents, keep the one with the smallest id, and of rows with one id a single one."""
+    docs = _identified(docs)
+    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+    single = docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return _except(single, near_duplicate_groups(docs).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of the benchmark."""
+    """Drop documents that contain a passage of the benchmark. Null texts contain none."""
+    docs = _identified(docs)
     return _except(docs, contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("contaminated"))
 
 
