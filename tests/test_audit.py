@@ -127,3 +127,41 @@ def test_erased_accounts_leave_no_rows_and_nothing_else_changes(spark, folder):
     assert not events & {r.seq for r in kept.collect()}
     assert load(spark, out, "shop_orders").where("user_id % 5 = 0").join(ids, F.col("user_id") == ids["id"]).count() == 0
     assert removed["login_log"] and removed["visit_lines"] and removed["broker_records"]
+
+
+def _cosine(a, b):
+    x, y = Counter(a), Counter(b)
+    return sum(x[c] * y[c] for c in x) / (sum(v * v for v in x.values()) * sum(v * v for v in y.values())) ** 0.5
+
+
+def test_evidence_explains_every_flag(spark, small_dir):
+    reports = {r.seq: r for r in login.login_risk_report(spark, small_dir).collect()}
+    events = sorted(login.login_line_parse(spark, small_dir).collect(), key=lambda e: e.seq)
+    evidence = {r.seq: r for r in login_audit.login_risk_evidence(spark, small_dir).collect()}
+    assert set(evidence) == {s for s, r in reports.items() if any(r[f"risk_{rule}"] for rule in login.SCORED_RULES)}
+    history = defaultdict(list)
+    for e in events:
+        past, found = history[e.app, e.username], evidence.get(e.seq)
+        if e.kind == "SUCCESS":
+            past.append(e)
+        elif found:
+            report = reports[e.seq]
+            assert (found.logins, found.cities, found.last_seq) == (len(past), len({p.city for p in past}), past[-1].seq)
+            assert found.similarity == pytest.approx(max(_cosine(e.password, p.password) for p in past))
+            assert report.risk_similarity == (found.similarity <= 0.95)
+            assert report.risk_inputfeature == (found.typing is not None and found.typing > found.typing_limit)
+            assert report.risk_speed == (found.km > 0 if found.hours == 0 else found.hours > 0 and found.km / found.hours > 750)
+            assert report.risk_timeslot == (found.logins > 2 and (found.hour_logins == 0 or found.hour_logins < found.hour_limit))
+
+
+def test_usual_thresholds_flag_what_the_report_flags(spark, folder):
+    report = login.login_risk_report_all_rules(spark, folder).collect()
+    got = {(r.rule, r.threshold): r for r in login_audit.login_threshold_trial(spark, folder).collect()}
+    assert set(got) == set(login_audit.TRIALS)
+    for rule, limit in (("speed", 750.0), ("similarity", 0.95), ("timeslot", 2.0), ("total", 10.0)):
+        hits = [r for r in report if r[f"risk_{rule}"]]
+        assert (got[rule, limit].flagged, got[rule, limit].users) == (len(hits), len({(r.app, r.username) for r in hits}))
+    for rule in ("speed", "similarity", "timeslot", "total"):
+        counts = [got[key].flagged for key in sorted(got) if key[0] == rule]
+        assert counts == sorted(counts, reverse=rule != "similarity")
+    assert all(r.failed <= r.flagged for r in got.values())

@@ -42,15 +42,21 @@ def centroid(vectors: Column) -> Column:
     )
 
 
-def typing_outlier(features: Column, history: Column) -> Column:
-    """The typing vector lies further from the history's centre than q of the history does.
+def typing_distances(features: Column, history: Column) -> tuple[Column, Column]:
+    """How far the typing vector lies from the history's centre, and the q of the history's own distances.
 
-    Vectors of different lengths cannot be compared and flag nothing.
+    Both are null for vectors of different lengths, which cannot be compared.
     """
     c = centroid(history)
     spread = two_thirds_element(F.transform(history, lambda h: euclidean(h, c)))
     comparable = F.forall(history, lambda h: F.size(h) == F.size(features))
-    return F.coalesce(comparable & (euclidean(features, c) > spread), F.lit(False))
+    return F.when(comparable, euclidean(features, c)), F.when(comparable, spread)
+
+
+def typing_outlier(features: Column, history: Column) -> Column:
+    """The typing vector lies further from the history's centre than q of the history does."""
+    distance, limit = typing_distances(features, history)
+    return F.coalesce(distance > limit, F.lit(False))
 
 
 def char_counts(text: Column) -> Column:
@@ -146,12 +152,18 @@ def impossible_travel(ts: Column, lon: Column, lat: Column,
     return F.coalesce(flag, F.lit(False))
 
 
-def odd_timeslot(n: Column, hour: Column, slot_counts: Column,
-                 min_logins: int = MIN_TIMESLOT_LOGINS) -> Column:
-    """``slot_counts``: array of (slot_hour, cnt) of earlier successes on the attempt's weekday."""
+def slot_logins(hour: Column, slot_counts: Column) -> tuple[Column, Column]:
+    """Logins in ``hour``, and the q of the weekday's hours with logins (null without any).
+
+    ``slot_counts``: array of (slot_hour, cnt) of earlier successes on the attempt's weekday.
+    """
     seen = F.filter(F.coalesce(slot_counts, F.array()), lambda s: s["cnt"] > 0)
     this_hour = F.aggregate(seen, F.lit(0).cast("long"),
                             lambda acc, s: acc + F.when(s["slot_hour"] == hour, s["cnt"]).otherwise(F.lit(0)))
-    q = two_thirds_element(F.transform(seen, lambda s: s["cnt"]))
-    flag = (F.size(seen) == 0) | (this_hour == 0) | (this_hour < q)
-    return (n > min_logins) & F.coalesce(flag, F.lit(False))
+    return this_hour, two_thirds_element(F.transform(seen, lambda s: s["cnt"]))
+
+
+def odd_timeslot(n: Column, hour: Column, slot_counts: Column, min_logins: int = MIN_TIMESLOT_LOGINS) -> Column:
+    """The user has logged in often enough, but seldom or never in this hour of the weekday."""
+    this_hour, q = slot_logins(hour, slot_counts)
+    return (n > min_logins) & ((this_hour == 0) | F.coalesce(this_hour < q, F.lit(False)))

@@ -240,6 +240,11 @@ def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEE
 def score_ranked(ranked: DataFrame, history: DataFrame | None = None, all_rules: bool = False, keep: int = R.KEEP_LAST,
                  min_timeslot_logins: int = R.MIN_TIMESLOT_LOGINS, daily_limit: int = R.DAILY_ATTEMPT_LIMIT) -> DataFrame:
     """The report on events from ``rank_events``, with the facts of all earlier events as ``history``."""
+    return apply_rules(with_histories(ranked, history, all_rules, keep), all_rules, min_timeslot_logins, daily_limit, keep)
+
+
+def with_histories(ranked: DataFrame, history: DataFrame | None = None, all_rules: bool = False, keep: int = R.KEEP_LAST) -> DataFrame:
+    """The attempts among events from ``rank_events``, each with the history columns that ``apply_rules`` expects."""
     splits = order_splits(ranked, "seq", default_buckets(ranked))
     successes = ranked.where(F.col("kind") == "SUCCESS")
     attempts = ranked.where(F.col("kind") == "EVALUATE")
@@ -268,7 +273,7 @@ def score_ranked(ranked: DataFrame, history: DataFrame | None = None, all_rules:
         "city_seen", F.coalesce(F.col("city_first_seq") < F.col("seq"), F.lit(False)))
     if not all_rules:
         joined = joined.withColumn("earlier_today", F.lit(None).cast("long"))
-    return apply_rules(joined, all_rules, min_timeslot_logins, daily_limit, keep)
+    return joined
 
 
 def apply_rules(history: DataFrame, all_rules: bool = False, min_timeslot_logins: int = R.MIN_TIMESLOT_LOGINS,
