@@ -68,7 +68,9 @@ def _by_id(df, *columns):
     return found
 
 
-def test_near_duplicates_match_all_pairs(docs, texts, none):
+@pytest.mark.parametrize("block", [4000, 3])
+def test_near_duplicates_match_all_pairs(monkeypatch, docs, texts, none, block):
+    monkeypatch.setattr("vigil.llm.near_duplicates.BLOCK", block)  # small ones spread a family over several tasks
     sets = {}
     for i, t in texts.items():
         w = WORD.findall((t or "").translate(LOWER))

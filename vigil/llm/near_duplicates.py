@@ -12,8 +12,8 @@ candidate. The members of a bucket are first estimated against its smallest
 one; what is loosely similar forms a family. Where a bucket's other members
 are of several families, these are estimated against each other too, so every
 pair that shares a bucket is in one family or ruled out. A family's full sets
-meet in one task, or in several block by block if it is large, and each task
-returns just the links that join documents not yet joined.
+meet in one task, or in several block by block if it is large. A task compares
+only documents that are not joined yet, and returns just the links that join them.
 """
 
 from __future__ import annotations
@@ -102,6 +102,29 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              lists(np.concatenate(rows).view(np.int64), np.cumsum([0, *map(len, rows)]))], ["doc_id", "family", "blocks", "shingles"])
 
 
+def _apart(root: np.ndarray, side: np.ndarray) -> Iterator[int]:
+    """Members to compare with all others until every pair is joined or compared; ``root`` changes meanwhile.
+
+    Of two members that are not joined, one is outside the largest group. So
+    the members of that group need no turn, and copies of one text take few.
+    One member of each side goes first, as only members of different sides are compared.
+    """
+    left = np.ones(len(root), bool)
+    first = int(side.argmin())
+    left[first] = False
+    yield first
+    across = np.flatnonzero((root == root[first]) & (side != side[first]))
+    if len(across):
+        left[across[0]] = False
+        yield int(across[0])
+    while True:
+        outside = np.flatnonzero(left & (root != np.bincount(root).argmax()))
+        if not len(outside):
+            return
+        left[outside[0]] = False
+        yield int(outside[0])
+
+
 def _links(percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids, side = table["doc_id"].to_numpy(), table["side"].to_numpy()
@@ -111,13 +134,14 @@ def _links(percent: int):
         holders = np.repeat(np.arange(len(sets)), size)[np.argsort(code, kind="stable")]
         begin, at = np.cumsum(uses) - uses, np.cumsum(size) - size
         root, links = np.arange(len(sets)), []
-        for i in np.flatnonzero(side == side.min()):
+        one_block = side.min() == side.max()
+        for i in _apart(root, side):
             mine = code[at[i]:at[i] + size[i]]
             common = np.zeros(len(sets), np.int64)
             for part in np.split(mine, np.flatnonzero(np.diff(np.cumsum(uses[mine]) >> 22)) + 1):
                 n = uses[part]
                 common += np.bincount(holders[np.arange(n.sum()) + np.repeat(begin[part] - np.cumsum(n) + n, n)], minlength=len(sets))
-            linked = (100 * common >= percent * (size[i] + size - common)) & ((side != side[i]) | (side.min() == side.max()))
+            linked = (100 * common >= percent * (size[i] + size - common)) & ((side != side[i]) | one_block)
             for other in np.unique(root[linked]):
                 if other != root[i]:
                     links.append((ids[i], ids[np.flatnonzero(linked & (root == other))[0]]))
