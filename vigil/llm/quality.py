@@ -4,8 +4,9 @@ Each document becomes a vector of transformed statistics. Per language and
 source, a minimum-covariance-determinant (MCD) estimate finds the centre and
 scatter of the most compact three quarters of the vectors; documents far from
 it by Mahalanobis distance are rejected. All of it is DataFrame functions:
-estimates are ordinary grouped aggregates, so one source may hold any share of
-the corpus and the number of sources is not limited.
+estimates are ordinary grouped aggregates, and documents of a large group are
+dealt to many tasks when they are measured. So one source may hold any share of
+the corpus, and the number of sources is not limited.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.spread import meet, parts, spread
 from vigil.llm.words import stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -112,21 +114,24 @@ def robust_distances(rows: DataFrame, group: list[str], x: list[str], steps: int
     Two starts, both free of chance, are improved by concentration steps: keep
     the three quarters of a group nearest to the current estimate and estimate
     again. Per group the estimate with the smaller determinant is returned.
+    Rows also have the ``parts`` of their group and their own ``part``; the
+    result has ``parts``.
     """
-    middle = rows.groupBy(*group).agg(*[F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q_{c}") for c in x])
+    whole = [*group, "parts"]
+    middle = rows.groupBy(*whole).agg(*[F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q_{c}") for c in x])
     middle = stored(middle, "quartiles")
-    near = rows.join(middle, group)
+    near = meet(rows, middle, group)
     scaled = [(F.col(c) - F.col(f"q_{c}")[1]) / (F.col(f"q_{c}")[2] - F.col(f"q_{c}")[0] + LEAST_SPREAD) for c in x]
     found = None
     for start in (sum((s * s for s in scaled), F.lit(0.0)), F.greatest(*[F.abs(s) for s in scaled])):
-        measured = near.select(*group, *x, start.alias("d2"))
+        measured = near.select(*whole, "part", *x, start.alias("d2"))
         for _ in range(steps):
-            limit = measured.groupBy(*group).agg(F.percentile_approx("d2", COMPACT_SHARE, 1000).alias("limit"))
-            estimate = stored(_estimate(measured.join(limit, group).where("d2 <= limit"), group, x), "scatter")
-            measured = rows.join(estimate, group).select(*group, *x, _distance([F.col(c) for c in x]).alias("d2"))
+            limit = measured.groupBy(*whole).agg(F.percentile_approx("d2", COMPACT_SHARE, 1000).alias("limit"))
+            estimate = stored(_estimate(meet(measured, limit, group).where("d2 <= limit"), whole, x), "scatter")
+            measured = meet(rows, estimate, group).select(*whole, "part", *x, _distance([F.col(c) for c in x]).alias("d2"))
         found = estimate if found is None else found.unionByName(estimate)
-    best = F.min_by(F.struct(*[c for c in found.columns if c not in group]), "spread").alias("best")
-    return found.groupBy(*group).agg(best).select(*group, "best.*")
+    best = F.min_by(F.struct(*[c for c in found.columns if c not in whole]), "spread").alias("best")
+    return found.groupBy(*whole).agg(best).select(*whole, "best.*")
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -152,15 +157,16 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     raw = {"length": F.log(F.greatest(F.col("word_chars"), F.lit(1)) / F.greatest(F.col("n_words"), F.lit(1))),
            "symbols": share("n_symbols", "word_chars"), "capitals": share("n_capitals", "word_chars"),
            "variety": F.log(F.greatest(F.col("n_distinct"), F.lit(1))) / F.log(F.greatest(F.col("n_words"), F.lit(2)))}
-    stats = stored(stats.select("*", failed.alias("base_failed"), *[raw[f].alias(f) for f in FEATURES]), "statistics")
+    stats = stored(stats.select("*", failed.alias("base_failed"), *[raw[f].alias(f) for f in FEATURES],
+                                F.monotonically_increasing_id().alias("row")), "statistics")
     group = ["lang", "source"]
-    usable = stats.where(~F.col("base_failed"))
-    medians = stored(usable.groupBy(*group).agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"mid_{f}") for f in FEATURES]), "medians")
+    medians = stored(stats.groupBy(*group).agg(parts(F.count("*"), stats.count()), *[
+        F.percentile_approx(F.when(~F.col("base_failed"), F.col(f)), 0.5, 1000).alias(f"mid_{f}") for f in FEATURES]), "medians")
     weight = F.sqrt(F.col("n_words") / (F.col("n_words") + EVEN_WORDS))
-    vectors = lambda rows: rows.join(medians, group, "left").select(
-        *rows.columns[:rows.columns.index("base_failed") + 1], *[((F.col(f) - F.col(f"mid_{f}")) * weight).alias(f) for f in FEATURES])
-    scatter = robust_distances(vectors(usable).select(*group, *FEATURES), group, list(FEATURES))
-    judged = vectors(stats).join(scatter, group, "left").withColumn(
+    vectors = stored(meet(spread(stats, medians, group, F.col("row")), medians, group).withColumns(
+        {f: (F.col(f) - F.col(f"mid_{f}")) * weight for f in FEATURES}).drop("row", *[f"mid_{f}" for f in FEATURES]), "vectors")
+    scatter = robust_distances(vectors.where(~F.col("base_failed")).select(*group, "parts", "part", *FEATURES), group, list(FEATURES))
+    judged = meet(vectors, scatter, group, "left").withColumn(
         "distance", F.when(~F.col("base_failed"), _distance([F.col(f) for f in FEATURES])))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"), "distance")
