@@ -11,7 +11,8 @@ The depths that matter are known beforehand: those of the shortest runs with
 line of a longer repeated run: what follows a line in it holds enough words, or
 what leads up to it does, or the shortest run at its start reaches over the
 line. So doubling ends there, and lines that occur only once leave after the
-first step. Ranks are taken from a distributed sort.
+first step. Ranks are taken from a distributed sort. A line found in a large
+share of all documents is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.spread import meet, parts, spread
 from vigil.llm.words import NOT_BLANK, Words, chunks, documents, stored, text_bytes
 from vigil.operators.ordering import with_positions
 from vigil.session import ship_package
@@ -57,11 +59,15 @@ def _lines(min_words: int):
     return run
 
 
-def _ranked(suffixes: DataFrame, key: list[str]) -> DataFrame:
-    """Replace ``key`` by its place in sorted order, and drop suffixes whose key occurs once."""
-    shared = suffixes.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    ranks = with_positions(shared, [F.col(c) for c in key], "next")
-    return stored(suffixes.join(ranks, key).drop(*key).withColumnRenamed("next", "rank"), "suffixes")
+def _ranked(suffixes: DataFrame, key: list[str], total: int) -> DataFrame:
+    """Replace ``key`` by its place in sorted order, and drop suffixes whose key occurs once.
+
+    ``parts`` says how far the suffixes of one rank are spread when they are joined by it.
+    """
+    shared = suffixes.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
+    ranks = with_positions(shared, [F.col(c) for c in key], "next").select(*key, "next", parts(F.col("n"), total))
+    ranked = meet(spread(suffixes, ranks, key, F.xxhash64("doc_id", "line")), ranks, key)
+    return stored(ranked.drop(*key).withColumnRenamed("next", "rank"), "suffixes")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -70,7 +76,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``. Runs overlap where a longer run repeats.
     """
     lines = stored(docs.where("doc_id is not null").mapInArrow(_lines(min_words), "doc_id long, line long, id long, depth long, longest long"), "lines")
-    suffixes, width, found = _ranked(lines, ["id"]), 1, None
+    suffixes, width, found = _ranked(lines, ["id"], lines.count()), 1, None
     while True:
         # Runs of ``depth`` lines, from two overlapping runs of ``width``.
         second = suffixes.select("doc_id", F.col("line").alias("at"), F.col("rank").alias("rank2"))
@@ -79,14 +85,14 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                  .withColumn("at", F.col("line") + F.col("depth") - width))
         interval = ready if width == 1 else ready.join(second, ["doc_id", "at"])
         key = ["rank", "depth"] if width == 1 else ["rank", "rank2", "depth"]
-        first = interval.groupBy(*key).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-        later = interval.join(first, key).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "depth")
+        first = interval.groupBy(*key, "parts").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+        later = meet(interval, first, key).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "depth")
         found = later if found is None else found.unionByName(later)
         further = suffixes.where(F.col("longest") >= 2 * width)
         if further.isEmpty():
             return found
-        pairs = suffixes.withColumn("at", F.col("line") + width).join(second, ["doc_id", "at"]).drop("at")
-        suffixes, width = _ranked(pairs, ["rank", "rank2"]), 2 * width
+        pairs = suffixes.withColumn("at", F.col("line") + width).join(second, ["doc_id", "at"]).drop("at", "parts", "part")
+        suffixes, width = _ranked(pairs, ["rank", "rank2"], suffixes.count()), 2 * width
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
