@@ -153,7 +153,9 @@ def test_repeated_lines_match_a_scan_in_order(docs, texts, none):
     assert remove_repeated_lines(none).count() == 0
 
 
-def test_quality_counts_match_and_odd_ones_out_are_rejected(spark, docs, texts, none):
+@pytest.mark.parametrize("few", [10_000, 0])
+def test_quality_counts_match_and_odd_ones_out_are_rejected(monkeypatch, spark, docs, texts, none, few):
+    monkeypatch.setattr("vigil.llm.quality.FEW_GROUPS", few)  # with 0, documents are shuffled to their group's estimate
     want = {}
     for i, t in texts.items():
         w = WORD.findall(t or "")

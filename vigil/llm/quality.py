@@ -30,6 +30,8 @@ MAX_DISTANCE = 23.51
 #: Scatter of the compact part of a four-dimensional normal distribution, as a factor to the whole one's.
 CONSISTENCY = 1.486
 STEPS = 4
+#: Up to so many groups (about 3 MB) their estimates are broadcast; beyond, documents are shuffled to them.
+FEW_GROUPS = 10_000
 #: Spread below which differences do not matter, and a wider one that counts like PRIOR_ROWS documents.
 LEAST_SPREAD, PRIOR_SPREAD, PRIOR_ROWS = 0.04, 0.15, 10
 #: Words at which a share's own random spread is as large as that between texts.
@@ -108,27 +110,27 @@ def _estimate(rows: DataFrame, group: list[str], x: list[str]) -> DataFrame:
                           *[f"m{i}" for i in d], *[f"k{i}{j}" for i in d for j in range(i + 1)])
 
 
-def robust_distances(rows: DataFrame, group: list[str], x: list[str], steps: int = STEPS) -> DataFrame:
+def robust_distances(rows: DataFrame, group: list[str], x: list[str], few: bool, steps: int = STEPS) -> DataFrame:
     """Per group, the MCD centre and scatter of the columns ``x``, ready for Mahalanobis distances.
 
     Two starts, both free of chance, are improved by concentration steps: keep
     the three quarters of a group nearest to the current estimate and estimate
     again. Per group the estimate with the smaller determinant is returned.
     Rows also have the ``parts`` of their group and their own ``part``; the
-    result has ``parts``.
+    result has ``parts``. ``few`` says that there are at most ``FEW_GROUPS``.
     """
     whole = [*group, "parts"]
     middle = rows.groupBy(*whole).agg(*[F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q_{c}") for c in x])
     middle = stored(middle, "quartiles")
-    near = meet(rows, middle, group)
+    near = meet(rows, middle, group, few=few)
     scaled = [(F.col(c) - F.col(f"q_{c}")[1]) / (F.col(f"q_{c}")[2] - F.col(f"q_{c}")[0] + LEAST_SPREAD) for c in x]
     found = None
     for start in (sum((s * s for s in scaled), F.lit(0.0)), F.greatest(*[F.abs(s) for s in scaled])):
         measured = near.select(*whole, "part", *x, start.alias("d2"))
         for _ in range(steps):
             limit = measured.groupBy(*whole).agg(F.percentile_approx("d2", COMPACT_SHARE, 1000).alias("limit"))
-            estimate = stored(_estimate(meet(measured, limit, group).where("d2 <= limit"), whole, x), "scatter")
-            measured = meet(rows, estimate, group).select(*whole, "part", *x, _distance([F.col(c) for c in x]).alias("d2"))
+            estimate = stored(_estimate(meet(measured, limit, group, few=few).where("d2 <= limit"), whole, x), "scatter")
+            measured = meet(rows, estimate, group, few=few).select(*whole, "part", *x, _distance([F.col(c) for c in x]).alias("d2"))
         found = estimate if found is None else found.unionByName(estimate)
     best = F.min_by(F.struct(*[c for c in found.columns if c not in whole]), "spread").alias("best")
     return found.groupBy(*whole).agg(best).select(*whole, "best.*")
@@ -162,11 +164,12 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     group = ["lang", "source"]
     medians = stored(stats.groupBy(*group).agg(parts(F.count("*"), stats.count()), *[
         F.percentile_approx(F.when(~F.col("base_failed"), F.col(f)), 0.5, 1000).alias(f"mid_{f}") for f in FEATURES]), "medians")
+    few = medians.count() <= FEW_GROUPS
     weight = F.sqrt(F.col("n_words") / (F.col("n_words") + EVEN_WORDS))
-    vectors = stored(meet(spread(stats, medians, group, F.col("row")), medians, group).withColumns(
+    vectors = stored(meet(spread(stats, medians, group, F.col("row")), medians, group, few=few).withColumns(
         {f: (F.col(f) - F.col(f"mid_{f}")) * weight for f in FEATURES}).drop("row", *[f"mid_{f}" for f in FEATURES]), "vectors")
-    scatter = robust_distances(vectors.where(~F.col("base_failed")).select(*group, "parts", "part", *FEATURES), group, list(FEATURES))
-    judged = meet(vectors, scatter, group, "left").withColumn(
+    scatter = robust_distances(vectors.where(~F.col("base_failed")).select(*group, "parts", "part", *FEATURES), group, list(FEATURES), few)
+    judged = meet(vectors, scatter, group, "left", few).withColumn(
         "distance", F.when(~F.col("base_failed"), _distance([F.col(f) for f in FEATURES])))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"), "distance")

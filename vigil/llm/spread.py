@@ -31,7 +31,12 @@ def spread(rows: DataFrame, keys: DataFrame, key: list[str], number: Column) ->
     return dealt.withColumn("part", F.pmod(number, F.col("parts")))
 
 
-def meet(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
-    """Join rows that have ``parts`` and ``part`` to a table of one row per ``key`` and ``parts``."""
+def meet(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner", few: bool = False) -> DataFrame:
+    """Join rows that have ``parts`` and ``part`` to a table of one row per ``key`` and ``parts``.
+
+    Where the caller has counted the keys and found them ``few``, the table is broadcast and the rows stay where they are.
+    """
+    if few:
+        return rows.join(F.broadcast(table), [*key, "parts"], how)
     each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     return rows.join(table.withColumn("part", each), [*key, "parts", "part"], how)
