@@ -28,7 +28,7 @@ _SEP = "\u0001"
 FIELDS = ["time", "app", "kind", "username", "uuid", "password", "city", "coords", "features", "device"]
 
 # One regex pass rewrites a matching line into its ten groups joined by a
-# control character; a second pass (rlike) tells matching lines apart.
+# control character.
 _WHOLE = _FLAGS + r"\A(?s:.*?)" + LOGIN_LINE_PATTERN + r"(?s:.*)\z"
 _GROUPS = _SEP.join(f"${i}" for i in range(1, 11))
 
@@ -48,9 +48,10 @@ def _is_number(text: Column) -> Column:
 
 def captured(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Keep lines in the login format and add the ten captured groups as columns."""
-    parts = F.col("_parts")
-    out = (df.where(F.col(line_col).isNotNull() & matches_login_format(F.col(line_col)))
-             .withColumn("_parts", split_login_line(F.col(line_col))))
+    parts, line = F.col("_parts"), F.col(line_col)
+    # Rewriting leaves other lines as they are, without separators unless they hold some themselves.
+    fits = lambda p: (F.size(p) >= len(FIELDS)) & (~F.contains(line, F.lit(_SEP)) | matches_login_format(line))
+    out = df.where(line.isNotNull()).withColumn("_parts", F.explode(F.filter(F.array(split_login_line(line)), fits)))
     return out.withColumns({f"g_{name}": parts.getItem(i) for i, name in enumerate(FIELDS)}).drop("_parts")
 
 
@@ -65,16 +66,17 @@ def with_conversions(df: DataFrame) -> DataFrame:
     coords = F.split(F.col("g_coords"), ",", -1)
     lon_text, lat_text = F.get(coords, 0), F.get(coords, 1)
     feats = F.split(F.col("g_features"), ",", -1)
+    features = F.transform(feats, lambda x: x.try_cast("double"))
     numbers_ok = (F.coalesce(_is_number(lon_text), F.lit(False))
                   & F.coalesce(_is_number(lat_text), F.lit(False))
-                  & F.forall(feats, lambda x: _is_number(x)))
+                  & (F.size(F.array_compact(features)) == F.size(features)))
     return df.withColumns({
         "ts": ts,
         "day_text": F.substring(time_text, 1, 10),
         "hour": F.substring(time_text, 12, 2).cast("int"),
         "lon": lon_text.try_cast("double"),
         "lat": lat_text.try_cast("double"),
-        "features": F.transform(feats, lambda x: x.try_cast("double")),
+        "features": features,
         "reject_reason": F.when(ts.isNull(), F.lit("bad_time"))
                           .when(~numbers_ok, F.lit("bad_number")),
     })

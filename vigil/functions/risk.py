@@ -21,7 +21,7 @@ DAILY_ATTEMPT_LIMIT = 10
 
 def two_thirds_element(values: Column) -> Column:
     """Element at 0-based index floor(2 * len / 3) of the ascending list."""
-    ordered = F.array_sort(values)
+    ordered = F.sort_array(values)
     return F.get(ordered, F.floor(F.size(ordered) * 2 / 3).cast("int"))
 
 
@@ -42,20 +42,27 @@ def centroid(vectors: Column) -> Column:
     )
 
 
-def typing_distances(features: Column, history: Column) -> tuple[Column, Column]:
+def typing_profile(history: Column) -> Column:
+    """The centre of the history's typing vectors and the q of their distances to it; null for vectors of different lengths."""
+    comparable = F.forall(history, lambda h: F.size(h) == F.size(F.get(history, 0)))
+    # As the value of a lambda, the centre is found once and not once per vector.
+    profile = F.transform(F.array(centroid(history)), lambda c: F.struct(
+        c.alias("centre"), two_thirds_element(F.transform(history, lambda h: euclidean(h, c))).alias("limit")))
+    return F.when(comparable, profile[0])
+
+
+def typing_distances(features: Column, profile: Column) -> tuple[Column, Column]:
     """How far the typing vector lies from the history's centre, and the q of the history's own distances.
 
     Both are null for vectors of different lengths, which cannot be compared.
     """
-    c = centroid(history)
-    spread = two_thirds_element(F.transform(history, lambda h: euclidean(h, c)))
-    comparable = F.forall(history, lambda h: F.size(h) == F.size(features))
-    return F.when(comparable, euclidean(features, c)), F.when(comparable, spread)
+    comparable = F.size(profile["centre"]) == F.size(features)
+    return F.when(comparable, euclidean(features, profile["centre"])), F.when(comparable, profile["limit"])
 
 
-def typing_outlier(features: Column, history: Column) -> Column:
+def typing_outlier(features: Column, profile: Column) -> Column:
     """The typing vector lies further from the history's centre than q of the history does."""
-    distance, limit = typing_distances(features, history)
+    distance, limit = typing_distances(features, profile)
     return F.coalesce(distance > limit, F.lit(False))
 
 
@@ -69,7 +76,7 @@ def char_counts(text: Column) -> Column:
 
 def char_signature(text: Column) -> Column:
     """Sorted characters: equal for anagrams, whose count vectors are identical."""
-    return F.array_join(F.array_sort(F.split(text, "")), "")
+    return F.array_join(F.sort_array(F.split(text, "")), "")
 
 
 def char_norm(counts: Column) -> Column:
@@ -152,18 +159,14 @@ def impossible_travel(ts: Column, lon: Column, lat: Column,
     return F.coalesce(flag, F.lit(False))
 
 
-def slot_logins(hour: Column, slot_counts: Column) -> tuple[Column, Column]:
+def slot_logins(hour: Column, hour_counts: Column) -> tuple[Column, Column]:
     """Logins in ``hour``, and the q of the weekday's hours with logins (null without any).
 
-    ``slot_counts``: array of (slot_hour, cnt) of earlier successes on the attempt's weekday.
+    ``hour_counts``: earlier successes on the attempt's weekday in each of the 24 hours.
     """
-    seen = F.filter(F.coalesce(slot_counts, F.array()), lambda s: s["cnt"] > 0)
-    this_hour = F.aggregate(seen, F.lit(0).cast("long"),
-                            lambda acc, s: acc + F.when(s["slot_hour"] == hour, s["cnt"]).otherwise(F.lit(0)))
-    return this_hour, two_thirds_element(F.transform(seen, lambda s: s["cnt"]))
+    return F.get(hour_counts, hour), two_thirds_element(F.array_remove(hour_counts, F.lit(0).cast("long")))
 
 
-def odd_timeslot(n: Column, hour: Column, slot_counts: Column, min_logins: int = MIN_TIMESLOT_LOGINS) -> Column:
+def odd_timeslot(n: Column, hour_logins: Column, hour_limit: Column, min_logins: int = MIN_TIMESLOT_LOGINS) -> Column:
     """The user has logged in often enough, but seldom or never in this hour of the weekday."""
-    this_hour, q = slot_logins(hour, slot_counts)
-    return (n > min_logins) & ((this_hour == 0) | F.coalesce(this_hour < q, F.lit(False)))
+    return (n > min_logins) & ((hour_logins == 0) | F.coalesce(hour_logins < hour_limit, F.lit(False)))

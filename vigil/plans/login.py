@@ -3,8 +3,9 @@
 Key is (app, username); order is ``seq``. "History" of an attempt means the
 SUCCESS rows of its key with a smaller seq, and ``n`` is their number.
 
-Scale notes. One user may hold a large share of all lines, so no step
-partitions a window by user alone:
+Scale notes. The lines of a user meet in one task, so that all histories come
+from windows over a single shuffle. A user may also hold a large share of all
+lines. Those with more than ``BUSY_USER_LINES`` are spread over tasks instead:
 
 * ``n`` and every success's ordinal come from ``prefix_scan`` (two-level,
   bucketed by seq).
@@ -12,7 +13,7 @@ partitions a window by user alone:
   which spreads a hot user over its ordinals.
 * "Seen before" tests (city, password signature) join to per-(user, value)
   first-seen tables built with partial aggregation.
-* Time-slot counts are a prefix scan keyed by (user, weekday, hour).
+* Time-slot counts are a prefix scan keyed by (user, weekday).
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ KEY = ["app", "username"]
 REPORT_COLUMNS = ["seq", "app", "username", "uuid", "ts", "city", "lon", "lat",
                   "risk_area", "risk_device", "risk_inputfeature", "risk_similarity",
                   "risk_speed", "risk_timeslot", "risk_total"]
+ATTEMPT_COLUMNS = ["seq", "app", "username", "uuid", "ts", "city", "lon", "lat", "features"]
 SCORED_RULES = ["area", "inputfeature", "similarity", "speed", "timeslot"]
 FLAG_ORDER = ["area", "device", "inputfeature", "similarity", "speed", "timeslot", "total"]
 
@@ -111,10 +113,14 @@ def with_success_ordinals(events: DataFrame, splits: list[float] | None = None)
 
 #: Successes of a user whose histories are put together by one task.
 HISTORY_BLOCK = 1000
+#: A user with more lines than this is spread over tasks; the lines of any other user are kept together.
+BUSY_USER_LINES = 200_000
+
+LAST_LOGIN = {"last_seq": "seq", "last_ts": "ts", "last_lon": "lon", "last_lat": "lat"}
 
 
 def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> DataFrame:
-    """Attempts with the typing features of the last ``keep`` successes and the latest success's time and place.
+    """Attempts with the typing profile of the last ``keep`` successes and the latest success's time and place.
 
     Each success gets its own history from a window over blocks of a user's
     successes, which overlap by ``keep`` - 1. An attempt then needs only the row
@@ -122,45 +128,55 @@ def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> Dat
     """
     block = lambda n: F.floor(n / HISTORY_BLOCK)
     hist = successes.where(F.col("n").isNotNull()).select(
-        *KEY, F.col("n").alias("ord"), "features", F.col("ts").alias("last_ts"), F.col("lon").alias("last_lon"), F.col("lat").alias("last_lat"),
+        *KEY, F.col("n").alias("ord"), "features", *[F.col(c).alias(name) for name, c in LAST_LOGIN.items()],
         F.explode(F.array_distinct(F.array(block(F.col("n")), block(F.col("n") + (keep - 1))))).alias("_block"))
     recent = Window.partitionBy(*KEY, "_block").orderBy("ord").rowsBetween(1 - keep, 0)
-    hist = hist.withColumn("hist_features", F.collect_list("features").over(recent)).where(F.col("_block") == block(F.col("ord")))
+    hist = hist.withColumn("typing", F.collect_list("features").over(recent)).where(F.col("_block") == block(F.col("ord")))
+    hist = hist.withColumn("typing", R.typing_profile(F.col("typing")))
     return attempts.join(hist.drop("features", "_block").withColumnRenamed("ord", "n"), KEY + ["n"], "left")
 
 
-def _password_similarity(attempts: DataFrame, successes: DataFrame) -> DataFrame:
-    """Per attempt with history: whether some earlier password has cosine above the threshold.
+def similar_passwords(ranked: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Sorted characters of passwords that are new to their user but resemble a known one, with the ``seq`` since when.
 
-    Anagrams have equal count vectors (cosine 1), so an earlier success with
-    the same sorted characters settles it by an equi-join. What is left is
-    compared once per user and distinct set of characters, not per attempt,
-    and only with passwords that share one of the keys of
-    ``risk.with_similarity_keys``, which leave out no similar pair.
+    Passwords are compared once per user and distinct set of characters, and
+    only with those that share one of the keys of ``risk.with_similarity_keys``,
+    which leave out no similar pair.
     """
-    sig = R.char_signature(F.col("password")).alias("sig")
-    known = successes.where(F.col("password").isNotNull()).select(*KEY, "seq", sig).groupBy(*KEY, "sig").agg(F.min("seq").alias("first_seq"))
-    probes = attempts.where(F.col("n") > 0).select(F.col("seq").alias("a_seq"), *KEY, sig)
-    exact = probes.join(known, KEY + ["sig"], "left").select(
-        "a_seq", *KEY, "sig", F.coalesce(F.col("first_seq") < F.col("a_seq"), F.lit(False)).alias("exact"))
-    asked = R.with_similarity_keys(exact.where(~F.col("exact")).select(*KEY, "sig").distinct(), "sig", asking=True)
-    asked = asked.select(*KEY, "key", "sig", F.col("counts").alias("a_counts"), F.col("norm").alias("a_norm"))
-    others = R.with_similarity_keys(known, "sig").select(*KEY, "key", "first_seq", "counts", "norm")
-    near = (asked.join(others, KEY + ["key"])
-            .where(R.cosine_of_counts(F.col("a_counts"), F.col("a_norm"), F.col("counts"), F.col("norm")) > R.SIMILARITY_THRESHOLD)
-            .groupBy(*KEY, "sig").agg(F.min("first_seq").alias("near_seq")))
-    return exact.join(near, KEY + ["sig"], "left").select(
-        "a_seq", (F.col("exact") | F.coalesce(F.col("near_seq") < F.col("a_seq"), F.lit(False))).alias("familiar_password"))
+    used = ranked.select(*KEY, "kind", "seq", "password")
+    if history is not None:
+        used = used.unionByName(history.where(F.col("kind") == "SUCCESS").select(*used.columns))
+    first = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("seq")))
+    used = materialized(used.where(F.col("password").isNotNull()).groupBy(*KEY, R.char_signature(F.col("password")).alias("sig")).agg(
+        first("SUCCESS").alias("since"), first("EVALUATE").alias("asked")), "passwords")
+    asked = used.where(F.col("since").isNull() | (F.col("asked") < F.col("since"))).select(*KEY, "sig")
+    known = used.where(F.col("since").isNotNull()).join(asked.select(*KEY).distinct(), KEY, "left_semi")
+    asked = R.with_similarity_keys(asked, "sig", asking=True).select(*KEY, "key", "sig", F.col("counts").alias("a_counts"), F.col("norm").alias("a_norm"))
+    known = R.with_similarity_keys(known, "sig").select(*KEY, "key", "since", "counts", "norm")
+    near = (asked.join(known, KEY + ["key"])
+            .where(R.cosine_of_counts(F.col("a_counts"), F.col("a_norm"), F.col("counts"), F.col("norm")) > R.SIMILARITY_THRESHOLD))
+    return materialized(near.groupBy(*KEY, "sig").agg(F.min("since").alias("near_seq")), "similar_passwords")
+
+
+def _hour_sums() -> dict[str, Column]:
+    """Logins per hour of the day in 12 numbers to add up, each with the counts of two hours."""
+    place = F.when(F.col("hour") % 2 == 1, F.lit(1 << 32)).otherwise(F.lit(1).cast("long"))
+    return {f"_hours_{h}": F.when(F.col("hour").isin(h, h + 1), F.col("slot_logins") * place).otherwise(F.lit(0).cast("long")) for h in range(0, 24, 2)}
+
+
+def _with_slot(rows: DataFrame) -> DataFrame:
+    """Turn the added-up ``_hour_sums`` into the logins of the row's hour and the q of its weekday's hours."""
+    counts = F.array(*[c for name in _hour_sums() for c in (F.col(name).bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(name, 32))])
+    this_hour, limit = R.slot_logins(F.col("hour"), F.col("_hours"))
+    return rows.withColumn("_hours", counts).withColumns({"hour_logins": this_hour, "hour_limit": limit}).drop("_hours", *_hour_sums())
 
 
 def _slot_counts(attempts: DataFrame, successes: DataFrame, splits: list[float] | None = None) -> DataFrame:
-    """Attempts with the earlier logins of each hour on their weekday, from one scan that counts all 24 hours."""
+    """Attempts with the earlier logins of their hour and weekday, from one scan that counts all 24 hours."""
     logins = successes.where(F.col("slot_logins") > 0).select(*KEY, "weekday", "hour", "seq", "slot_logins")
     both = attempts.withColumn("slot_logins", F.lit(0).cast("long")).withColumn("_asks", F.lit(True)).unionByName(logins, allowMissingColumns=True)
-    hours = [Scan(f"_hour_{h}", "sum", F.when(F.col("hour") == h, F.col("slot_logins")).otherwise(0)) for h in range(24)]
-    counted = prefix_scan(both, KEY + ["weekday"], ["seq"], hours, splits=splits).where("_asks")
-    slots = F.array(*[F.struct(F.lit(h).alias("slot_hour"), F.col(scan.name).cast("long").alias("cnt")) for h, scan in enumerate(hours)])
-    return counted.withColumn("slot_counts", slots).drop("_asks", "slot_logins", *[scan.name for scan in hours])
+    counted = prefix_scan(both, KEY + ["weekday"], ["seq"], [Scan(name, "sum", value) for name, value in _hour_sums().items()], splits=splits)
+    return _with_slot(counted.where("_asks")).drop("_asks", "slot_logins")
 
 
 def _device_last_seen(attempts: DataFrame, successes: DataFrame, splits: list[float] | None = None) -> DataFrame:
@@ -215,14 +231,33 @@ def history_facts(ranked: DataFrame, keep: int = R.KEEP_LAST) -> DataFrame:
     return facts.select(*[column.split(" ")[0] for column in HISTORY_SCHEMA.split(", ")])
 
 
+def _busy_users(events: DataFrame, history: DataFrame | None = None) -> DataFrame | None:
+    """Users whose lines are too many for one task, or None; there are few of them, however long the log is."""
+    rows = events.select(*KEY)
+    if history is not None:
+        rows = rows.unionByName(history.select(*KEY))
+    found = rows.groupBy(*KEY).count().where(F.col("count") > BUSY_USER_LINES).select(*KEY).collect()
+    return events.sparkSession.createDataFrame(found, rows.schema) if found else None
+
+
 def rank_events(events: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Events with their user's successes so far (``n``), written once; ``history`` holds the facts of earlier events."""
-    ranked = with_success_ordinals(events, order_splits(events, "seq", default_buckets(events)))
+    """Events with their user's successes so far (``n``); ``history`` holds the facts of earlier events.
+
+    If some users have very many lines, the column ``busy`` marks their events.
+    """
+    busy = _busy_users(events, history)
+    quiet = events if busy is None else events.join(F.broadcast(busy), KEY, "left_anti")
+    so_far = Window.partitionBy(*KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = quiet.withColumn("n", F.count_if(F.col("kind") == "SUCCESS").over(so_far))
+    if busy is not None:
+        many = events.join(F.broadcast(busy), KEY, "left_semi")
+        many = materialized(with_success_ordinals(many, order_splits(many, "seq", default_buckets(many))), "login_ordinals")
+        ranked = ranked.withColumn("busy", F.lit(False)).unionByName(many.withColumn("busy", F.lit(True)))
     if history is not None:
         before = history.groupBy(*KEY).agg(F.max("n").alias("_before"))
         ranked = ranked.join(before, KEY, "left").withColumn("n", F.col("n") + F.coalesce("_before", F.lit(0))).drop("_before")
     one_if = lambda kind: F.when(F.col("kind") == kind, 1).otherwise(0).cast("long")
-    return materialized(ranked.withColumns({"slot_logins": one_if("SUCCESS"), "day_attempts": one_if("EVALUATE")}), "login_ordinals")
+    return ranked.withColumns({"slot_logins": one_if("SUCCESS"), "day_attempts": one_if("EVALUATE")})
 
 
 def score_attempts(events: DataFrame, all_rules: bool = False, keep: int = R.KEEP_LAST,
@@ -245,18 +280,63 @@ def score_ranked(ranked: DataFrame, history: DataFrame | None = None, all_rules:
 
 def with_histories(ranked: DataFrame, history: DataFrame | None = None, all_rules: bool = False, keep: int = R.KEEP_LAST) -> DataFrame:
     """The attempts among events from ``rank_events``, each with the history columns that ``apply_rules`` expects."""
+    near = similar_passwords(ranked, history)
+    if "busy" in ranked.columns:
+        many, few = (ranked.where(F.col("busy") == b).drop("busy") for b in (True, False))
+        old_many = old_few = None
+        if history is not None:
+            users = F.broadcast(many.select(*KEY).distinct())
+            old_many, old_few = (history.join(users, KEY, how) for how in ("left_semi", "left_anti"))
+        found = _histories_together(few, old_few, all_rules, keep)
+        found = found.unionByName(_histories_spread(many, old_many, all_rules, keep).select(*found.columns))
+    else:
+        found = _histories_together(ranked, history, all_rules, keep)
+    familiar = F.col("same_password") | F.coalesce(F.col("near_seq") < F.col("seq"), F.lit(False))
+    return found.join(near, KEY + ["sig"], "left").withColumn("familiar_password", familiar).drop("near_seq")
+
+
+def _histories_together(ranked: DataFrame, history: DataFrame | None, all_rules: bool, keep: int) -> DataFrame:
+    """Histories from windows over all lines of a user, which meet in one task and are shuffled once."""
+    rows = ranked.withColumn("_asks", F.col("kind") == "EVALUATE")
+    if history is not None:
+        rows = rows.unionByName(history, allowMissingColumns=True)
+    rows = rows.withColumn("sig", R.char_signature(F.col("password"))).drop("password", *([] if all_rules else ["device", "day", "day_attempts"]))
+    success = F.col("kind") == "SUCCESS"
+    first = lambda value: F.min(F.when(success, F.col("seq"))).over(Window.partitionBy(*KEY, value))
+    upto = lambda *by: Window.partitionBy(*KEY, *by).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # Only successes with an ordinal are logins of their own; the other facts stand for a value seen before.
+    rows = rows.withColumn("_login", success & F.col("n").isNotNull())
+    recent = Window.partitionBy(*KEY, "_login").orderBy("seq").rowsBetween(1 - keep, 0)
+    rows = rows.withColumn("_typing", F.collect_list("features").over(recent))
+    login = F.when(F.col("_login"), F.struct(R.typing_profile(F.col("_typing")).alias("typing"), *[F.col(c).alias(name) for name, c in LAST_LOGIN.items()]))
+    rows = rows.withColumn("_last", login).drop("_typing").withColumn("_last", F.last("_last", ignorenulls=True).over(upto()))
+    rows = rows.withColumns({name: F.sum(value).over(upto("weekday")) for name, value in _hour_sums().items()})
+    if all_rules:
+        rows = rows.withColumn("device_ord", F.max(F.when(success, F.col("n"))).over(upto("device")))
+        rows = rows.withColumn("earlier_today", F.sum("day_attempts").over(upto("day")) - F.col("day_attempts"))
+    else:
+        rows = rows.withColumns({"device_ord": F.lit(None).cast("long"), "earlier_today": F.lit(None).cast("long")})
+    rows = rows.withColumn("_city", first("city")).withColumn("_sig", first("sig")).where("_asks")
+    seen = lambda since: F.coalesce(F.col(since) < F.col("seq"), F.lit(False))
+    return _with_slot(rows).select(*ATTEMPT_COLUMNS, "n", "sig", "hour_logins", "hour_limit", "_last.*", "device_ord", "earlier_today",
+                                   seen("_city").alias("city_seen"), seen("_sig").alias("same_password"))
+
+
+def _histories_spread(ranked: DataFrame, history: DataFrame | None, all_rules: bool, keep: int) -> DataFrame:
+    """The same histories from scans and joins that spread the lines of each user over tasks."""
     splits = order_splits(ranked, "seq", default_buckets(ranked))
     successes = ranked.where(F.col("kind") == "SUCCESS")
     attempts = ranked.where(F.col("kind") == "EVALUATE")
     if history is not None:
         successes = successes.unionByName(history.where(F.col("kind") == "SUCCESS"), allowMissingColumns=True)
 
-    first_city = successes.where(F.col("city").isNotNull()).groupBy(*KEY, "city").agg(F.min("seq").alias("city_first_seq"))
-    # Passwords and devices are compared on their own, so they need not travel with the attempts.
-    base = _slot_counts(attempts.drop("password", "device", "kind", "slot_logins", "day_attempts"), successes, splits)
-    base = _history_window(base.join(first_city, KEY + ["city"], "left"), successes, keep)
-    similar = _password_similarity(attempts, successes)
-    joined = base.join(similar, base["seq"] == similar["a_seq"], "left").drop("a_seq")
+    sig = R.char_signature(F.col("password"))
+    first_seen = lambda value, name: successes.withColumn(name, value).where(F.col(name).isNotNull()).groupBy(*KEY, name).agg(F.min("seq").alias(f"{name}_since"))
+    # Devices are compared on their own, so they need not travel with the attempts.
+    base = attempts.withColumn("sig", sig).select(*ATTEMPT_COLUMNS, "n", "sig", "weekday", "hour")
+    base = _slot_counts(base, successes, splits).join(first_seen(F.col("city"), "city"), KEY + ["city"], "left")
+    joined = _history_window(base.join(first_seen(sig, "sig"), KEY + ["sig"], "left"), successes, keep)
     if all_rules:
         today = _attempts_today(attempts, splits)
         if history is not None:
@@ -267,32 +347,35 @@ def with_histories(ranked: DataFrame, history: DataFrame | None = None, all_rule
         joined = (joined.join(today, joined["seq"] == today["a_seq"], "left").drop("a_seq")
                   .join(devices, joined["seq"] == devices["a_seq"], "left").drop("a_seq"))
     else:
-        joined = joined.withColumn("device_ord", F.lit(None).cast("long"))
-
-    joined = joined.withColumn(
-        "city_seen", F.coalesce(F.col("city_first_seq") < F.col("seq"), F.lit(False)))
-    if not all_rules:
-        joined = joined.withColumn("earlier_today", F.lit(None).cast("long"))
-    return joined
+        joined = joined.withColumns({"device_ord": F.lit(None).cast("long"), "earlier_today": F.lit(None).cast("long")})
+    seen = lambda since: F.coalesce(F.col(since) < F.col("seq"), F.lit(False))
+    return joined.withColumns({"city_seen": seen("city_since"), "same_password": seen("sig_since")})
 
 
 def apply_rules(history: DataFrame, all_rules: bool = False, min_timeslot_logins: int = R.MIN_TIMESLOT_LOGINS,
                 daily_limit: int = R.DAILY_ATTEMPT_LIMIT, keep: int = R.KEEP_LAST) -> DataFrame:
+    """The report's columns from an attempt and its point-in-time history columns."""
+    return history.withColumns(risk_flags(all_rules, min_timeslot_logins, daily_limit, keep)).select(*REPORT_COLUMNS)
+
+
+def risk_flags(all_rules: bool = False, min_timeslot_logins: int = R.MIN_TIMESLOT_LOGINS, daily_limit: int = R.DAILY_ATTEMPT_LIMIT,
+               keep: int = R.KEEP_LAST) -> dict[str, Column]:
     """Flags from an attempt and its point-in-time history columns.
 
-    Expects ``n``, ``city_seen``, ``hist_features``, ``device_ord`` (latest
-    earlier success ordinal from the same device),
-    ``last_ts``/``last_lon``/``last_lat``, ``familiar_password``,
-    ``slot_counts`` and ``earlier_today`` beside the attempt's own fields.
+    Expects ``n``, ``city_seen``, ``typing`` (``risk.typing_profile`` of the
+    last successes), ``device_ord`` (latest earlier success ordinal from the
+    same device), ``last_ts``/``last_lon``/``last_lat``, ``familiar_password``,
+    ``hour_logins``, ``hour_limit`` and ``earlier_today`` beside the attempt's
+    own fields.
     """
     has_history = F.col("n") > 0
     flags = {
         "risk_area": has_history & ~F.col("city_seen"),
-        "risk_inputfeature": has_history & R.typing_outlier(F.col("features"), F.col("hist_features")),
+        "risk_inputfeature": has_history & R.typing_outlier(F.col("features"), F.col("typing")),
         "risk_similarity": has_history & ~F.coalesce(F.col("familiar_password"), F.lit(False)),
         "risk_speed": has_history & R.impossible_travel(F.col("ts"), F.col("lon"), F.col("lat"),
                                                         F.col("last_ts"), F.col("last_lon"), F.col("last_lat")),
-        "risk_timeslot": R.odd_timeslot(F.col("n"), F.col("hour"), F.col("slot_counts"), min_timeslot_logins),
+        "risk_timeslot": R.odd_timeslot(F.col("n"), F.col("hour_logins"), F.col("hour_limit"), min_timeslot_logins),
     }
     if all_rules:
         flags["risk_device"] = has_history & ~F.coalesce(F.col("device_ord") > F.col("n") - keep, F.lit(False))
@@ -300,7 +383,7 @@ def apply_rules(history: DataFrame, all_rules: bool = False, min_timeslot_logins
     else:
         flags["risk_device"] = F.lit(False)
         flags["risk_total"] = F.lit(False)
-    return history.withColumns(flags).select(*REPORT_COLUMNS)
+    return flags
 
 
 def write_report_table(report: DataFrame, path: str) -> DataFrame:

@@ -55,7 +55,7 @@ class RiskStream:
         parsed = parse_to_table(self.delivered.new_rows(batch, batch_id), "stream_parsed")
         events, facts = events_of(parsed), self.facts_before(batch_id)
         known = materialized(facts.join(events.select(*KEY).distinct(), KEY, "left_semi"), "stream_known")
-        ranked = rank_events(events, known)
+        ranked = materialized(rank_events(events, known), "stream_ranked")
         reports = f"{self.path}/reports/batch_id={batch_id}"
         score_ranked(ranked, known, self.all_rules).write.mode("overwrite").parquet(reports)
         lines = self.spark.read.parquet(reports).select(
