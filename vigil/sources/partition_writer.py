@@ -56,7 +56,8 @@ def partition_sink(df: DataFrame, open_writer: Callable[[int], object], publish:
     df.write.format(source).mode("append").save()
 
 
-def _file_system(folder: str):
+def file_system(folder: str):
+    """Arrow's file system for a folder given as Spark names it, and the folder's path there."""
     from pyarrow.fs import FileSystem
     return FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
 
@@ -65,7 +66,7 @@ class JsonLinesWriter:
     """Writes a partition as JSON lines into a pending file of ``folder``, on any storage that Arrow can reach."""
 
     def __init__(self, folder: str, partition: int):
-        files, root = _file_system(folder)
+        files, root = file_system(folder)
         self.name = f"part-{partition:05d}-{uuid.uuid4().hex}.json"
         files.create_dir(f"{root}/_pending")
         self._out = files.open_output_stream(f"{root}/_pending/{self.name}")
@@ -80,7 +81,7 @@ class JsonLinesWriter:
 
 def publish_files(folder: str, names: list[str]) -> None:
     """Move finished files out of the pending folder, which readers skip."""
-    files, root = _file_system(folder)
+    files, root = file_system(folder)
     files.create_dir(root)
     for name in names:
         files.move(f"{root}/_pending/{name}", f"{root}/{name}")

@@ -8,14 +8,25 @@ time: words may be days late or come from a backfill, and none may be lost.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.session import work_path
+from vigil.session import ship_package, shuffle_partitions, work_path
+from vigil.sources.partition_writer import file_system
 from vigil.sources.tables import load
 from vigil.streaming.replay import Feeder, replay
 
 
+#: The file with a batch's words in the folder of the batch.
+BATCH_FILE = "words.txt"
+
+
 def deduplicated(stream: DataFrame) -> DataFrame:
     """The stream without redeliveries, for batches that arrive in ``seq`` order.
 
@@ -159,26 +170,53 @@ def word_account_stream_join(spark: SparkSession, data_dir: str, chunks: int = 2
     return spark.read.schema(joined.schema).parquet(out)
 
 
-def write_batch_folders(rows: DataFrame, root: str, prefix: str = "words", interval_ms: int = 2000) -> None:
-    """Write each arrival batch's words as text into its own folder, named by the batch end.
+def write_batch_folders(rows: DataFrame, root: str, prefix: str = "words", interval_ms: int = 2000) -> DataFrame:
+    """Write each arrival batch's words as text into its own folder, named by the batch end; returns the names (``batch``).
 
-    Folders are ``<root>/batch=<prefix>-<end ms>``. Dynamic partition
-    overwrite makes a rerun of a batch replace only that batch's folder.
+    Folders are ``<root>/batch=<prefix>-<end ms>``. All words of a batch are in
+    one file whose name is always the same, so a rerun of a batch replaces its
+    words and no other batch. With a folder for every two seconds there may be
+    millions of them, so each is written by the task that has its words and
+    nothing is left to move or list afterwards.
     """
+    ship_package(rows.sparkSession)
     end_ms = (F.floor(F.unix_millis("arrived_at") / interval_ms) + 1).cast("long") * interval_ms
-    out = rows.where(F.col("word").isNotNull()).select(
-        F.concat(F.lit(prefix + "-"), end_ms.cast("string")).alias("batch"), "word")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").text(root))
+    words = rows.where(F.col("word").isNotNull()).select(F.concat(F.lit(prefix + "-"), end_ms.cast("string")).alias("batch"), "seq", "word")
+    placed = words.repartition(shuffle_partitions(rows.sparkSession), "batch").sortWithinPartitions("batch", "seq").drop("seq")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = file_system(root)
+        pairs = (pair for part in batches for pair in zip(*(column.to_pylist() for column in part.columns)))
+        for name, group in groupby(pairs, key=itemgetter(0)):
+            files.create_dir(f"{folder}/batch={name}")
+            with files.open_output_stream(f"{folder}/batch={name}/{BATCH_FILE}") as out:
+                for lines in batched((word for _, word in group), 10_000):
+                    out.write("".join(f"{word}\n" for word in lines).encode())
+            yield pa.RecordBatch.from_pydict({"batch": [name]})
+
+    written = placed.mapInArrow(write, "batch string")
+    names = work_path(rows.sparkSession, "batch_names")
+    written.write.parquet(names)
+    return rows.sparkSession.read.schema(written.schema).parquet(names)
+
+
+def read_batch_folders(batches: DataFrame, root: str) -> DataFrame:
+    """``batch`` and ``value`` of each line in the folders of the named batches."""
+    def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = file_system(root)
+        for part in parts:
+            for name in part["batch"].to_pylist():
+                with files.open_input_stream(f"{folder}/batch={name}/{BATCH_FILE}") as text:
+                    lines = re.split("\r\n|\r|\n", text.read().decode())[:-1]
+                yield pa.RecordBatch.from_pydict({"batch": [name] * len(lines), "value": lines})
+
+    return batches.repartition(shuffle_partitions(batches.sparkSession)).mapInArrow(read, "batch string, value string")
 
 
 def word_batch_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = load(spark, data_dir, "word_stream", "seq")
     root = work_path(spark, "word_batches")
-    write_batch_folders(rows, root)
-    back = spark.read.schema("value string, batch string").text(root)
-    return back.select(F.substring_index("batch", "-", -1).cast("long").alias("batch_ms"),
-                       F.col("value").alias("word"))
+    back = read_batch_folders(write_batch_folders(load(spark, data_dir, "word_stream", "seq"), root), root)
+    return back.select(F.substring_index("batch", "-", -1).cast("long").alias("batch_ms"), F.col("value").alias("word"))
 
 
 __all__ = ["cumulative_word_count", "resumable_word_count", "state_lookup", "word_global_count",
