@@ -281,6 +281,13 @@ def score_ranked(ranked: DataFrame, history: DataFrame | None = None, all_rules:
 def with_histories(ranked: DataFrame, history: DataFrame | None = None, all_rules: bool = False, keep: int = R.KEEP_LAST) -> DataFrame:
     """The attempts among events from ``rank_events``, each with the history columns that ``apply_rules`` expects."""
     near = similar_passwords(ranked, history)
+    familiar = F.col("same_password") | F.coalesce(F.col("near_seq") < F.col("seq"), F.lit(False))
+    return (own_histories(ranked, history, all_rules, keep).join(near, KEY + ["sig"], "left")
+            .withColumn("familiar_password", familiar).drop("near_seq"))
+
+
+def own_histories(ranked: DataFrame, history: DataFrame | None = None, all_rules: bool = False, keep: int = R.KEEP_LAST) -> DataFrame:
+    """Like ``with_histories``, but passwords are only told apart (``same_password``) and not compared."""
     if "busy" in ranked.columns:
         many, few = (ranked.where(F.col("busy") == b).drop("busy") for b in (True, False))
         old_many = old_few = None
@@ -288,11 +295,8 @@ def with_histories(ranked: DataFrame, history: DataFrame | None = None, all_rule
             users = F.broadcast(many.select(*KEY).distinct())
             old_many, old_few = (history.join(users, KEY, how) for how in ("left_semi", "left_anti"))
         found = _histories_together(few, old_few, all_rules, keep)
-        found = found.unionByName(_histories_spread(many, old_many, all_rules, keep).select(*found.columns))
-    else:
-        found = _histories_together(ranked, history, all_rules, keep)
-    familiar = F.col("same_password") | F.coalesce(F.col("near_seq") < F.col("seq"), F.lit(False))
-    return found.join(near, KEY + ["sig"], "left").withColumn("familiar_password", familiar).drop("near_seq")
+        return found.unionByName(_histories_spread(many, old_many, all_rules, keep).select(*found.columns))
+    return _histories_together(ranked, history, all_rules, keep)
 
 
 def _histories_together(ranked: DataFrame, history: DataFrame | None, all_rules: bool, keep: int) -> DataFrame:
