@@ -37,7 +37,14 @@ def test_busy_users_get_the_same_report(spark, monkeypatch):
 
 def test_histories_of_usual_users_need_one_shuffle_of_the_lines(spark):
     plan = login.with_histories(login.rank_events(_events(spark)), all_rules=True)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning(app") <= 2  # one for the lines, one at most for the few similar passwords
+    assert plan.count("Exchange hashpartitioning(") <= 2  # one for the lines, one at most for the few similar passwords
+
+
+def test_similar_passwords_of_users_with_few_and_many(spark, monkeypatch):
+    ranked = login.rank_events(_events(spark))
+    few = {tuple(r) for r in login.similar_passwords(ranked).collect()}
+    monkeypatch.setattr(login, "MANY_PASSWORDS", 100)
+    assert few and {tuple(r) for r in login.similar_passwords(ranked).collect()} == few
 
 
 @pytest.mark.parametrize("block", [7, 20_000])

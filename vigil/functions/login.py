@@ -66,7 +66,7 @@ def with_conversions(df: DataFrame) -> DataFrame:
     coords = F.split(F.col("g_coords"), ",", -1)
     lon_text, lat_text = F.get(coords, 0), F.get(coords, 1)
     feats = F.split(F.col("g_features"), ",", -1)
-    features = F.transform(feats, lambda x: x.try_cast("double"))
+    features = feats.try_cast("array<double>")
     numbers_ok = (F.coalesce(_is_number(lon_text), F.lit(False))
                   & F.coalesce(_is_number(lat_text), F.lit(False))
                   & (F.size(F.array_compact(features)) == F.size(features)))

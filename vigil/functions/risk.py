@@ -8,6 +8,9 @@ the two forms compute bit-identical flags.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,22 +36,42 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(_sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y))))
 
 
-def centroid(vectors: Column) -> Column:
-    """Element-wise mean of an array of equal-length vectors, summed oldest first."""
-    width = F.size(F.get(vectors, 0))
-    return F.transform(
-        F.sequence(F.lit(0), width - 1),
-        lambda j: F.aggregate(vectors, F.lit(0.0), lambda acc, v: acc + F.get(v, j)) / F.size(vectors),
-    )
+def _typing_profiles(histories: pa.Array) -> pa.Array:
+    """For each list of vectors their centre, summed oldest first, and the q of their distances to it; null for different lengths or no vector.
+
+    Lists of the same shape are worked out together.
+    """
+    vectors = histories.flatten()
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.list_value_length(histories), 0).to_numpy()
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False).astype(np.int64)
+    first = np.cumsum(sizes) - sizes
+    begins = np.concatenate([[0], np.cumsum(lengths)])
+    used = np.flatnonzero(sizes)
+    same = np.zeros(len(sizes), bool)
+    same[used] = np.maximum.reduceat(lengths, first[used]) == np.minimum.reduceat(lengths, first[used]) if len(used) else False
+    widths = np.zeros(len(sizes), np.int64)
+    widths[same] = lengths[first[same]]
+    ends = np.concatenate([[0], np.cumsum(widths)])
+    centres, limits = np.empty(ends[-1]), np.zeros(len(sizes))
+    for size, width in {*zip(sizes[same].tolist(), widths[same].tolist())}:
+        rows = np.flatnonzero(same & (sizes == size) & (widths == width))
+        block = values[begins[first[rows]][:, None] + np.arange(size * width)].reshape(-1, size, width)
+        centre, squares = np.zeros((len(rows), width)), np.zeros((len(rows), size))
+        for k in range(size):
+            centre += block[:, k]
+        centre /= size
+        for j in range(width):
+            squares += (block[:, :, j] - centre[:, None, j]) ** 2
+        centres[ends[rows][:, None] + np.arange(width)] = centre
+        limits[rows] = np.sort(np.sqrt(squares), axis=1)[:, size * 2 // 3]
+    centre = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(centres))
+    return pa.StructArray.from_arrays([centre, pa.array(limits)], ["centre", "limit"], mask=pa.array(~same))
 
 
 def typing_profile(history: Column) -> Column:
     """The centre of the history's typing vectors and the q of their distances to it; null for vectors of different lengths."""
-    comparable = F.forall(history, lambda h: F.size(h) == F.size(F.get(history, 0)))
-    # As the value of a lambda, the centre is found once and not once per vector.
-    profile = F.transform(F.array(centroid(history)), lambda c: F.struct(
-        c.alias("centre"), two_thirds_element(F.transform(history, lambda h: euclidean(h, c))).alias("limit")))
-    return F.when(comparable, profile[0])
+    return F.arrow_udf(_typing_profiles, "struct<centre: array<double>, limit: double>")(history)
 
 
 def typing_distances(features: Column, profile: Column) -> tuple[Column, Column]:

@@ -9,7 +9,7 @@ and each pair of blocks is a piece of work of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,44 @@ def _rises(rows: pa.Table, starts: np.ndarray, names: list[str]) -> pa.RecordBat
     return found.append_column("cosine", pa.array(np.concatenate(cosines))).combine_chunks()
 
 
+def _first_above(rows: pa.Table, starts: np.ndarray, names: list[str], threshold: float) -> pa.RecordBatch:
+    """Asked passwords with the first known one whose cosine is above the threshold; in a group, known ones come last and in order."""
+    counts, norms = _vectors(rows["sig"])
+    asks = np.flatnonzero(rows["asked"].to_numpy())
+    ends = np.append(starts[1:], rows.num_rows)
+    known = np.concatenate([[0], np.cumsum(rows["since"].is_valid().to_numpy())])
+    middles, bounds = ends - (known[ends] - known[starts]), np.searchsorted(asks, np.append(starts, rows.num_rows))
+    asked, near = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for middle, end, low, high in zip(middles.tolist(), ends.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+        if middle == end:
+            continue
+        step = max(1, CELLS // (end - middle))
+        for first in range(low, high, step):
+            part = asks[first:min(first + step, high)]
+            above = (counts[part] @ counts[middle:end].T) / (norms[part, None] * norms[None, middle:end]) > threshold
+            place = above.argmax(axis=1)
+            hit = above[np.arange(len(part)), place]
+            asked.append(part[hit])
+            near.append(place[hit] + middle)
+    found = rows.select([*names, "sig"]).take(pa.array(np.concatenate(asked)))
+    return found.append_column("near_seq", rows["since"].take(pa.array(np.concatenate(near)))).combine_chunks()
+
+
+def _by_group(group: list[str], compare: Callable[[pa.Table, np.ndarray], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Call ``compare`` on whole groups of rows that are sorted by ``group``, with where each begins."""
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            table = pa.Table.from_batches([*held, batch])
+            starts = _starts(table, group)
+            if len(starts) > 1:
+                yield from compare(table.slice(0, starts[-1]), starts[:-1]).to_batches()
+            held = table.slice(starts[-1]).to_batches()
+        if held:
+            yield from compare(pa.Table.from_batches(held), np.array([0])).to_batches()
+    return compare_all
+
+
 def closest_so_far(new: DataFrame, known: DataFrame, users: list[str]) -> DataFrame:
     """``users``, ``sig`` and ``rises``: since which ``seq`` a known password of the user is how close to the new one, as long as that rises.
 
@@ -84,18 +122,21 @@ def closest_so_far(new: DataFrame, known: DataFrame, users: list[str]) -> DataFr
     rows = rows.select(*users, F.when(is_new, F.col("own")).otherwise(F.col("other")).alias("new_block"),
                        F.when(is_new, F.col("other")).otherwise(F.col("own")).alias("known_block"), "sig", "since")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            table = pa.Table.from_batches([*held, batch])
-            starts = _starts(table, group)
-            if len(starts) > 1:
-                yield from _rises(table.slice(0, starts[-1]), starts[:-1], users).to_batches()
-            held = table.slice(starts[-1]).to_batches()
-        if held:
-            table = pa.Table.from_batches(held)
-            yield from _rises(table, np.array([0]), users).to_batches()
-
     placed = rows.repartition(shuffle_partitions(spark), *group).sortWithinPartitions(*group, F.col("since").asc_nulls_first())
     schema = ", ".join(f"{c} string" for c in [*users, "sig"]) + ", since long, cosine double"
-    return placed.mapInArrow(compare, schema).groupBy(*users, "sig").agg(F.collect_list(F.struct("since", "cosine")).alias("rises"))
+    found = placed.mapInArrow(_by_group(group, lambda table, starts: _rises(table, starts, users)), schema)
+    return found.groupBy(*users, "sig").agg(F.collect_list(F.struct("since", "cosine")).alias("rises"))
+
+
+def first_similar(passwords: DataFrame, users: list[str], threshold: float) -> DataFrame:
+    """``users``, ``sig`` and ``near_seq``: since which ``seq`` the user has a password whose cosine with an asked one is above ``threshold``.
+
+    ``passwords`` holds each password of a user once, with ``asked`` and, if it
+    is a known one, ``since``. A user's passwords meet in one task.
+    """
+    spark = passwords.sparkSession
+    ship_package(spark)
+    rows = passwords.select(*users, "sig", "since", "asked")
+    placed = rows.repartition(shuffle_partitions(spark), *users).sortWithinPartitions(*users, F.col("since").asc_nulls_first())
+    schema = ", ".join(f"{c} string" for c in [*users, "sig"]) + ", near_seq long"
+    return placed.mapInArrow(_by_group(users, lambda table, starts: _first_above(table, starts, users, threshold)), schema)

@@ -25,12 +25,15 @@ from vigil.functions import login as L
 from vigil.functions import risk as R
 from vigil.functions.formatting import decimal_text
 from vigil.functions.timeutil import utc_format
+from vigil.operators.closest import first_similar
 from vigil.operators.ordering import element_at_position
 from vigil.operators.scan import Scan, count_rows, default_buckets, order_splits, prefix_scan
-from vigil.session import work_path
+from vigil.session import ship_package, work_path
 from vigil.sources.tables import load
 
 KEY = ["app", "username"]
+#: The same for sorting, which is faster if the first values already differ; there are few apps.
+SORTED_KEY = ["username", "app"]
 REPORT_COLUMNS = ["seq", "app", "username", "uuid", "ts", "city", "lon", "lat",
                   "risk_area", "risk_device", "risk_inputfeature", "risk_similarity",
                   "risk_speed", "risk_timeslot", "risk_total"]
@@ -39,10 +42,13 @@ SCORED_RULES = ["area", "inputfeature", "similarity", "speed", "timeslot"]
 FLAG_ORDER = ["area", "device", "inputfeature", "similarity", "speed", "timeslot", "total"]
 
 
-def materialized(df: DataFrame, name: str) -> DataFrame:
-    """Cut lineage by writing ``df`` once to the shared folder and reading it back."""
+def materialized(df: DataFrame, name: str, unique: tuple[str, ...] = ()) -> DataFrame:
+    """Cut lineage by writing ``df`` once to the shared folder and reading it back.
+
+    For columns whose values hardly repeat (``unique``) no dictionary is tried, which takes long to fill and is then given up.
+    """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**{f"parquet.enable.dictionary#{column}": "false" for column in unique}).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -74,7 +80,7 @@ def parse_to_table(log: DataFrame, name: str = "login_parsed") -> DataFrame:
                              F.when(F.col("reject_reason").isNotNull(), L.redacted_line()).alias("reject_line"))
     # A rejected line's password is of no use to anyone and must not be stored.
     table = table.withColumn("password", F.when(F.col("reject_reason").isNull(), F.col("password")))
-    return materialized(table, name)
+    return materialized(table, name, ("seq", "ts", "uuid", "password", "received_at"))
 
 
 def events_of(parsed: DataFrame) -> DataFrame:
@@ -115,6 +121,8 @@ def with_success_ordinals(events: DataFrame, splits: list[float] | None = None)
 HISTORY_BLOCK = 1000
 #: A user with more lines than this is spread over tasks; the lines of any other user are kept together.
 BUSY_USER_LINES = 200_000
+#: All pairs of a user's different passwords are compared up to this number; beyond it, only those with a common key.
+MANY_PASSWORDS = 20_000
 
 LAST_LOGIN = {"last_seq": "seq", "last_ts": "ts", "last_lon": "lon", "last_lat": "lat"}
 
@@ -126,6 +134,7 @@ def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> Dat
     successes, which overlap by ``keep`` - 1. An attempt then needs only the row
     of its latest success.
     """
+    ship_package(attempts.sparkSession)
     block = lambda n: F.floor(n / HISTORY_BLOCK)
     hist = successes.where(F.col("n").isNotNull()).select(
         *KEY, F.col("n").alias("ord"), "features", *[F.col(c).alias(name) for name, c in LAST_LOGIN.items()],
@@ -139,23 +148,33 @@ def _history_window(attempts: DataFrame, successes: DataFrame, keep: int) -> Dat
 def similar_passwords(ranked: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Sorted characters of passwords that are new to their user but resemble a known one, with the ``seq`` since when.
 
-    Passwords are compared once per user and distinct set of characters, and
-    only with those that share one of the keys of ``risk.with_similarity_keys``,
-    which leave out no similar pair.
+    Passwords are compared once per user and distinct set of characters: all
+    with each other, or for users with very many of them only those that share
+    one of the keys of ``risk.with_similarity_keys``, which leave out no similar
+    pair.
     """
     used = ranked.select(*KEY, "kind", "seq", "password")
     if history is not None:
         used = used.unionByName(history.where(F.col("kind") == "SUCCESS").select(*used.columns))
     first = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("seq")))
     used = materialized(used.where(F.col("password").isNotNull()).groupBy(*KEY, R.char_signature(F.col("password")).alias("sig")).agg(
-        first("SUCCESS").alias("since"), first("EVALUATE").alias("asked")), "passwords")
-    asked = used.where(F.col("since").isNull() | (F.col("asked") < F.col("since"))).select(*KEY, "sig")
-    known = used.where(F.col("since").isNotNull()).join(asked.select(*KEY).distinct(), KEY, "left_semi")
-    asked = R.with_similarity_keys(asked, "sig", asking=True).select(*KEY, "key", "sig", F.col("counts").alias("a_counts"), F.col("norm").alias("a_norm"))
-    known = R.with_similarity_keys(known, "sig").select(*KEY, "key", "since", "counts", "norm")
+        first("SUCCESS").alias("since"), first("EVALUATE").alias("first_asked")), "passwords")
+    used = used.withColumn("asked", F.col("since").isNull() | F.coalesce(F.col("first_asked") < F.col("since"), F.lit(False))).drop("first_asked")
+    many = users_with_more_rows(used, MANY_PASSWORDS)
+    if many is None:
+        return materialized(first_similar(used, KEY, R.SIMILARITY_THRESHOLD), "similar_passwords")
+    few = first_similar(used.join(F.broadcast(many), KEY, "left_anti"), KEY, R.SIMILARITY_THRESHOLD)
+    return materialized(few.unionByName(_similar_by_keys(used.join(F.broadcast(many), KEY, "left_semi"))), "similar_passwords")
+
+
+def _similar_by_keys(used: DataFrame) -> DataFrame:
+    """The same for users with very many passwords, which are only compared if they share a key."""
+    asked = R.with_similarity_keys(used.where("asked").select(*KEY, "sig"), "sig", asking=True)
+    asked = asked.select(*KEY, "key", "sig", F.col("counts").alias("a_counts"), F.col("norm").alias("a_norm"))
+    known = R.with_similarity_keys(used.where(F.col("since").isNotNull()), "sig").select(*KEY, "key", "since", "counts", "norm")
     near = (asked.join(known, KEY + ["key"])
             .where(R.cosine_of_counts(F.col("a_counts"), F.col("a_norm"), F.col("counts"), F.col("norm")) > R.SIMILARITY_THRESHOLD))
-    return materialized(near.groupBy(*KEY, "sig").agg(F.min("since").alias("near_seq")), "similar_passwords")
+    return near.groupBy(*KEY, "sig").agg(F.min("since").alias("near_seq"))
 
 
 def _hour_sums() -> dict[str, Column]:
@@ -231,13 +250,17 @@ def history_facts(ranked: DataFrame, keep: int = R.KEEP_LAST) -> DataFrame:
     return facts.select(*[column.split(" ")[0] for column in HISTORY_SCHEMA.split(", ")])
 
 
+def users_with_more_rows(rows: DataFrame, limit: int) -> DataFrame | None:
+    """Users with more than ``limit`` rows, or None; there are few of them, however long the log is."""
+    found = rows.groupBy(*KEY).count().where(F.col("count") > limit).select(*KEY)
+    users = found.collect()
+    return rows.sparkSession.createDataFrame(users, found.schema) if users else None
+
+
 def _busy_users(events: DataFrame, history: DataFrame | None = None) -> DataFrame | None:
-    """Users whose lines are too many for one task, or None; there are few of them, however long the log is."""
+    """Users whose lines are too many for one task, or None."""
     rows = events.select(*KEY)
-    if history is not None:
-        rows = rows.unionByName(history.select(*KEY))
-    found = rows.groupBy(*KEY).count().where(F.col("count") > BUSY_USER_LINES).select(*KEY).collect()
-    return events.sparkSession.createDataFrame(found, rows.schema) if found else None
+    return users_with_more_rows(rows if history is None else rows.unionByName(history.select(*KEY)), BUSY_USER_LINES)
 
 
 def rank_events(events: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -247,7 +270,7 @@ def rank_events(events: DataFrame, history: DataFrame | None = None) -> DataFram
     """
     busy = _busy_users(events, history)
     quiet = events if busy is None else events.join(F.broadcast(busy), KEY, "left_anti")
-    so_far = Window.partitionBy(*KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*SORTED_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = quiet.withColumn("n", F.count_if(F.col("kind") == "SUCCESS").over(so_far))
     if busy is not None:
         many = events.join(F.broadcast(busy), KEY, "left_semi")
@@ -301,29 +324,32 @@ def own_histories(ranked: DataFrame, history: DataFrame | None = None, all_rules
 
 def _histories_together(ranked: DataFrame, history: DataFrame | None, all_rules: bool, keep: int) -> DataFrame:
     """Histories from windows over all lines of a user, which meet in one task and are shuffled once."""
+    ship_package(ranked.sparkSession)
     rows = ranked.withColumn("_asks", F.col("kind") == "EVALUATE")
     if history is not None:
         rows = rows.unionByName(history, allowMissingColumns=True)
     rows = rows.withColumn("sig", R.char_signature(F.col("password"))).drop("password", *([] if all_rules else ["device", "day", "day_attempts"]))
     success = F.col("kind") == "SUCCESS"
-    first = lambda value: F.min(F.when(success, F.col("seq"))).over(Window.partitionBy(*KEY, value))
-    upto = lambda *by: Window.partitionBy(*KEY, *by).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = lambda value: F.min(F.when(success, F.col("seq"))).over(Window.partitionBy(*SORTED_KEY, value))
+    upto = lambda *by: Window.partitionBy(*SORTED_KEY, *by).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    # Only successes with an ordinal are logins of their own; the other facts stand for a value seen before.
-    rows = rows.withColumn("_login", success & F.col("n").isNotNull())
-    recent = Window.partitionBy(*KEY, "_login").orderBy("seq").rowsBetween(1 - keep, 0)
-    rows = rows.withColumn("_typing", F.collect_list("features").over(recent))
-    login = F.when(F.col("_login"), F.struct(R.typing_profile(F.col("_typing")).alias("typing"), *[F.col(c).alias(name) for name, c in LAST_LOGIN.items()]))
-    rows = rows.withColumn("_last", login).drop("_typing").withColumn("_last", F.last("_last", ignorenulls=True).over(upto()))
-    rows = rows.withColumns({name: F.sum(value).over(upto("weekday")) for name, value in _hour_sums().items()})
+    rows = rows.withColumn("_city", first("city")).withColumn("_sig", first("sig"))
     if all_rules:
-        rows = rows.withColumn("device_ord", F.max(F.when(success, F.col("n"))).over(upto("device")))
+        rows = rows.withColumn("device_ord", F.max(F.when(success, F.col("n"))).over(upto("device"))).drop("device")
         rows = rows.withColumn("earlier_today", F.sum("day_attempts").over(upto("day")) - F.col("day_attempts"))
     else:
         rows = rows.withColumns({"device_ord": F.lit(None).cast("long"), "earlier_today": F.lit(None).cast("long")})
-    rows = rows.withColumn("_city", first("city")).withColumn("_sig", first("sig")).where("_asks")
+    rows = rows.withColumns({name: F.sum(value).over(upto("weekday")) for name, value in _hour_sums().items()})
+
+    # Only successes with an ordinal are logins of their own; the other facts stand for a value seen before.
+    rows = rows.withColumn("_login", success & F.col("n").isNotNull())
+    recent = Window.partitionBy(*SORTED_KEY, "_login").orderBy("seq").rowsBetween(1 - keep, 0)
+    rows = rows.withColumn("_typing", F.collect_list(F.when(F.col("_login"), F.col("features"))).over(recent))
+    login = F.when(F.col("_login"), F.struct("_typing", *[F.col(c).alias(name) for name, c in LAST_LOGIN.items()]))
+    rows = rows.withColumn("_last", login).drop("_typing").withColumn("_last", F.last("_last", ignorenulls=True).over(upto())).where("_asks")
     seen = lambda since: F.coalesce(F.col(since) < F.col("seq"), F.lit(False))
-    return _with_slot(rows).select(*ATTEMPT_COLUMNS, "n", "sig", "hour_logins", "hour_limit", "_last.*", "device_ord", "earlier_today",
+    return _with_slot(rows).select(*ATTEMPT_COLUMNS, "n", "sig", "hour_logins", "hour_limit", R.typing_profile(F.col("_last._typing")).alias("typing"),
+                                   *[F.col(f"_last.{name}").alias(name) for name in LAST_LOGIN], "device_ord", "earlier_today",
                                    seen("_city").alias("city_seen"), seen("_sig").alias("same_password"))
 
 
