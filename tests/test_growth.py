@@ -40,6 +40,12 @@ def test_histories_of_usual_users_need_one_shuffle_of_the_lines(spark):
     assert plan.count("Exchange hashpartitioning(") <= 2  # one for the lines, one at most for the few similar passwords
 
 
+def test_histories_with_earlier_facts_need_one_shuffle(spark):
+    ranked = login.materialized(login.rank_events(_events(spark)), "ranked")
+    plan = login.own_histories(ranked, login.history_facts(ranked).localCheckpoint(), all_rules=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
+
+
 def test_similar_passwords_of_users_with_few_and_many(spark, monkeypatch):
     ranked = login.rank_events(_events(spark))
     few = {tuple(r) for r in login.similar_passwords(ranked).collect()}

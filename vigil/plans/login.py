@@ -328,6 +328,7 @@ def _histories_together(ranked: DataFrame, history: DataFrame | None, all_rules:
     rows = ranked.withColumn("_asks", F.col("kind") == "EVALUATE")
     if history is not None:
         rows = rows.unionByName(history, allowMissingColumns=True)
+        rows = rows.repartition(*KEY)
     rows = rows.withColumn("sig", R.char_signature(F.col("password"))).drop("password", *([] if all_rules else ["device", "day", "day_attempts"]))
     success = F.col("kind") == "SUCCESS"
     first = lambda value: F.min(F.when(success, F.col("seq"))).over(Window.partitionBy(*SORTED_KEY, value))
