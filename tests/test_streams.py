@@ -156,6 +156,27 @@ def test_a_streamed_rule_counts_from_its_seq_on(spark):
     assert got == [(1, "no_rule", 30.0, None), (3, "award", 60.0, 5.0), (4, "short", 50.0, None), (6, "short", 100.0, None), (8, "short", 101.0, None)]
 
 
+def test_accruals_carry_over_without_state_per_key(spark, monkeypatch):
+    # Made-up orders of many users, one of them unknown; accruals are written anew in between, and some orders come twice.
+    monkeypatch.setattr(coupons, "FOLD_BATCHES", 2)
+    staged, out, ckpt = (work_path(spark, name) for name in ("staged", "awards", "checkpoint"))
+    orders = [(2**57 + i, 2**55 + i % 7 if i % 7 else None, "ab"[i % 2], 10.0, 1000, i % 2 == 0, 2500, 1.0) for i in range(200)]
+    for batch, delivered in enumerate((orders[:60], orders[50:90] + orders[80:90], orders[90:91], orders[91:150], orders[140:])):
+        schema = coupons.STAGED_SCHEMA.replace(", batch_id long", "")
+        spark.createDataFrame(delivered, schema).write.parquet(f"{staged}/batch_id={batch}")
+        query = coupons.start_accrual(spark, staged, out, ckpt)
+        run_available(query)
+        assert not any(progress["stateOperators"] for progress in query.recentProgress)
+    accrued, expected = {}, []
+    for seq, user, category, _, cents, has_rule, threshold, _ in orders:
+        total = accrued.get((user, category), 0) + cents
+        award = has_rule and total >= threshold
+        accrued[user, category] = 0 if award else total
+        expected.append((seq, user, category, total / 100, "award" if award else "short" if has_rule else "no_rule"))
+    got = spark.read.schema(coupons.COUPON_SCHEMA).parquet(out).collect()
+    assert sorted((r.seq, r.user_id, r.category, r.total, r.status) for r in got) == expected
+
+
 def test_word_state_holds_no_earlier_rows(spark):
     # Made-up words, delivered again within a batch, in the next one and after a restart.
     schema = "seq long, word string"
