@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from vigil.sources.tables import load
 from vigil.streaming import coupons, keyed_state, late_data, login_stream, masking, word_counts
 from vigil.streaming.order_history import HISTORY_SCHEMA, order_histories, order_history_stream, start_with_state
 from vigil.streaming.progress import HighWaterMark
-from vigil.streaming.replay import run_available
+from vigil.streaming.replay import Feeder, run_available
 from vigil.streaming.word_windows import PARTS_SCHEMA, current_windows, start_window_counts, word_windows_stream
 
 
@@ -156,6 +157,15 @@ def test_a_streamed_rule_counts_from_its_seq_on(spark):
     assert got == [(1, "no_rule", 30.0, None), (3, "award", 60.0, 5.0), (4, "short", 50.0, None), (6, "short", 100.0, None), (8, "short", 101.0, None)]
 
 
+def test_tables_kept_between_steps_are_packed_well(spark):
+    rows = spark.range(1000).select(F.col("id").alias("seq"))
+    feeder = Feeder(rows, "seq", 2, "packed")
+    feeder.feed(0)
+    files = [f for kept in (login.materialized(rows, "packed"), spark.read.parquet(feeder.staged), spark.read.parquet(feeder.watched)) for f in kept.inputFiles()]
+    found = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in files]
+    assert {m.row_group(0).column(0).compression for m in found if m.num_row_groups} == {"ZSTD"}
+
+
 def test_accruals_carry_over_without_state_per_key(spark, monkeypatch):
     # Made-up orders of many users, one of them unknown; accruals are written anew in between, and some orders come twice.
     monkeypatch.setattr(coupons, "FOLD_BATCHES", 2)

@@ -42,10 +42,6 @@ def split_login_line(line: Column) -> Column:
     return F.split(F.regexp_replace(line, _WHOLE, _GROUPS), _SEP, -1)
 
 
-def _is_number(text: Column) -> Column:
-    return text.try_cast("double").isNotNull() & (F.length(text) > 0)
-
-
 def captured(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Keep lines in the login format and add the ten captured groups as columns."""
     parts, line = F.col("_parts"), F.col(line_col)
@@ -61,25 +57,24 @@ def with_conversions(df: DataFrame) -> DataFrame:
     Adds ``ts`` (null for an impossible date), ``lon``/``lat``/``features``
     (null when not numbers) and ``reject_reason`` (null for good lines).
     """
-    time_text = F.regexp_replace(F.col("g_time"), r"\s+", " ")
-    ts = F.try_to_timestamp(F.concat(time_text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
-    coords = F.split(F.col("g_coords"), ",", -1)
-    lon_text, lat_text = F.get(coords, 0), F.get(coords, 1)
-    feats = F.split(F.col("g_features"), ",", -1)
-    features = feats.try_cast("array<double>")
-    numbers_ok = (F.coalesce(_is_number(lon_text), F.lit(False))
-                  & F.coalesce(_is_number(lat_text), F.lit(False))
-                  & (F.size(F.array_compact(features)) == F.size(features)))
-    return df.withColumns({
-        "ts": ts,
-        "day_text": F.substring(time_text, 1, 10),
-        "hour": F.substring(time_text, 12, 2).cast("int"),
+    # Each step is a projection of its own, so that no text is taken apart or converted twice.
+    df = df.withColumns({
+        "_time": F.regexp_replace(F.col("g_time"), r"\s+", " "),
+        "_coords": F.split(F.col("g_coords"), ",", -1),
+        "features": F.split(F.col("g_features"), ",", -1).try_cast("array<double>"),
+    })
+    lon_text, lat_text = F.get("_coords", 0), F.get("_coords", 1)
+    df = df.withColumns({
+        "ts": F.try_to_timestamp(F.concat(F.col("_time"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")),
+        "day_text": F.substring("_time", 1, 10),
+        "hour": F.substring("_time", 12, 2).cast("int"),
         "lon": lon_text.try_cast("double"),
         "lat": lat_text.try_cast("double"),
-        "features": features,
-        "reject_reason": F.when(ts.isNull(), F.lit("bad_time"))
-                          .when(~numbers_ok, F.lit("bad_number")),
     })
+    given = lambda number, text: F.coalesce(F.col(number).isNotNull() & (F.length(text) > 0), F.lit(False))
+    numbers_ok = given("lon", lon_text) & given("lat", lat_text) & (F.size(F.array_compact("features")) == F.size("features"))
+    reason = F.when(F.col("ts").isNull(), F.lit("bad_time")).when(~numbers_ok, F.lit("bad_number"))
+    return df.withColumn("reject_reason", reason).drop("_time", "_coords")
 
 
 LOGIN_COLUMNS = ["seq", "ts", "app", "kind", "username", "uuid", "password", "city",

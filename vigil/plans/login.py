@@ -48,7 +48,7 @@ def materialized(df: DataFrame, name: str, unique: tuple[str, ...] = ()) -> Data
     For columns whose values hardly repeat (``unique``) no dictionary is tried, which takes long to fill and is then given up.
     """
     path = work_path(df.sparkSession, name)
-    df.write.options(**{f"parquet.enable.dictionary#{column}": "false" for column in unique}).parquet(path)
+    df.write.options(compression="zstd", **{f"parquet.enable.dictionary#{column}": "false" for column in unique}).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

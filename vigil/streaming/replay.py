@@ -30,7 +30,7 @@ class Feeder:
         self.staged = work_path(spark, f"{name}_staged")
         self.watched = work_path(spark, f"{name}_incoming")
         bucketed = with_order_buckets(table, order, chunks, splits).withColumn("_chunk", F.col("_scan_bucket").cast("int"))
-        bucketed.drop("_scan_bucket").write.partitionBy("_chunk").parquet(self.staged)
+        bucketed.drop("_scan_bucket").write.partitionBy("_chunk").parquet(self.staged, compression="zstd")
         # An empty first file lets a stream be declared before the first chunk lands.
         spark.createDataFrame([], self.schema).write.parquet(self.watched)
         self.present = sorted(r["_chunk"] for r in self._staged_rows().select("_chunk").distinct().collect())
@@ -42,7 +42,7 @@ class Feeder:
     def feed(self, chunk: int) -> None:
         """Append one staged chunk to the watched folder."""
         part = self._staged_rows().where(F.col("_chunk") == chunk).drop("_chunk")
-        part.write.mode("append").parquet(self.watched)
+        part.write.mode("append").parquet(self.watched, compression="zstd")
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).parquet(self.watched)
