@@ -46,6 +46,11 @@ def test_histories_with_earlier_facts_need_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(") == 1
 
 
+def test_histories_of_usual_users_need_one_sort(spark):
+    plan = login.with_histories(login.rank_events(_events(spark)), all_rules=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Window" not in plan
+
+
 def test_similar_passwords_of_users_with_few_and_many(spark, monkeypatch):
     ranked = login.rank_events(_events(spark))
     few = {tuple(r) for r in login.similar_passwords(ranked).collect()}

@@ -36,7 +36,7 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(_sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y))))
 
 
-def _typing_profiles(histories: pa.Array) -> pa.Array:
+def typing_profiles(histories: pa.Array) -> pa.Array:
     """For each list of vectors their centre, summed oldest first, and the q of their distances to it; null for different lengths or no vector.
 
     Lists of the same shape are worked out together.
@@ -69,9 +69,12 @@ def _typing_profiles(histories: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([centre, pa.array(limits)], ["centre", "limit"], mask=pa.array(~same))
 
 
+TYPING_PROFILE = "struct<centre: array<double>, limit: double>"
+
+
 def typing_profile(history: Column) -> Column:
     """The centre of the history's typing vectors and the q of their distances to it; null for vectors of different lengths."""
-    return F.arrow_udf(_typing_profiles, "struct<centre: array<double>, limit: double>")(history)
+    return F.arrow_udf(typing_profiles, TYPING_PROFILE)(history)
 
 
 def typing_distances(features: Column, profile: Column) -> tuple[Column, Column]:

@@ -89,11 +89,11 @@ def _first_above(rows: pa.Table, starts: np.ndarray, names: list[str], threshold
     return found.append_column("near_seq", rows["since"].take(pa.array(np.concatenate(near)))).combine_chunks()
 
 
-def _by_group(group: list[str], compare: Callable[[pa.Table, np.ndarray], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def by_group(group: list[str], compare: Callable[[pa.Table, np.ndarray], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Call ``compare`` on whole groups of rows that are sorted by ``group``, with where each begins."""
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in filter(len, batches):
             table = pa.Table.from_batches([*held, batch])
             starts = _starts(table, group)
             if len(starts) > 1:
@@ -124,7 +124,7 @@ def closest_so_far(new: DataFrame, known: DataFrame, users: list[str]) -> DataFr
 
     placed = rows.repartition(shuffle_partitions(spark), *group).sortWithinPartitions(*group, F.col("since").asc_nulls_first())
     schema = ", ".join(f"{c} string" for c in [*users, "sig"]) + ", since long, cosine double"
-    found = placed.mapInArrow(_by_group(group, lambda table, starts: _rises(table, starts, users)), schema)
+    found = placed.mapInArrow(by_group(group, lambda table, starts: _rises(table, starts, users)), schema)
     return found.groupBy(*users, "sig").agg(F.collect_list(F.struct("since", "cosine")).alias("rises"))
 
 
@@ -139,4 +139,4 @@ def first_similar(passwords: DataFrame, users: list[str], threshold: float) -> D
     rows = passwords.select(*users, "sig", "since", "asked")
     placed = rows.repartition(shuffle_partitions(spark), *users).sortWithinPartitions(*users, F.col("since").asc_nulls_first())
     schema = ", ".join(f"{c} string" for c in [*users, "sig"]) + ", near_seq long"
-    return placed.mapInArrow(_by_group(users, lambda table, starts: _first_above(table, starts, users, threshold)), schema)
+    return placed.mapInArrow(by_group(users, lambda table, starts: _first_above(table, starts, users, threshold)), schema)

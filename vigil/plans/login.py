@@ -4,7 +4,7 @@ Key is (app, username); order is ``seq``. "History" of an attempt means the
 SUCCESS rows of its key with a smaller seq, and ``n`` is their number.
 
 Scale notes. The lines of a user meet in one task, so that all histories come
-from windows over a single shuffle. A user may also hold a large share of all
+from one pass over lines that are shuffled and sorted once. A user may also hold a large share of all
 lines. Those with more than ``BUSY_USER_LINES`` are spread over tasks instead:
 
 * ``n`` and every success's ordinal come from ``prefix_scan`` (two-level,
@@ -25,7 +25,8 @@ from vigil.functions import login as L
 from vigil.functions import risk as R
 from vigil.functions.formatting import decimal_text
 from vigil.functions.timeutil import utc_format
-from vigil.operators.closest import first_similar
+from vigil.operators.closest import by_group, first_similar
+from vigil.operators.histories import histories
 from vigil.operators.ordering import element_at_position
 from vigil.operators.scan import Scan, count_rows, default_buckets, order_splits, prefix_scan
 from vigil.session import ship_package, work_path
@@ -303,10 +304,13 @@ def score_ranked(ranked: DataFrame, history: DataFrame | None = None, all_rules:
 
 def with_histories(ranked: DataFrame, history: DataFrame | None = None, all_rules: bool = False, keep: int = R.KEEP_LAST) -> DataFrame:
     """The attempts among events from ``rank_events``, each with the history columns that ``apply_rules`` expects."""
+    # A password that resembles a known one is itself known from then on, which is a fact like any other.
     near = similar_passwords(ranked, history)
-    familiar = F.col("same_password") | F.coalesce(F.col("near_seq") < F.col("seq"), F.lit(False))
-    return (own_histories(ranked, history, all_rules, keep).join(near, KEY + ["sig"], "left")
-            .withColumn("familiar_password", familiar).drop("near_seq"))
+    fact = {c: F.lit(None).cast(kind) for c, kind in (column.split(" ") for column in HISTORY_SCHEMA.split(", "))}
+    fact |= {c: F.col(c) for c in KEY} | {"kind": F.lit("SUCCESS"), "seq": F.col("near_seq"), "password": F.col("sig")}
+    facts = near.select(*[value.alias(c) for c, value in fact.items()])
+    return own_histories(ranked, facts if history is None else history.unionByName(facts), all_rules, keep).withColumnRenamed(
+        "same_password", "familiar_password")
 
 
 def own_histories(ranked: DataFrame, history: DataFrame | None = None, all_rules: bool = False, keep: int = R.KEEP_LAST) -> DataFrame:
@@ -323,35 +327,22 @@ def own_histories(ranked: DataFrame, history: DataFrame | None = None, all_rules
 
 
 def _histories_together(ranked: DataFrame, history: DataFrame | None, all_rules: bool, keep: int) -> DataFrame:
-    """Histories from windows over all lines of a user, which meet in one task and are shuffled once."""
+    """Histories from one pass over the lines of each user, which are shuffled once and sorted once."""
     ship_package(ranked.sparkSession)
-    rows = ranked.withColumn("_asks", F.col("kind") == "EVALUATE")
+    attempt = F.col("kind") == "EVALUATE"
+    # Logins need no id, and their own ordinals are counted again.
+    rows = ranked.withColumns({"asks": attempt, "fact": F.lit(False), "n": F.lit(None).cast("long"), "uuid": F.when(attempt, F.col("uuid"))})
     if history is not None:
-        rows = rows.unionByName(history, allowMissingColumns=True)
-        rows = rows.repartition(*KEY)
-    rows = rows.withColumn("sig", R.char_signature(F.col("password"))).drop("password", *([] if all_rules else ["device", "day", "day_attempts"]))
-    success = F.col("kind") == "SUCCESS"
-    first = lambda value: F.min(F.when(success, F.col("seq"))).over(Window.partitionBy(*SORTED_KEY, value))
-    upto = lambda *by: Window.partitionBy(*SORTED_KEY, *by).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    rows = rows.withColumn("_city", first("city")).withColumn("_sig", first("sig"))
-    if all_rules:
-        rows = rows.withColumn("device_ord", F.max(F.when(success, F.col("n"))).over(upto("device"))).drop("device")
-        rows = rows.withColumn("earlier_today", F.sum("day_attempts").over(upto("day")) - F.col("day_attempts"))
-    else:
-        rows = rows.withColumns({"device_ord": F.lit(None).cast("long"), "earlier_today": F.lit(None).cast("long")})
-    rows = rows.withColumns({name: F.sum(value).over(upto("weekday")) for name, value in _hour_sums().items()})
-
-    # Only successes with an ordinal are logins of their own; the other facts stand for a value seen before.
-    rows = rows.withColumn("_login", success & F.col("n").isNotNull())
-    recent = Window.partitionBy(*SORTED_KEY, "_login").orderBy("seq").rowsBetween(1 - keep, 0)
-    rows = rows.withColumn("_typing", F.collect_list(F.when(F.col("_login"), F.col("features"))).over(recent))
-    login = F.when(F.col("_login"), F.struct("_typing", *[F.col(c).alias(name) for name, c in LAST_LOGIN.items()]))
-    rows = rows.withColumn("_last", login).drop("_typing").withColumn("_last", F.last("_last", ignorenulls=True).over(upto())).where("_asks")
-    seen = lambda since: F.coalesce(F.col(since) < F.col("seq"), F.lit(False))
-    return _with_slot(rows).select(*ATTEMPT_COLUMNS, "n", "sig", "hour_logins", "hour_limit", R.typing_profile(F.col("_last._typing")).alias("typing"),
-                                   *[F.col(f"_last.{name}").alias(name) for name in LAST_LOGIN], "device_ord", "earlier_today",
-                                   seen("_city").alias("city_seen"), seen("_sig").alias("same_password"))
+        rows = rows.unionByName(history.withColumns({"asks": F.lit(False), "fact": F.lit(True)}), allowMissingColumns=True)
+    rows = rows.withColumns({"success": F.col("kind") == "SUCCESS", "sig": R.char_signature(F.col("password"))})
+    rows = rows.select(*ATTEMPT_COLUMNS, "sig", "n", "asks", "fact", "success", "weekday", "hour", "slot_logins",
+                       *(["device", "day", "day_attempts"] if all_rules else []))
+    own = [*ATTEMPT_COLUMNS, "sig"]
+    types = dict(rows.dtypes) | {name: dict(rows.dtypes)[c] for name, c in LAST_LOGIN.items()}
+    schema = ", ".join([f"{c} {types[c]}" for c in own] + ["n long, hour_logins long, hour_limit long", f"typing {R.TYPING_PROFILE}"]
+                       + [f"{c} {types[c]}" for c in LAST_LOGIN] + ["device_ord long, earlier_today long, city_seen boolean, same_password boolean"])
+    placed = rows.repartition(*KEY).sortWithinPartitions(*SORTED_KEY, "seq")
+    return placed.mapInArrow(by_group(KEY, lambda table, starts: histories(table, starts, own, LAST_LOGIN, keep)), schema)
 
 
 def _histories_spread(ranked: DataFrame, history: DataFrame | None, all_rules: bool, keep: int) -> DataFrame:
