@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oracle import bag
 
 from vigil.plans import login
-from vigil.session import work_path
+from vigil.session import ship_package, work_path
 from vigil.sources.tables import load
 from vigil.streaming import coupons, keyed_state, late_data, login_stream, masking, word_counts
 from vigil.streaming.order_history import HISTORY_SCHEMA, order_histories, order_history_stream, start_with_state
@@ -166,6 +166,12 @@ def test_tables_kept_between_steps_are_packed_well(spark):
     assert {m.row_group(0).column(0).compression for m in found if m.num_row_groups} == {"ZSTD"}
 
 
+def test_sessions_of_one_application_share_the_package(spark):
+    for session in (spark, spark.newSession(), spark.newSession()):
+        ship_package(session)
+    assert len([f for f in spark.sparkContext.listFiles if f.endswith("/vigil.zip")]) == 1
+
+
 def test_accruals_carry_over_without_state_per_key(spark, monkeypatch):
     # Made-up orders of many users, one of them unknown; accruals are written anew in between, and some orders come twice.
     monkeypatch.setattr(coupons, "FOLD_BATCHES", 2)

@@ -63,18 +63,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-_SHIPPED_FLAG = "spark.vigil.pyfiles.shipped"
+#: Applications that have the package. All their sessions share it, also those that a stream opens for its batches.
+_shipped_to: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for pandas UDFs and mapInPandas).
 
-    In local mode the package is zipped once per session and added with
+    In local mode the package is zipped once per application and added with
     ``addPyFile``. On a cluster, deploy it with ``--py-files`` or install it
     on the executors; set ``spark.vigil.shipPackage=true`` to zip and add it
     from the driver anyway.
     """
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+    application = spark.sparkContext.applicationId
+    if application in _shipped_to:
         return
     forced = spark.conf.get("spark.vigil.shipPackage", "false") == "true"
     if not spark.sparkContext.master.startswith("local") and not forced:
@@ -86,4 +88,4 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(staging, "vigil"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, "true")
+    _shipped_to.add(application)
