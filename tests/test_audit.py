@@ -11,7 +11,7 @@ from vigil.plans import activity, chat, erasure, login, login_audit
 from vigil.session import work_path
 from vigil.sources.files import monthly_text_sink
 from vigil.sources.tables import load
-from vigil.streaming.report_lookup import login_report_lookup_stream
+from vigil.streaming.report_lookup import AnsweringRiskStream, login_report_lookup_stream
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -165,3 +165,16 @@ def test_usual_thresholds_flag_what_the_report_flags(spark, folder):
         counts = [got[key].flagged for key in sorted(got) if key[0] == rule]
         assert counts == sorted(counts, reverse=rule != "similarity")
     assert all(r.failed <= r.flagged for r in got.values())
+
+
+def test_streamed_answers_do_not_read_the_log_again(spark, small_dir, monkeypatch):
+    plans, answers = [], AnsweringRiskStream.answers
+
+    def noted(*given):
+        found = answers(*given)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(AnsweringRiskStream, "answers", noted)
+    login_report_lookup_stream(spark, small_dir, chunks=1)
+    assert plans and not any("received_at" in plan for plan in plans)

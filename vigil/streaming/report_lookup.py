@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.scan import Scan, prefix_scan
-from vigil.plans.login import KEY, report_json_column
+from vigil.operators.scan import Scan, default_buckets, order_splits, prefix_scan
+from vigil.plans.login import KEY, materialized, report_json_column
 from vigil.session import work_path
 from vigil.sources.tables import load
 from vigil.streaming.login_stream import RiskStream
@@ -35,33 +35,36 @@ class AnsweringRiskStream(RiskStream):
 
     def score(self, batch: DataFrame, batch_id: int) -> DataFrame:
         events = super().score(batch, batch_id)
+        splits = order_splits(batch, "seq", default_buckets(batch))
         before = F.lit(self.clock.before(batch_id)).cast("long")
-        arrivals = batch.groupBy("seq").agg(F.max(F.unix_micros("received_at")).alias("received"))
-        clocks = prefix_scan(arrivals, [], ["seq"], [Scan("clock", "max", F.col("received"))]).select(
+        received = F.unix_micros("received_at").alias("received")
+        arrivals = batch.groupBy("seq").agg(F.max(received).alias("received"))
+        clocks = prefix_scan(arrivals, [], ["seq"], [Scan("clock", "max", F.col("received"))], splits=splits).select(
             "seq", F.greatest(F.col("clock"), before).alias("clock"))
 
-        new = self.spark.read.parquet(f"{self.path}/reports/batch_id={batch_id}").withColumn("report", report_json_column())
+        new = self.spark.read.parquet(f"{self.path}/reports/batch_id={batch_id}").select(*KEY, "uuid", "seq", report_json_column().alias("report"))
+        asks = events.where(F.col("kind") == "SUCCESS").select(*KEY, "uuid", "seq")
+        # Reports and asks get their clocks together and once, as they are read several times.
+        timed = materialized(new.unionByName(asks, allowMissingColumns=True).join(clocks, "seq"), "stream_timed", ("seq", "clock", "uuid", "report"))
         kept = self.spark.read.schema(RETAINED_SCHEMA + ", batch_id int").parquet(f"{self.path}/retained").where(F.col("batch_id") == batch_id - 1)
-        reports = kept.drop("batch_id").unionByName(new.join(clocks, "seq").select(*kept.drop("batch_id").columns))
-        asks = events.where(F.col("kind") == "SUCCESS").select(*KEY, "uuid", "seq").join(clocks, "seq")
-        self.answers(reports, asks).write.mode("overwrite").parquet(f"{self.path}/answers/batch_id={batch_id}")
+        rows = kept.drop("batch_id").unionByName(timed)
+        self.answers(rows, splits).write.mode("overwrite").parquet(f"{self.path}/answers/batch_id={batch_id}")
 
-        self.clock.save(batch_id, arrivals)
+        self.clock.save(batch_id, batch.select(received))
         alive = F.col("clock") + self.retention > F.lit(self.clock.before(batch_id + 1))
-        reports.where(alive).write.mode("overwrite").parquet(f"{self.path}/retained/batch_id={batch_id}")
+        rows.where(F.col("report").isNotNull() & alive).write.mode("overwrite").parquet(f"{self.path}/retained/batch_id={batch_id}")
         return events
 
-    def answers(self, reports: DataFrame, asks: DataFrame) -> DataFrame:
+    def answers(self, rows: DataFrame, splits: list[float]) -> DataFrame:
         """Each ask with the latest earlier report of its app, username and uuid, unless that has expired.
 
-        The clock never goes back, so if the latest report has expired, all have.
+        Asks are the ``rows`` without a report. The clock never goes back, so if the latest report has expired, all have.
         """
-        report = F.struct(F.col("seq").alias("report_seq"), F.col("clock").alias("since"), "report")
-        both = reports.select(*KEY, "uuid", "seq", "clock", report.alias("found")).unionByName(asks, allowMissingColumns=True)
-        latest = prefix_scan(both.withColumn("asks", F.col("found").isNull()), [*KEY, "uuid"], ["seq"], [Scan("latest", "last", F.col("found"))])
+        report = F.when(F.col("report").isNotNull(), F.struct(F.col("seq").alias("report_seq"), F.col("clock").alias("since"), "report"))
+        latest = prefix_scan(rows, [*KEY, "uuid"], ["seq"], [Scan("latest", "last", report)], splits=splits)
         held = F.when(F.col("clock") < F.col("latest.since") + self.retention, F.col("latest"))
-        return latest.where("asks").select("seq", F.timestamp_micros("clock").alias("asked_at"), held["report_seq"].alias("report_seq"),
-                                           held["report"].alias("report"))
+        return latest.where(F.col("report").isNull()).select("seq", F.timestamp_micros("clock").alias("asked_at"), held["report_seq"].alias("report_seq"),
+                                                             held["report"].alias("report"))
 
 
 def login_report_lookup_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
