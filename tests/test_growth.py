@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import risk_model
 from vigil.operators import closest
@@ -46,6 +47,44 @@ def test_histories_with_earlier_facts_need_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(") == 1
 
 
+def test_facts_are_counted_in_one_pass(spark):
+    ranked = login.materialized(login.rank_events(_events(spark)), "ranked")
+    plan = login.history_facts(ranked)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 2  # the last logins are picked on their own
+
+
+def test_facts_match_a_walk_through_the_events(spark):
+    # Some of the made-up logins lack a city or a password.
+    missing = lambda column, every: F.when(F.col("seq") % every != 0, F.col(column))
+    ranked = login.rank_events(_events(spark).withColumns({"city": missing("city", 3), "password": missing("password", 4)}))
+    first, number, logins = {}, Counter(), {}
+    for e in sorted(ranked.collect(), key=lambda e: e.seq):
+        if e.kind == "SUCCESS":
+            found = [("city", e.city), ("password", e.password and "".join(sorted(e.password))), ("slot", (e.weekday, e.hour))]
+            logins.setdefault(e.username, []).append((e.seq, e.n, e.device))
+        else:
+            found = [("day", e.day)]
+        for kind, value in found:
+            if value is not None:
+                first.setdefault((e.username, kind, value), e.seq)
+                number[e.username, kind, value] += kind in ("slot", "day")
+    want = Counter((*key, seq, number[key]) for key, seq in first.items())
+    want.update((user, "login", at[1:], at[0], 0) for user, all_logins in logins.items() for at in all_logins[-10:])
+
+    def told(facts):
+        rows = Counter()
+        for f in facts.collect():
+            values = {"city": f.city, "password": f.password, "slot": f.weekday and (f.weekday, f.hour), "day": f.day, "login": f.n and (f.n, f.device)}
+            (kind, value), = ((k, v) for k, v in values.items() if v is not None)
+            assert f.kind == ("EVALUATE" if kind == "day" else "SUCCESS")
+            rows[f.username, kind, value, f.seq, (f.slot_logins or 0) + (f.day_attempts or 0)] += 1
+        return rows
+
+    facts = login.history_facts(ranked)
+    assert told(facts) == want
+    assert told(login.history_facts(facts)) == want
+
+
 def test_histories_of_usual_users_need_one_sort(spark):
     plan = login.with_histories(login.rank_events(_events(spark)), all_rules=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and "Window" not in plan

@@ -234,20 +234,23 @@ def history_facts(ranked: DataFrame, keep: int = R.KEEP_LAST) -> DataFrame:
     (``slot_logins``). Attempts leave their number per day (``day_attempts``).
     Facts of several batches hold side by side, and facts of facts are facts.
     """
-    first = lambda column, value: ranked.where((F.col("kind") == "SUCCESS") & F.col(column).isNotNull()).groupBy(
-        *KEY, value.alias(column)).agg(F.min("seq").alias("seq"))
+    success = F.col("kind") == "SUCCESS"
     latest = Window.partitionBy(*KEY).orderBy(F.desc("n"))
-    successes = ranked.where(F.col("kind") == "SUCCESS")
-    recent = (successes.where(F.col("n").isNotNull()).select(*KEY, "seq", "n", "features", "ts", "lon", "lat", "device")
+    recent = (ranked.where(success & F.col("n").isNotNull()).select(*KEY, "kind", "seq", "n", "features", "ts", "lon", "lat", "device")
               .withColumn("_place", F.row_number().over(latest)).where(F.col("_place") <= keep).drop("_place"))
-    slots = successes.where(F.col("slot_logins") > 0).groupBy(*KEY, "weekday", "hour").agg(
-        F.sum("slot_logins").alias("slot_logins"), F.min("seq").alias("seq"))
-    days = ranked.where(F.col("day_attempts") > 0).groupBy(*KEY, "day").agg(
-        F.sum("day_attempts").alias("day_attempts"), F.min("seq").alias("seq")).withColumn("kind", F.lit("EVALUATE"))
-    facts = first("city", F.col("city"))
-    for part in (first("password", R.char_signature(F.col("password"))), recent, slots):
-        facts = facts.unionByName(part, allowMissingColumns=True)
-    facts = facts.withColumn("kind", F.lit("SUCCESS")).unionByName(days, allowMissingColumns=True)
+    # One pass counts by each set of columns on its own; in the rows of one set, the values of the others are null.
+    login, attempt = F.col("slot_logins") > 0, F.col("day_attempts") > 0
+    values = {"city": F.when(success, F.col("city")), "password": F.when(success, R.char_signature(F.col("password"))),
+              "weekday": F.when(login, F.col("weekday")), "hour": F.when(login, F.col("hour")), "day": F.when(attempt, F.col("day"))}
+    times = F.greatest("slot_logins", "day_attempts").alias("times")
+    counted = ranked.select(*KEY, "seq", times, *[value.alias(name) for name, value in values.items()]).groupingSets(
+        [[*KEY, "city"], [*KEY, "password"], [*KEY, "weekday", "hour"], [*KEY, "day"]], *KEY, *values).agg(
+        F.min("seq").alias("seq"), F.sum("times").alias("times"))
+    counted = counted.where("city is not null or password is not null or weekday is not null or day is not null").withColumns({
+        "kind": F.when(F.col("day").isNull(), "SUCCESS").otherwise("EVALUATE"),
+        "slot_logins": F.when(F.col("weekday").isNotNull(), F.col("times")),
+        "day_attempts": F.when(F.col("day").isNotNull(), F.col("times"))}).drop("times")
+    facts = counted.unionByName(recent, allowMissingColumns=True)
     return facts.select(*[column.split(" ")[0] for column in HISTORY_SCHEMA.split(", ")])
 
 
