@@ -13,7 +13,7 @@ from oracle import bag
 from vigil.plans import login
 from vigil.session import ship_package, work_path
 from vigil.sources.tables import load
-from vigil.streaming import coupons, keyed_state, late_data, login_stream, masking, word_counts
+from vigil.streaming import coupons, keyed_state, late_data, login_stream, masking, order_history, word_counts
 from vigil.streaming.order_history import HISTORY_SCHEMA, order_histories, order_history_stream, start_with_state
 from vigil.streaming.progress import HighWaterMark
 from vigil.streaming.replay import Feeder, run_available
@@ -62,6 +62,20 @@ def test_redelivered_orders_are_emitted_once(spark):
     _check_histories(spark.read.schema(HISTORY_SCHEMA).parquet(out).collect(), spark.createDataFrame(rows, schema).collect())
 
 
+def test_histories_carry_over_without_state_per_user(spark, monkeypatch):
+    # Made-up orders of many users, some without a user, category or amount; what is known is written anew in between, and some orders come twice.
+    monkeypatch.setattr(order_history, "FOLD_BATCHES", 2, raising=False)
+    schema = "seq long, user_id long, category string, amount double"
+    rows = [(2**57 + i, 2**55 + i % 7 if i % 7 else None, ("b", "a", None, " A", "")[i % 5], None if i % 4 == 0 else i / 8 - 9) for i in range(200)]
+    landing, out, checkpoint = (work_path(spark, name) for name in ("landing", "histories", "checkpoint"))
+    for delivered in (rows[:60] + rows[:5], rows[50:90] + rows[80:90], rows[90:91], rows[20:30], rows[91:150], rows[140:]):
+        spark.createDataFrame(delivered, schema).write.mode("append").parquet(landing)
+        query = start_with_state(order_histories(spark.readStream.schema(schema).parquet(landing)), out, checkpoint)
+        run_available(query)
+        assert not any(progress["stateOperators"] for progress in query.recentProgress)
+    _check_histories(spark.read.schema(HISTORY_SCHEMA).parquet(out).collect(), spark.createDataFrame(rows, schema).collect())
+
+
 def _windows(rows):
     """All windows of the given words, by a walk in order of time."""
     found, times = Counter(), defaultdict(list)

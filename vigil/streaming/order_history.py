order_history_stream: serve all users of a batch in one sorted pass

Symptom: The job used 416 core seconds for 300,925 orders of 25,485 users in three batches.
Evidence: Its tasks ran 394 s but used 18 s of CPU in the JVM: the rest went to Python, which built tables and called the state store several times for every user of every batch.
Fix: What is known of earlier orders is kept in a table with one row per user and category. Each batch is sorted by user once, and one pass continues all histories.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2471 -> 354 s, shuffle 0.09 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.35 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 50 -> 109 MB; at 6 GB of input CPU 12157 -> 1055 s, shuffle 0.55 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 2.08 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 2293 -> 401 s, shuffle 0.09 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.35 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 50 -> 110 MB.

@@ -1,7 +1,10 @@
 """Every streamed order with its user's history so far: categories bought, orders per category, average amount.
 
-The history is kept as Spark state per user: a map from category to its place
-and count, and the sum of amounts. A batch writes only the entries it changed.
+What a batch needs to know of earlier ones is kept in a table with one row per
+user and category: its first order, the number of its orders and their amounts.
+So one pass over a sorted batch serves all its users, and a batch writes only
+what it adds. Now and then a batch writes all of these rows anew, which bounds
+how many folders the next ones read.
 """
 
 from __future__ import annotations
@@ -9,79 +12,96 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.query import StreamingQuery
 
 from vigil.session import ship_package, work_path
 from vigil.sources.tables import load
+from vigil.streaming.progress import HighWaterMark
 from vigil.streaming.replay import Feeder, replay
 
 HISTORY_SCHEMA = "seq long, user_id long, categories array<string>, histogram map<string,long>, avg_amount double"
-#: Rows of a user handled at once.
-OUTPUT_ROWS = 10_000
-
-
-class OrderHistory(StatefulProcessor):
-    """A user's history. Batches arrive in ``seq`` order, so a ``seq`` not above the last one is a redelivery."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.categories = handle.getMapState("categories", "category string", "place int, n long")
-        self.totals = handle.getValueState("totals", "amount decimal(38,10), n long, last_seq long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        known = sorted((v[0], k[0], v[1]) for k, v in self.categories.iterator())
-        counts = {category: n for _, category, n in known}  # in the order of first appearance
-        before = dict(counts)
-        amount, n, last_seq = self.totals.get() if self.totals.exists() else (Decimal(0), 0, None)
-        new = pd.concat(list(rows), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-        if last_seq is not None:
-            new = new[new["seq"] > last_seq]
-        for at in range(0, len(new), OUTPUT_ROWS):
-            part, out = new.iloc[at:at + OUTPUT_ROWS], []
-            for seq, category, money in zip(part["seq"].tolist(), part["category"].tolist(), part["amount"].tolist()):
-                if isinstance(category, str):
-                    counts[category] = counts.get(category, 0) + 1
-                if isinstance(money, Decimal):
-                    amount, n = amount + money, n + 1
-                out.append((seq, key[0], list(counts), dict(counts), float(amount / n) if n else None))
-            last_seq = int(part["seq"].iloc[-1])
-            yield pd.DataFrame(out, columns=["seq", "user_id", "categories", "histogram", "avg_amount"])
-        for place, (category, count) in enumerate(counts.items()):
-            if count != before.get(category):
-                self.categories.updateValue((category,), (place, count))
-        if len(new):
-            self.totals.update((amount, n, last_seq))
-
-    def close(self) -> None:
-        pass
+#: Orders of a user and category: the first one's ``seq``, their number, the sum of their amounts and how many have one.
+BOUGHT_SCHEMA = "user_id long, category string, seq long, orders long, amount decimal(38,10), amounts long"
+#: Every so many batches all of these are written anew.
+FOLD_BATCHES = 8
 
 
 def order_histories(orders: DataFrame) -> DataFrame:
-    """The stream ``orders`` (seq, user_id, category, amount) with each order's history.
+    """The stream ``orders`` (seq, user_id, category, amount) with each order as the start of a history, for ``start_with_state`` to continue.
 
-    Null categories and amounts are skipped, but their orders still get a row.
-    Amounts are summed as decimals, so batching doesn't change an average. One
-    task holds a user's new rows of one batch; ``maxFilesPerTrigger`` on the
-    source bounds them.
+    Amounts are summed as decimals, so batching doesn't change an average.
     """
+    amount = F.col("amount").cast("decimal(38,10)")
+    return orders.select("user_id", "category", "seq", F.lit(1).cast("long").alias("orders"), amount.alias("amount"),
+                         F.when(amount.isNotNull(), 1).otherwise(0).cast("long").alias("amounts"))
+
+
+def bought(rows: DataFrame) -> DataFrame:
+    """Orders, or what is known of earlier ones, added up per user and category."""
+    return rows.groupBy("user_id", "category").agg(
+        F.min("seq").alias("seq"), F.sum("orders").alias("orders"), F.sum("amount").cast("decimal(38,10)").alias("amount"), F.sum("amounts").alias("amounts"))
+
+
+def _continue_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Histories of rows sorted by user, each user beginning with what is known of earlier orders.
+
+    Null categories and amounts are skipped, but their orders still get a row. An order that comes twice counts once.
+    """
+    current, last, counts, total, number = (), None, {}, Decimal(0), 0
+    for batch in batches:
+        found = []
+        for user, category, seq, orders, amount, amounts, is_new in zip(*(column.to_pylist() for column in batch.columns)):
+            if user != current:
+                current, last, counts, total, number = user, None, {}, Decimal(0), 0
+            if is_new and seq == last:
+                continue
+            if category is not None:
+                counts[category] = counts.get(category, 0) + orders
+            if amount is not None:
+                total, number = total + amount, number + amounts
+            if is_new:
+                last = seq
+                found.append((seq, user, list(counts.items()), float(total / number) if number else None))
+        columns = zip(*found) if found else [()] * 4
+        types = {"seq": pa.int64(), "user_id": pa.int64(), "histogram": pa.map_(pa.string(), pa.int64()), "avg_amount": pa.float64()}
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=[*types])
+
+
+def continued(orders: DataFrame, known: DataFrame) -> DataFrame:
+    """Each of the new ``orders`` with its user's history, which goes on from what is ``known`` of earlier batches."""
     ship_package(orders.sparkSession)
-    rows = orders.select("seq", "user_id", "category", F.col("amount").cast("decimal(38,10)").alias("amount"))
-    return rows.groupBy("user_id").transformWithStateInPandas(OrderHistory(), HISTORY_SCHEMA, "append", "none")
+    rows = orders.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    placed = rows.repartition("user_id").sortWithinPartitions("user_id", "is_new", "seq")
+    histories = placed.mapInArrow(_continue_histories, "seq long, user_id long, histogram map<string,long>, avg_amount double")
+    # Categories stand in the histogram in the order of their first appearance.
+    return histories.select("seq", "user_id", F.map_keys("histogram").alias("categories"), "histogram", "avg_amount")
 
 
 def start_with_state(results: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Start a query with map state, which needs the RocksDB store; other queries of the session keep their setting."""
-    spark, name = results.sparkSession, "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        return (results.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(name, before)
+    """Write the histories of the stream ``results`` under ``out``, and what later batches need to know beside them."""
+    spark, kept = results.sparkSession, f"{out}_bought"
+    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("ignore").parquet(f"{out}/batch_id=-1")
+    spark.createDataFrame([], BOUGHT_SCHEMA).write.mode("ignore").parquet(f"{kept}/batch_id=-1")
+    delivered = HighWaterMark(spark, f"{out}_delivered")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        mark = delivered.before(batch_id)
+        orders = batch if mark is None else batch.where(F.col("seq") > mark)
+        whole = (batch_id - 1) // FOLD_BATCHES * FOLD_BATCHES
+        before = spark.read.schema(BOUGHT_SCHEMA + ", batch_id long").parquet(kept)
+        before = before.where(F.col("batch_id").between(whole, batch_id - 1)).drop("batch_id")
+        users = orders.select(F.col("user_id").alias("_user")).distinct()
+        known = before.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi")
+        continued(orders, known).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # One shuffle by user serves both to drop orders that come twice and to add up the others.
+        added = orders.repartition("user_id").dropDuplicates(["user_id", "seq"])
+        bought(added.unionByName(before) if batch_id % FOLD_BATCHES == 0 else added).write.mode("overwrite").parquet(f"{kept}/batch_id={batch_id}")
+        delivered.save(batch_id, orders)
+
+    return results.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def order_history_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
@@ -89,4 +109,4 @@ def order_history_stream(spark: SparkSession, data_dir: str, chunks: int = 3) ->
     feeder = Feeder(load(spark, data_dir, "shop_orders"), "seq", chunks, "order_history")
     out, checkpoint = work_path(spark, "order_history_out"), work_path(spark, "order_history_ckpt")
     replay(feeder, lambda: start_with_state(order_histories(feeder.stream()), out, checkpoint))
-    return spark.read.schema(HISTORY_SCHEMA).parquet(out)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(out).drop("batch_id")
